@@ -38,10 +38,10 @@ def parse_feed_date(c) -> Column:
     give NULL."""
     s = trim_unicode(c)
     return F.coalesce(
-        F.when(s.rlike(_ISO_DATE), F.try_to_date(s, F.lit("yyyy-MM-dd"))),
+        F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd")),
         F.when(s.rlike(_ISO_DATE_TIME),
                F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))),
-        F.when(s.rlike(_US_DATE), F.try_to_date(s, F.lit("MM/dd/yyyy"))),
+        F.when(s.rlike(_US_DATE), F.try_to_date(s, "MM/dd/yyyy")),
     )
 
 

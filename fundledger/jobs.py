@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundledger.plans import reports
+from fundledger.plans import integrity, loads, reports
+from fundledger.schemas import STORED_TABLES
+from fundledger.session import new_work_dir
 from fundledger.sources.tables import open_tables
 
 
@@ -67,3 +69,121 @@ def monthly_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def financial_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return reports.financial_summary(t.ledger_entries)
+
+
+# Integrity rules -----------------------------------------------------------
+
+def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    t = open_tables(spark, tables_dir)
+    return {name: getattr(t, name) for name in STORED_TABLES}
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_primary_keys(_stored(spark, tables_dir))
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_not_null(_stored(spark, tables_dir))
+
+
+def check_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_widths(_stored(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(_stored(spark, tables_dir))
+
+
+def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return integrity.check_domains(t.ledger_entries, t.account_chart)
+
+
+def check_counterparty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_counterparty(open_tables(spark, tables_dir).ledger_entries)
+
+
+def check_account_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_account_direction(open_tables(spark, tables_dir).ledger_entries)
+
+
+def check_positive_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_positive_amount(open_tables(spark, tables_dir).ledger_entries)
+
+
+def check_status_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_status_dates(open_tables(spark, tables_dir).donor_status_log)
+
+
+def check_current_is_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_current_is_open(open_tables(spark, tables_dir).donor_status_log)
+
+
+def check_single_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_single_current(open_tables(spark, tables_dir).donor_status_log)
+
+
+def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.integrity_report(_stored(spark, tables_dir))
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.table_row_counts(_stored(spark, tables_dir))
+
+
+# Loads ---------------------------------------------------------------------
+
+def load_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return loads.load_movements(t.donation_feed, t.payment_feed, t.ledger_entries).drop("feed")
+
+
+def assign_movement_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    new = loads.load_movements(t.donation_feed, t.payment_feed, t.ledger_entries)
+    return loads.assign_movement_ids(new, t.ledger_entries).select(
+        "movement_id", "src_file", "line_no", "movement_type")
+
+
+def load_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return loads.load_donors(t.donation_feed, t.donor_registry)
+
+
+def load_donor_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return loads.load_donor_tax(t.donation_feed, t.donor_tax_records)
+
+
+def load_donor_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return loads.load_donor_status(t.donation_feed, t.donor_status_log)
+
+
+def load_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return loads.load_suppliers(t.payment_feed, t.supplier_registry)
+
+
+def load_supplier_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return loads.load_supplier_tax(t.payment_feed, t.supplier_tax_records)
+
+
+def repair_feed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.repair_feed_text(open_tables(spark, tables_dir).payment_feed)
+
+
+def feed_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return loads.feed_quality_profile(t.donation_feed, t.payment_feed)
+
+
+def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed lines; the lines with their raw text and reason are
+    also written to a quarantine folder of this run."""
+    t = open_tables(spark, tables_dir)
+    quarantine = new_work_dir(spark, "feed_rejects")
+    (loads.feed_rejects(t.donation_feed, t.payment_feed, t.ledger_entries, raw=True)
+     .write.partitionBy("feed").parquet(quarantine))
+    return spark.read.parquet(quarantine).select("feed", "src_file", "line_no", "reason")
