@@ -11,8 +11,9 @@ run in a folder of its own, and return what they wrote read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundledger.plans import integrity, loads, reports
+from fundledger.plans import audit, changes, integrity, loads, reports
 from fundledger.schemas import STORED_TABLES
 from fundledger.session import new_work_dir
 from fundledger.sources.tables import open_tables
@@ -187,3 +188,104 @@ def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     (loads.feed_rejects(t.donation_feed, t.payment_feed, t.ledger_entries, raw=True)
      .write.partitionBy("feed").parquet(quarantine))
     return spark.read.parquet(quarantine).select("feed", "src_file", "line_no", "reason")
+
+
+# Status requests, deletions and ledger edits -------------------------------
+
+def _status_job(spark: SparkSession, tables_dir: str, kinds, purpose: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    next_status, rejected = changes.apply_status_requests(
+        t.admin_requests, t.donor_status_log, t.donor_registry, kinds)
+    out = new_work_dir(spark, purpose)
+    next_status.write.parquet(f"{out}/donor_status_log")
+    rejected.write.parquet(f"{out}/rejected_requests")
+    return spark.read.parquet(f"{out}/donor_status_log")
+
+
+def apply_status_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next status table after all deactivations and reactivations; the
+    rejected requests and their reasons are written beside it."""
+    return _status_job(spark, tables_dir, changes.STATUS_KINDS, "status_requests")
+
+
+def deactivate_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _status_job(spark, tables_dir, ("deactivate",), "deactivations")
+
+
+def reactivate_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _status_job(spark, tables_dir, ("reactivate",), "reactivations")
+
+
+def delete_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome per deletion request; the next registries, status and tax
+    tables (with deleted parties' rows removed) are written to a new folder."""
+    t = open_tables(spark, tables_dir)
+    out = new_work_dir(spark, "party_deletions")
+    outcomes = changes.delete_parties(t.admin_requests, t.donor_registry,
+                                      t.supplier_registry, t.ledger_entries)
+    outcomes.write.parquet(f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    for kind, table, key in (("delete_donor", "donor_registry", "donor_id"),
+                             ("delete_donor", "donor_status_log", "donor_id"),
+                             ("delete_donor", "donor_tax_records", "donor_id"),
+                             ("delete_supplier", "supplier_registry", "supplier_id"),
+                             ("delete_supplier", "supplier_tax_records", "supplier_id")):
+        changes.without_deleted(outcomes, kind, getattr(t, table), key) \
+            .write.parquet(f"{out}/{table}")
+    return outcomes.select("request_id", "party_id", "outcome")
+
+
+def apply_ledger_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next ledger after the queued edits, written to a new folder, with the
+    edits' audit rows appended to the run's audit table."""
+    t = open_tables(spark, tables_dir)
+    out = new_work_dir(spark, "ledger_edits")
+    changes.apply_ledger_edits(t.ledger_entries, t.ledger_edits) \
+        .write.parquet(f"{out}/ledger_entries")
+    changes.audit_ledger_edits(t.ledger_entries, t.ledger_edits, t.ledger_audit) \
+        .drop("edit_id").write.mode("append").parquet(f"{out}/ledger_audit")
+    return spark.read.parquet(f"{out}/ledger_entries")
+
+
+def audit_ledger_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return changes.audit_ledger_edits(t.ledger_entries, t.ledger_edits, t.ledger_audit)
+
+
+# Audit trail ---------------------------------------------------------------
+
+def audit_replay_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.audit_replay_ledger(open_tables(spark, tables_dir).ledger_audit)
+
+
+def audit_ledger_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return audit.audit_ledger_reconcile(t.ledger_entries, t.ledger_audit)
+
+
+def movement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.movement_history(open_tables(spark, tables_dir).ledger_audit)
+
+
+def changes_on_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.changes_on_day(open_tables(spark, tables_dir).ledger_audit)
+
+
+def recent_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.recent_audit(open_tables(spark, tables_dir).ledger_audit)
+
+
+RECOVERY_USER = "recuperacion_carga"
+
+
+def load_restart_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing INSERT audit rows, appended to the run's copy of the log.
+    The run's user is fixed and its time is the latest logged change, so
+    a rerun of the same data gives the same rows."""
+    t = open_tables(spark, tables_dir)
+    at = t.ledger_audit.select(F.max("changed_at")).scalar()
+    rows = audit.load_restart_recovery(t.ledger_entries, t.ledger_audit, RECOVERY_USER, at)
+    out = new_work_dir(spark, "restart_recovery")
+    rows.write.mode("append").parquet(f"{out}/ledger_audit")
+    return spark.read.parquet(f"{out}/ledger_audit").select(
+        "movement_id", "audit_id", "action", "user_name", "changed_at", "old_row", "new_row")
