@@ -10,12 +10,14 @@ run in a folder of its own, and return what they wrote read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.plans import audit, changes, integrity, loads, reports
+from fundledger.plans import audit, changes, dashboard, integrity, loads, reports
 from fundledger.schemas import STORED_TABLES
-from fundledger.session import new_work_dir
+from fundledger.session import checkpoint_root, new_work_dir
 from fundledger.sources.tables import open_tables
 
 
@@ -289,3 +291,52 @@ def load_restart_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows.write.mode("append").parquet(f"{out}/ledger_audit")
     return spark.read.parquet(f"{out}/ledger_audit").select(
         "movement_id", "audit_id", "action", "user_name", "changed_at", "old_row", "new_row")
+
+
+# Dashboard -----------------------------------------------------------------
+
+def _filtered(spark: SparkSession, tables_dir: str):
+    t = open_tables(spark, tables_dir)
+    return t, dashboard.ledger_filter(t.ledger_entries)
+
+
+def ledger_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _filtered(spark, tables_dir)[1]
+
+
+def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.kpi_summary(_filtered(spark, tables_dir)[1])
+
+
+def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.monthly_trend(_filtered(spark, tables_dir)[1])
+
+
+def party_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, f = _filtered(spark, tables_dir)
+    return dashboard.party_ranking(f, t.donor_registry, t.supplier_registry)
+
+
+def donor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.donor_concentration(_filtered(spark, tables_dir)[1])
+
+
+def expense_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, f = _filtered(spark, tables_dir)
+    return dashboard.expense_by_category(f, t.supplier_registry)
+
+
+def ledger_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, f = _filtered(spark, tables_dir)
+    return dashboard.ledger_drilldown(f, t.donor_registry, t.supplier_registry, t.account_chart)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every dashboard dataset for the default filter; returns the
+    rows written per dataset."""
+    t = open_tables(spark, tables_dir)
+    datasets = dashboard.dashboard_datasets(t.ledger_entries, t.donor_registry,
+                                            t.supplier_registry, t.account_chart)
+    root = f"{checkpoint_root(spark)}/dashboard"
+    refresh_id = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return dashboard.publish_datasets(datasets, root, refresh_id)
