@@ -15,7 +15,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.plans import audit, changes, dashboard, integrity, loads, reports
+from fundledger.plans import (analytics, approx, audit, changes, dashboard, history, integrity,
+                              loads, reports)
 from fundledger.schemas import STORED_TABLES
 from fundledger.session import checkpoint_root, new_work_dir
 from fundledger.sources.tables import open_tables
@@ -340,3 +341,85 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{checkpoint_root(spark)}/dashboard"
     refresh_id = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return dashboard.publish_datasets(datasets, root, refresh_id)
+
+
+# Status history ------------------------------------------------------------
+
+def donor_status_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return history.donor_status_asof(t.donor_registry, t.donor_status_log)
+
+
+def donation_status_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return history.donation_status_at_time(t.ledger_entries, t.donor_status_log)
+
+
+def status_overlap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.status_overlap_check(open_tables(spark, tables_dir).donor_status_log)
+
+
+# Analyses ------------------------------------------------------------------
+
+def income_statement_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return analytics.income_statement_monthly(t.ledger_entries, t.account_chart)
+
+
+def donor_giving_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.donor_giving_summary(open_tables(spark, tables_dir).ledger_entries)
+
+
+def income_by_country_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return analytics.income_by_country_type(t.ledger_entries, t.donor_registry)
+
+
+def recurring_donor_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return analytics.recurring_donor_gaps(t.donor_status_log, t.ledger_entries)
+
+
+def donor_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.donor_retention_cohorts(open_tables(spark, tables_dir).ledger_entries)
+
+
+def running_cash_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.running_cash_balance(open_tables(spark, tables_dir).ledger_entries)
+
+
+def movement_fingerprint_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.movement_fingerprint_collisions(
+        open_tables(spark, tables_dir).ledger_entries)
+
+
+def party_tax_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return analytics.party_tax_id_conflicts(t.donor_tax_records, t.supplier_tax_records)
+
+
+def donor_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return analytics.donor_entity_resolution(t.donor_registry, t.donor_tax_records)
+
+
+def duplicate_payment_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.duplicate_payment_candidates(open_tables(spark, tables_dir).ledger_entries)
+
+
+def payment_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.payment_outliers(open_tables(spark, tables_dir).ledger_entries)
+
+
+# Approximate aggregates ----------------------------------------------------
+
+def approx_distinct_donors_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_donors_monthly(open_tables(spark, tables_dir).ledger_entries)
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles(open_tables(spark, tables_dir).ledger_entries)
+
+
+def approx_heavy_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_donors(open_tables(spark, tables_dir).donation_feed)
