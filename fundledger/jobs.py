@@ -15,10 +15,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.plans import (analytics, approx, audit, changes, dashboard, history, integrity,
-                              loads, reports)
+from fundledger.plans import (analytics, approx, audit, changes, dashboard, history, ingest,
+                              integrity, loads, reports)
 from fundledger.schemas import STORED_TABLES
 from fundledger.session import checkpoint_root, new_work_dir
+from fundledger.sources.store import LedgerStore
 from fundledger.sources.tables import open_tables
 
 
@@ -423,3 +424,13 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_heavy_donors(open_tables(spark, tables_dir).donation_feed)
+
+
+# The incremental load ------------------------------------------------------
+
+def ledger_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load both feeds into a store seeded with the folder's stored tables;
+    returns rows added and quarantined per table."""
+    t = open_tables(spark, tables_dir)
+    store = LedgerStore(spark, new_work_dir(spark, "ledger_store"), snapshot_dir=tables_dir)
+    return ingest.IncrementalLoad(spark, store, t.donation_feed, t.payment_feed).run()

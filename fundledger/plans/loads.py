@@ -172,7 +172,8 @@ def parsed_status(donations: DataFrame) -> DataFrame:
         parse_feed_date("end_date").isNull().alias("is_current"))
 
 
-def load_donor_status(donations: DataFrame, status: DataFrame) -> DataFrame:
+def load_donor_status(donations: DataFrame, status: DataFrame,
+                      with_source: bool = False) -> DataFrame:
     """New status rows, in the loader's step order: open rows of donors that
     already have a current row are dropped, then rows whose (donor, start)
     is stored, then the first row per (donor, start) is kept.
@@ -190,9 +191,10 @@ def load_donor_status(donations: DataFrame, status: DataFrame) -> DataFrame:
     stored = status.select("donor_id", "valid_from").distinct()
     rows = rows.join(stored, ["donor_id", "valid_from"], "left_anti")
     first = first_per_key(rows, ["donor_id", "valid_from"], FILE_ORDER,
-                          [*cols, "is_current"])
+                          [*cols, "is_current", *FILE_ORDER])
+    source = FILE_ORDER if with_source else []
     return first.select("donor_id", "valid_from", "valid_to", "active", "frequency",
-                        "is_current")
+                        "is_current", *source)
 
 
 SUPPLIER_COLUMNS = ["name", "category", "contact", "email", "phone", "city", "country"]
