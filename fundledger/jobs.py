@@ -19,6 +19,7 @@ from fundledger.plans import (analytics, approx, audit, changes, dashboard, hist
                               integrity, loads, reports)
 from fundledger.schemas import STORED_TABLES
 from fundledger.session import checkpoint_root, new_work_dir
+from fundledger.sources import exports
 from fundledger.sources.store import LedgerStore
 from fundledger.sources.tables import open_tables
 
@@ -340,8 +341,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     datasets = dashboard.dashboard_datasets(t.ledger_entries, t.donor_registry,
                                             t.supplier_registry, t.account_chart)
     root = f"{checkpoint_root(spark)}/dashboard"
-    refresh_id = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return dashboard.publish_datasets(datasets, root, refresh_id)
+    return dashboard.publish_datasets(datasets, root, _version())
 
 
 # Status history ------------------------------------------------------------
@@ -434,3 +434,14 @@ def ledger_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     store = LedgerStore(spark, new_work_dir(spark, "ledger_store"), snapshot_dir=tables_dir)
     return ingest.IncrementalLoad(spark, store, t.donation_feed, t.payment_feed).run()
+
+
+def _version() -> str:
+    return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
+def ledger_month_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the ledger as one folder per month; returns rows per folder."""
+    root = new_work_dir(spark, "ledger_months")
+    exports.write_month_export(open_tables(spark, tables_dir).ledger_entries, root, _version())
+    return exports.month_export_counts(spark, root)
