@@ -22,6 +22,7 @@ from fundledger.session import checkpoint_root, new_work_dir
 from fundledger.sources import exports
 from fundledger.sources.store import LedgerStore
 from fundledger.sources.tables import open_tables
+from fundledger.streaming import feeds
 
 
 # Reports -----------------------------------------------------------------
@@ -445,3 +446,13 @@ def ledger_month_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "ledger_months")
     exports.write_month_export(open_tables(spark, tables_dir).ledger_entries, root, _version())
     return exports.month_export_counts(spark, root)
+
+
+# Streams -------------------------------------------------------------------
+
+def audit_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly change counts per action, reading the audit table as a file
+    stream (the glob names exactly the table's file)."""
+    root = new_work_dir(spark, "audit_activity")
+    return feeds.audit_activity_windows(spark, f"{tables_dir}/ledger_audit.parque[t]",
+                                        f"{root}/partials", f"{root}/checkpoint")
