@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundledger.plans import (analytics, approx, audit, changes, dashboard, history, ingest,
-                              integrity, loads, reports)
+                              integrity, loads, models, reports)
 from fundledger.schemas import STORED_TABLES
 from fundledger.session import checkpoint_root, new_work_dir
 from fundledger.sources import exports
@@ -456,3 +456,20 @@ def audit_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "audit_activity")
     return feeds.audit_activity_windows(spark, f"{tables_dir}/ledger_audit.parque[t]",
                                         f"{root}/partials", f"{root}/checkpoint")
+
+
+# Models --------------------------------------------------------------------
+
+def donor_lapse_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return models.donor_lapse_model(t.ledger_entries, t.donor_registry, t.donor_status_log)
+
+
+def income_account_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return models.income_account_suggestion(t.ledger_entries, t.donor_registry,
+                                            t.donor_status_log, t.account_chart)
+
+
+def monthly_income_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_income_forecast(open_tables(spark, tables_dir).ledger_entries)
