@@ -4,7 +4,7 @@ Minimum-label propagation: every vertex starts with its own id as label
 and repeatedly takes the smallest label among itself and its neighbours,
 until no label changes. Each round is one join and one aggregate; the
 number of rounds is bounded by the graph's diameter. Lineage is cut with a
-checkpoint each round so the plan does not grow with the rounds.
+written table each round so the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundledger.session import checkpoint_root
+from fundledger.operators.materialize import materialize
 
 
 def star_edges(memberships: DataFrame, vertex: str, group: str) -> DataFrame:
@@ -29,19 +29,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` where ``component`` is the smallest vertex id
     of its component. ``vertices`` has one column ``vertex``; ``edges`` has
     ``src`` and ``dst`` (direction is ignored)."""
-    checkpoint_root(vertices.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct()
-            .checkpoint(eager=True))
-    labels = vertices.select("vertex", F.col("vertex").alias("label")).checkpoint(eager=True)
+    both = materialize(edges.select("src", "dst")
+                       .unionByName(edges.select(F.col("dst").alias("src"),
+                                                 F.col("src").alias("dst")))
+                       .distinct(), "graph_edges")
+    labels = materialize(vertices.select("vertex", F.col("vertex").alias("label")),
+                         "graph_labels")
     while True:
         offered = (both.join(labels.withColumnRenamed("vertex", "src"), "src")
                    .select(F.col("dst").alias("vertex"), "label"))
-        updated = (labels.unionByName(offered).groupBy("vertex")
-                   .agg(F.min("label").alias("label"))
-                   .join(labels.select("vertex"), "vertex", "left_semi")
-                   .checkpoint(eager=True))
+        updated = materialize(labels.unionByName(offered).groupBy("vertex")
+                              .agg(F.min("label").alias("label"))
+                              .join(labels.select("vertex"), "vertex", "left_semi"),
+                              "graph_labels")
         changed = (updated.join(labels.withColumnRenamed("label", "_old"), "vertex")
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = updated

@@ -8,7 +8,7 @@ use partial aggregation or range partitioning instead:
 * :func:`first_per_key` keeps the smallest ``order`` row per key with a
   ``min`` over a struct, which Spark combines map-side before the shuffle.
 * :func:`positions` and :func:`running_sum` range-partition on the order
-  (a hot group spans several ranges), checkpoint so the ranges stay fixed,
+  (a hot group spans several ranges), write the ranges once so they stay fixed,
   and turn per-range counts or sums into offsets. The only windows run over
   one row per (group, range), whose number is bounded by groups plus ranges.
 """
@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundledger.session import checkpoint_root, shuffle_partitions
+from fundledger.operators.materialize import materialize
+from fundledger.session import shuffle_partitions
 
 _PART = "_range_part"
 _ROW = "_range_row"
@@ -45,16 +46,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def _ranged(df: DataFrame, keys: list[Column]) -> DataFrame:
-    """Range-partition and sort on ``keys``, tag each row with its range
-    and its place in the range, and materialize it so the ranges are fixed."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = max(1, shuffle_partitions(spark))
-    ranged = (df.repartitionByRange(n, *keys)
-                .sortWithinPartitions(*keys)
-                .withColumn(_PART, F.spark_partition_id())
-                .withColumn(_ROW, F.monotonically_increasing_id()))
-    return ranged.checkpoint(eager=True)
+    """Range-partition and sort on ``keys`` and tag each row with its range
+    and its place in the range, then write the result to the shared work
+    folder and read it back: the tags become plain columns, fixed for every
+    later use, and the input is computed once (a lost executor re-reads the
+    written files instead of recomputing the ranges)."""
+    n = max(1, shuffle_partitions(df.sparkSession))
+    return materialize(df.repartitionByRange(n, *keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn(_PART, F.spark_partition_id())
+                         .withColumn(_ROW, F.monotonically_increasing_id()), "ranges")
 
 
 def positions(df: DataFrame, order: Sequence, name: str = "position",

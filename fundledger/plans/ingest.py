@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fundledger.plans import audit, loads
 from fundledger.plans.integrity import WIDTHS
+from fundledger.operators.materialize import materialize
 from fundledger.operators.ordering import positions
 from fundledger.schemas import EXPENSE, INCOME, STORED_TABLES
 from fundledger.sources.store import LedgerStore
@@ -95,7 +96,7 @@ class IncrementalLoad:
         self.store.append(table, accepted, self.run_id)
 
     def _decide(self, table: str, judged: DataFrame, key: str) -> None:
-        judged = judged.checkpoint(eager=True)
+        judged = materialize(judged, "load_candidates")
         self._quarantine(table, judged, key)
         self._append(table, judged)
 
@@ -161,7 +162,7 @@ class IncrementalLoad:
                       F.lit("check_single_current")).otherwise(F.col("rule")))
                   .drop("_wf", "_wl"))
         top = stored.agg(F.coalesce(F.max("status_id"), F.lit(0)).alias("_top"))
-        judged = judged.checkpoint(eager=True)
+        judged = materialize(judged, "load_candidates")
         ok = positions(judged.filter(F.col("rule").isNull()), ["src_file", "line_no"], "_k")
         ok = (ok.crossJoin(F.broadcast(top))
               .withColumn("status_id", F.col("_top") + F.col("_k")).drop("_top", "_k"))
@@ -195,14 +196,16 @@ class IncrementalLoad:
                     ("check_positive_amount", F.col("amount") <= 0),
                     ("check_foreign_keys", F.col("_no_donor") | F.col("_no_supplier")
                      | F.col("_no_account"))])
-        judged = (_judge(flagged, rules).drop("_no_donor", "_no_supplier", "_no_account")
-                  .checkpoint(eager=True))
+        judged = materialize(_judge(flagged, rules)
+                             .drop("_no_donor", "_no_supplier", "_no_account"),
+                             "load_candidates")
         judged_ids = judged.withColumn("movement_id", F.lit(None).cast("long"))
         self._quarantine("ledger_entries", judged_ids, "src_file")
         accepted = loads.assign_movement_ids(judged.filter(F.col("rule").isNull()), ledger)
-        moves = accepted.select(*STORED_TABLES["ledger_entries"].fieldNames()) \
-            .checkpoint(eager=True)
-        self.store.append("ledger_entries", moves, self.run_id)
+        self.store.append("ledger_entries",
+                          accepted.select(*STORED_TABLES["ledger_entries"].fieldNames()),
+                          self.run_id)
+        moves = self.store.read_batch("ledger_entries", self.run_id)
         log = audit.audit_insert(moves, self.store.read("ledger_audit"), self.user, self.at)
         self.store.append("ledger_audit", log, self.run_id)
 

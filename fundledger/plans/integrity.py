@@ -183,9 +183,55 @@ def check_single_current(status: DataFrame) -> DataFrame:
             .filter(F.col("n_current") > 1))
 
 
+def _row_rules(name: str, df: DataFrame) -> list[tuple[str, F.Column]]:
+    """The rules a single row of ``name`` can break, as failure conditions
+    (NULL counts as passing)."""
+    rules = [("check_not_null", reduce(lambda a, b: a | b,
+                                       [F.col(c).isNull() for c in REQUIRED[name]]))]
+    widths = [F.length(F.rtrim(F.col(c))) > WIDTHS[c] for c in df.columns if c in WIDTHS]
+    if widths:
+        rules.append(("check_widths", reduce(lambda a, b: a | b, widths)))
+    if name == "account_chart":
+        rules.append(("check_domains", ~F.col("account_type").isin(ACCOUNT_TYPES)))
+    if name == "ledger_entries":
+        t, d, s = F.col("movement_type"), F.col("donor_id"), F.col("supplier_id")
+        cls = F.substring(F.col("account_no"), 1, 1)
+        rules += [
+            ("check_domains", ~t.isin(MOVEMENT_TYPES)),
+            ("check_counterparty", t.isNotNull() & ~(((t == INCOME) & d.isNotNull() & s.isNull())
+                                                     | ((t == EXPENSE) & s.isNotNull()
+                                                        & d.isNull()))),
+            ("check_account_direction",
+             F.col("account_no").isNotNull() & t.isNotNull()
+             & ~(cls.isin("1", "2", "3", "6") | ((cls == "4") & (t == INCOME))
+                 | ((cls == "5") & (t == EXPENSE)))),
+            ("check_positive_amount", F.col("amount") <= 0),
+        ]
+    if name == "donor_status_log":
+        rules += [("check_status_dates", F.col("valid_to") < F.col("valid_from")),
+                  ("check_current_is_open", F.col("is_current") & F.col("valid_to").isNotNull())]
+    return rules
+
+
+def row_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row-level rule violation, each table scanned once."""
+    out = []
+    for name, df in tables.items():
+        rules = _row_rules(name, df)
+        failed = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r))
+                                           for r, c in rules]))
+        out.append(df.select(F.lit(name).alias("table_name"), F.explode(failed).alias("rule"),
+                             _key_text(name).alias("row_key")))
+    return _union(out)
+
+
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of every rule as (table_name, rule, row_key)."""
-    ledger, status = tables["ledger_entries"], tables["donor_status_log"]
+    """Every violation of every rule as (table_name, rule, row_key).
+
+    Row-level rules are checked in one scan per table; keys, references and
+    the single-current rule each need an aggregate or an anti join.
+    """
+    status = tables["donor_status_log"]
 
     def tag(df: DataFrame, rule: str, table=None, key: str = "row_key") -> DataFrame:
         name = F.lit(table) if table else F.col("table_name")
@@ -193,19 +239,9 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
                          F.col(key).cast("string").alias("row_key"))
 
     parts = [
+        row_rule_violations(tables),
         tag(check_primary_keys(tables), "check_primary_keys"),
-        tag(check_not_null(tables), "check_not_null"),
-        tag(check_widths(tables), "check_widths"),
         tag(check_foreign_keys(tables), "check_foreign_keys"),
-        tag(check_domains(ledger, tables["account_chart"]), "check_domains"),
-        tag(check_counterparty(ledger), "check_counterparty", "ledger_entries", "movement_id"),
-        tag(check_account_direction(ledger), "check_account_direction", "ledger_entries",
-            "movement_id"),
-        tag(check_positive_amount(ledger), "check_positive_amount", "ledger_entries",
-            "movement_id"),
-        tag(check_status_dates(status), "check_status_dates", "donor_status_log", "status_id"),
-        tag(check_current_is_open(status), "check_current_is_open", "donor_status_log",
-            "status_id"),
         tag(check_single_current(status), "check_single_current", "donor_status_log",
             "donor_id"),
     ]

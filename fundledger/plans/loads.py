@@ -41,10 +41,16 @@ def repair_feed_text(feed: DataFrame, keep: tuple[str, ...] = ("src_file",)) ->
 
 # Movements -----------------------------------------------------------------
 
-def parsed_income(donations: DataFrame) -> DataFrame:
-    """Donation lines as typed income movements (parse failures are NULL)."""
+def _raw_map(feed: DataFrame) -> list:
+    cols = [c for c in feed.columns if c not in FILE_ORDER]
+    return [F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c))]).alias("raw")]
+
+
+def parsed_income(donations: DataFrame, raw: bool = False) -> DataFrame:
+    """Donation lines as typed income movements (parse failures are NULL);
+    with ``raw``, the line's text columns come along as a map."""
     return donations.select(
-        "src_file", "line_no",
+        "src_file", "line_no", *(_raw_map(donations) if raw else []),
         F.lit(INCOME).alias("movement_type"),
         F.col("donor_no").alias("donor_id"),
         F.lit(None).cast("string").alias("supplier_id"),
@@ -54,10 +60,10 @@ def parsed_income(donations: DataFrame) -> DataFrame:
         F.lit(INCOME_CONCEPT).alias("concept"))
 
 
-def parsed_expense(payments: DataFrame) -> DataFrame:
+def parsed_expense(payments: DataFrame, raw: bool = False) -> DataFrame:
     """Payment lines as typed expense movements (parse failures are NULL)."""
     return payments.select(
-        "src_file", "line_no",
+        "src_file", "line_no", *(_raw_map(payments) if raw else []),
         F.lit(EXPENSE).alias("movement_type"),
         F.lit(None).cast("string").alias("donor_id"),
         F.col("supplier_no").alias("supplier_id"),
@@ -67,10 +73,10 @@ def parsed_expense(payments: DataFrame) -> DataFrame:
         F.lit(EXPENSE_CONCEPT).alias("concept"))
 
 
-def feed_movements(donations: DataFrame, payments: DataFrame) -> DataFrame:
+def feed_movements(donations: DataFrame, payments: DataFrame, raw: bool = False) -> DataFrame:
     """Both feeds as one typed movement stream, income first."""
-    return (parsed_income(donations).withColumn("feed", F.lit("donation"))
-            .unionByName(parsed_expense(payments).withColumn("feed", F.lit("payment"))))
+    return (parsed_income(donations, raw).withColumn("feed", F.lit("donation"))
+            .unionByName(parsed_expense(payments, raw).withColumn("feed", F.lit("payment"))))
 
 
 def valid_movements(moves: DataFrame) -> DataFrame:
@@ -113,8 +119,8 @@ def feed_rejects(donations: DataFrame, payments: DataFrame, ledger: DataFrame,
                  raw: bool = False) -> DataFrame:
     """Every feed line that would not become a movement, with the first
     failing reason. With ``raw``, the line's text columns come along as a
-    map (for a quarantine)."""
-    moves = feed_movements(donations, payments)
+    map (for a quarantine). Copies of a line are one line."""
+    moves = feed_movements(donations, payments, raw)
     stored = stored_fingerprints(ledger).withColumn("_stored", F.lit(True))
     flagged = moves.join(stored, FINGERPRINT, "left")
     reason = (F.when(F.col("movement_date").isNull(), F.lit("bad_date"))
@@ -122,20 +128,10 @@ def feed_rejects(donations: DataFrame, payments: DataFrame, ledger: DataFrame,
                .when(F.col("account_no").isNull(), F.lit("no_account"))
                .when(F.col("amount") <= 0, F.lit("non_positive_amount"))
                .when(F.col("_stored"), F.lit("already_stored")))
+    keys = ["feed", "src_file", "line_no"]
     out = (flagged.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-           .select("feed", "src_file", "line_no", "reason").distinct())
-    if not raw:
-        return out
-    lines = (_raw_lines(donations, "donation").unionByName(_raw_lines(payments, "payment"))
-             .dropDuplicates(["feed", "src_file", "line_no"]))
-    return out.join(lines, ["feed", "src_file", "line_no"])
-
-
-def _raw_lines(feed: DataFrame, name: str) -> DataFrame:
-    cols = [c for c in feed.columns if c not in FILE_ORDER]
-    return feed.select(F.lit(name).alias("feed"), "src_file", "line_no",
-                       F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c))])
-                       .alias("raw"))
+           .select(*keys, "reason", *(["raw"] if raw else [])))
+    return out.dropDuplicates(keys) if raw else out.distinct()
 
 
 # Parties -------------------------------------------------------------------
