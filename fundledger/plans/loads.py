@@ -86,7 +86,15 @@ def valid_movements(moves: DataFrame) -> DataFrame:
                         & F.col("account_no").isNotNull() & (F.col("amount") > 0))
 
 
-def stored_fingerprints(ledger: DataFrame) -> DataFrame:
+def stored_fingerprints(ledger: DataFrame, within: DataFrame | None = None) -> DataFrame:
+    """Distinct stored (date, amount, account, type). With ``within``, only
+    stored rows dated inside the date range of ``within``'s movements: the
+    date is part of the fingerprint, so nothing outside that range can
+    match, and a date-partitioned or date-sorted ledger is read only there."""
+    if within is not None:
+        span = within.agg(F.min("movement_date").alias("lo"), F.max("movement_date").alias("hi"))
+        ledger = ledger.filter(F.col("movement_date").between(
+            span.select("lo").scalar(), span.select("hi").scalar()))
     return ledger.select(*FINGERPRINT).distinct()
 
 
@@ -95,7 +103,7 @@ def load_movements(donations: DataFrame, payments: DataFrame,
     """New movements: parsed, filtered, and not matching a stored movement's
     (date, amount, account, type). Repeated lines inside the feeds are kept."""
     moves = valid_movements(feed_movements(donations, payments))
-    new = moves.join(stored_fingerprints(ledger), FINGERPRINT, "left_anti")
+    new = moves.join(stored_fingerprints(ledger, moves), FINGERPRINT, "left_anti")
     return new.select(*MOVEMENT_OUT, "feed")
 
 
