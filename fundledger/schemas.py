@@ -81,3 +81,28 @@ TABLE_KEYS = {name: schema.fieldNames()[0] for name, schema in STORED_TABLES.ite
 MOVEMENT_COLUMNS = tuple(LEDGER_ENTRIES.fieldNames())
 INCOME = "INGRESO"
 EXPENSE = "EGRESO"
+
+
+# Values a column takes when a writer leaves it out (an explicit NULL stays
+# NULL): a status row is not current, an audit row is stamped now.
+OMITTED_DEFAULTS = {
+    "donor_status_log": {"is_current": "false"},
+    "ledger_audit": {"changed_at": "localtimestamp()"},
+}
+
+
+def apply_defaults(df, table: str):
+    """Add the table's absent columns (defaults where it has one, else
+    NULL) and order and type the columns as the table stores them."""
+    from pyspark.sql import functions as F
+    schema = STORED_TABLES[table]
+    defaults = OMITTED_DEFAULTS.get(table, {})
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in defaults:
+            cols.append(F.expr(defaults[field.name]).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

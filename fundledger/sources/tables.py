@@ -37,3 +37,17 @@ class TableFolder:
 
 def open_tables(spark: SparkSession, root: str) -> TableFolder:
     return TableFolder(spark, root)
+
+
+def seed_accounts(spark: SparkSession, rows: list[tuple]) -> tuple[DataFrame, DataFrame]:
+    """A chart of accounts from the caller's rows ``(account_no,
+    account_name, account_type, description)``, with the key, presence and
+    domain findings for it (empty when the chart is sound)."""
+    from fundledger.plans import integrity
+    from fundledger.schemas import ACCOUNT_CHART
+    chart = spark.createDataFrame(rows, ACCOUNT_CHART)
+    only = {"account_chart": chart}
+    keys = integrity.check_primary_keys(only).selectExpr(
+        "table_name", "'check_primary_keys' AS rule", "row_key")
+    findings = (keys.unionByName(integrity.row_rule_violations(only)))
+    return chart, findings
