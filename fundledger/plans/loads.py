@@ -92,9 +92,9 @@ def stored_fingerprints(ledger: DataFrame, within: DataFrame | None = None) -> D
     date is part of the fingerprint, so nothing outside that range can
     match, and a date-partitioned or date-sorted ledger is read only there."""
     if within is not None:
-        span = within.agg(F.min("movement_date").alias("lo"), F.max("movement_date").alias("hi"))
-        ledger = ledger.filter(F.col("movement_date").between(
-            span.select("lo").scalar(), span.select("hi").scalar()))
+        span = within.agg(F.struct(F.min("movement_date").alias("lo"),
+                                   F.max("movement_date").alias("hi")).alias("span")).scalar()
+        ledger = ledger.filter(F.col("movement_date").between(span["lo"], span["hi"]))
     return ledger.select(*FINGERPRINT).distinct()
 
 
