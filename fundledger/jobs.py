@@ -405,6 +405,14 @@ def donor_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.donor_entity_resolution(t.donor_registry, t.donor_tax_records)
 
 
+def donor_lybunt_sybunt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.donor_lybunt_sybunt(open_tables(spark, tables_dir).ledger_entries)
+
+
+def donor_upgrade_downgrade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.donor_upgrade_downgrade(open_tables(spark, tables_dir).ledger_entries)
+
+
 def duplicate_payment_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.duplicate_payment_candidates(open_tables(spark, tables_dir).ledger_entries)
 

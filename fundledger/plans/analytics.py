@@ -313,3 +313,97 @@ SELECT p.movement_id, p.supplier_id, p.amount, m.median,
        CAST(p.amount AS DOUBLE) / m.median AS ratio
 FROM p JOIN m USING (supplier_id) WHERE CAST(p.amount AS DOUBLE) >= 10 * m.median
 """
+
+
+def donor_lybunt_sybunt(ledger: DataFrame, as_of=dt.date(2025, 7, 1)) -> DataFrame:
+    """Donors to win back: ``LYBUNT`` gave in the year before ``as_of``'s
+    year-long window but not in it ("last year but unfortunately not this
+    year"), ``SYBUNT`` gave only earlier ("some year but ..."). Years are the
+    365-day windows ending at ``as_of``. One row per such donor with its last
+    gift, the total of the previous window and its lifetime total."""
+    c = F.lit(as_of).cast("date")
+    this_start, last_start = F.date_sub(c, 365), F.date_sub(c, 730)
+    rows = _income(ledger).filter(F.col("movement_date") < c)
+    per = (rows.groupBy("donor_id").agg(
+        F.max("movement_date").alias("last_date"),
+        F.sum(F.when(F.col("movement_date") >= this_start, F.col("amount"))).alias("_this"),
+        F.sum(F.when((F.col("movement_date") >= last_start)
+                     & (F.col("movement_date") < this_start), F.col("amount")))
+        .cast(SUM_MONEY).alias("total_last_year"),
+        F.count_if(F.col("movement_date") >= last_start).alias("_recent"),
+        F.sum("amount").cast(SUM_MONEY).alias("total_lifetime")))
+    segment = (F.when(F.col("total_last_year").isNotNull(), F.lit("LYBUNT"))
+                .otherwise(F.lit("SYBUNT")))
+    return (per.filter(F.col("_this").isNull())
+            .select("donor_id", segment.alias("segment"), "last_date",
+                    F.coalesce("total_last_year", F.lit(0)).cast(SUM_MONEY)
+                    .alias("total_last_year"), "total_lifetime"))
+
+
+def donor_upgrade_downgrade(ledger: DataFrame) -> DataFrame:
+    """Each donor's giving per calendar year against the year before:
+    ``new`` (first year of giving), ``recovered`` (gave before, not the year
+    before), ``upgraded``, ``same``, ``downgraded``, and ``lapsed`` for the
+    year after a year of giving with none (up to the ledger's last year).
+    Year pairs are matched with a join on (donor, year - 1), not a window."""
+    yearly = (_income(ledger).groupBy("donor_id", F.year("movement_date").alias("year"))
+              .agg(F.sum("amount").cast(SUM_MONEY).alias("total")))
+    first = yearly.groupBy("donor_id").agg(F.min("year").alias("_first"))
+    prev = yearly.select("donor_id", (F.col("year") + 1).alias("year"),
+                         F.col("total").alias("prev_total"))
+    last_year = ledger.agg(F.max(F.year("movement_date")).alias("_last"))
+    given = (yearly.join(prev, ["donor_id", "year"], "left").join(first, "donor_id"))
+    change = (F.when(F.col("year") == F.col("_first"), F.lit("new"))
+               .when(F.col("prev_total").isNull(), F.lit("recovered"))
+               .when(F.col("total") > F.col("prev_total"), F.lit("upgraded"))
+               .when(F.col("total") == F.col("prev_total"), F.lit("same"))
+               .otherwise(F.lit("downgraded")))
+    given = given.select("year", "donor_id", "total", "prev_total", change.alias("change"))
+    lapsed = (prev.join(yearly.select("donor_id", "year"), ["donor_id", "year"], "left_anti")
+              .crossJoin(F.broadcast(last_year)).filter(F.col("year") <= F.col("_last"))
+              .select("year", "donor_id", F.lit(0).cast(SUM_MONEY).alias("total"),
+                      "prev_total", F.lit("lapsed").alias("change")))
+    return given.unionByName(lapsed)
+
+
+DONOR_LYBUNT_SYBUNT_SQL = """
+WITH r AS (SELECT * FROM ledger_entries
+           WHERE movement_type = 'INGRESO' AND donor_id IS NOT NULL
+             AND movement_date < DATE '2025-07-01'),
+p AS (
+  SELECT donor_id, max(movement_date) AS last_date,
+         sum(amount) FILTER (WHERE movement_date >= DATE '2025-07-01' - INTERVAL 365 DAY)
+           AS this_total,
+         sum(amount) FILTER (WHERE movement_date >= DATE '2025-07-01' - INTERVAL 730 DAY
+                               AND movement_date < DATE '2025-07-01' - INTERVAL 365 DAY)
+           AS last_total,
+         sum(amount) AS lifetime
+  FROM r GROUP BY donor_id)
+SELECT donor_id, CASE WHEN last_total IS NOT NULL THEN 'LYBUNT' ELSE 'SYBUNT' END AS segment,
+       CAST(last_date AS DATE) AS last_date,
+       CAST(coalesce(last_total, 0) AS DECIMAL(25,2)) AS total_last_year,
+       CAST(lifetime AS DECIMAL(25,2)) AS total_lifetime
+FROM p WHERE this_total IS NULL
+"""
+
+DONOR_UPGRADE_DOWNGRADE_SQL = """
+WITH y AS (
+  SELECT donor_id, CAST(year(movement_date) AS INTEGER) AS year, sum(amount) AS total
+  FROM ledger_entries WHERE movement_type = 'INGRESO' AND donor_id IS NOT NULL
+  GROUP BY 1, 2),
+f AS (SELECT donor_id, min(year) AS first_year FROM y GROUP BY 1),
+last AS (SELECT max(year(movement_date)) AS last_year FROM ledger_entries)
+SELECT y.year, y.donor_id, CAST(y.total AS DECIMAL(25,2)) AS total,
+       CAST(p.total AS DECIMAL(25,2)) AS prev_total,
+       CASE WHEN y.year = f.first_year THEN 'new'
+            WHEN p.total IS NULL THEN 'recovered'
+            WHEN y.total > p.total THEN 'upgraded'
+            WHEN y.total = p.total THEN 'same'
+            ELSE 'downgraded' END AS change
+FROM y JOIN f USING (donor_id) LEFT JOIN y p ON p.donor_id = y.donor_id AND p.year = y.year - 1
+UNION ALL
+SELECT p.year + 1, p.donor_id, CAST(0 AS DECIMAL(25,2)), CAST(p.total AS DECIMAL(25,2)), 'lapsed'
+FROM y p
+WHERE NOT EXISTS (SELECT 1 FROM y n WHERE n.donor_id = p.donor_id AND n.year = p.year + 1)
+  AND p.year + 1 <= (SELECT last_year FROM last)
+"""
