@@ -58,6 +58,18 @@ def _ranged(df: DataFrame, keys: list[Column]) -> DataFrame:
                          .withColumn(_ROW, F.monotonically_increasing_id()), "ranges")
 
 
+def _join_segments(ranged: DataFrame, seg: DataFrame, groups: list[str]) -> DataFrame:
+    """Join per-(group, range) values back to the rows; NULL group values
+    match each other, as they group together."""
+    renamed = seg.select(*[F.col(g).alias(f"_seg_{i}") for i, g in enumerate(groups)],
+                         *[F.col(c) for c in seg.columns if c not in groups])
+    cond = [ranged[_PART] == renamed[_PART]] + [
+        ranged[g].eqNullSafe(renamed[f"_seg_{i}"]) for i, g in enumerate(groups)]
+    return (ranged.join(renamed, cond)
+            .drop(renamed[_PART])
+            .drop(*[f"_seg_{i}" for i in range(len(groups))]))
+
+
 def positions(df: DataFrame, order: Sequence, name: str = "position",
               groups: Sequence[str] = ()) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (within
@@ -70,13 +82,44 @@ def positions(df: DataFrame, order: Sequence, name: str = "position",
     before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(
         Window.unboundedPreceding, -1)
     seg = seg.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = ranged.join(seg.select(*groups, _PART, "_offset", "_start"),
-                      [*groups, _PART])
+    out = _join_segments(ranged, seg.select(*groups, _PART, "_offset", "_start"), groups)
     return (out.withColumn(name, (F.col("_offset") + F.col(_ROW) - F.col("_start") + 1)
                            .cast("long"))
                .drop(_PART, _ROW, "_offset", "_start"))
 
 
+def running_total(df: DataFrame, order: Sequence, value: str, name: str,
+                  groups: Sequence[str] = (), how: str = "sum",
+                  include_current: bool = True) -> DataFrame:
+    """Add ``name`` = sum or max (``how``) of ``value`` over the rows before
+    this one in ``order`` within ``groups`` (and this one when
+    ``include_current``). NULL values are skipped; with no values the
+    result is NULL.
+
+    A group's rows are range-partitioned, so a large group spans several
+    ranges: each range contributes its own total, earlier ranges of the
+    group are combined over one row per (group, range), and a window inside
+    each (group, range) finishes the job.
+    """
+    groups = list(groups)
+    agg = {"sum": F.sum, "max": F.max}[how]
+    ranged = _ranged(df, _cols(groups) + _cols(order))
+    seg = ranged.groupBy(*groups, _PART).agg(agg(value).alias("_seg"))
+    earlier_parts = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(
+        Window.unboundedPreceding, -1)
+    seg = seg.withColumn("_before", agg("_seg").over(earlier_parts)).drop("_seg")
+    upto = Window.currentRow if include_current else -1
+    within = Window.partitionBy(*groups, _PART).orderBy(_ROW).rowsBetween(
+        Window.unboundedPreceding, upto)
+    out = _join_segments(ranged.withColumn("_run", agg(value).over(within)), seg, groups)
+    if how == "sum":
+        combined = F.when(F.col("_run").isNull() & F.col("_before").isNull(), F.lit(None)) \
+            .otherwise(F.coalesce("_run", F.lit(0)) + F.coalesce("_before", F.lit(0)))
+    else:
+        combined = F.greatest("_run", "_before")
+    return out.withColumn(name, combined).drop(_PART, _ROW, "_run", "_before")
+
+
 def running_sum(df: DataFrame, order: Sequence, value: str, name: str,
                 position_name: str | None = None) -> DataFrame:
     """Add ``name`` = sum of ``value`` over all rows up to and including this

@@ -8,7 +8,9 @@ that sequence is computed set-wise:
 
 * status requests: a request is valid when its date is not before the
   running maximum of the donor's stored current start and the dates of the
-  donor's earlier requests; accepted rows then chain with ``lead``;
+  donor's earlier requests; each accepted row then ends where the donor's
+  next accepted one starts. Both steps use range-partitioned operators, so a
+  donor with a long queue is spread over several tasks;
 * ledger edits: only edits before a movement's first delete take effect,
   and the last of them wins.
 """
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundledger.functions.images import movement_image
+from fundledger.operators.ordering import positions, running_total
 from fundledger.schemas import MOVEMENT_COLUMNS
 
 STATUS_COLUMNS = ["status_id", "donor_id", "valid_from", "valid_to", "active", "frequency",
@@ -45,15 +48,16 @@ def status_requests(requests: DataFrame, status: DataFrame, donors: DataFrame,
                .join(stored_start, "party_id", "left"))
     valid_so_far = (F.col("party_id").isNotNull() & F.col("effective_date").isNotNull()
                     & F.col("_known").isNotNull())
-    earlier = Window.partitionBy("party_id").orderBy("request_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    prior = F.max(F.when(valid_so_far, F.col("effective_date"))).over(earlier)
+    checked = running_total(
+        checked.withColumn("_valid_date", F.when(valid_so_far, F.col("effective_date"))),
+        ["request_id"], "_valid_date", "_prior", groups=["party_id"], how="max",
+        include_current=False)
     floor = F.greatest(F.col("_stored_start"), F.col("_prior"))
     reason = (F.when(F.col("party_id").isNull(), F.lit("null_party"))
                .when(F.col("effective_date").isNull(), F.lit("null_date"))
                .when(F.col("_known").isNull(), F.lit("unknown_donor"))
                .when(F.col("effective_date") < floor, F.lit("date_before_current")))
-    judged = checked.withColumn("_prior", prior).withColumn("reason", reason)
+    judged = checked.withColumn("reason", reason)
     base = requests.columns
     accepted = judged.filter(F.col("reason").isNull()).select(*base)
     rejected = judged.filter(F.col("reason").isNotNull()).select(*base, "reason")
@@ -72,16 +76,22 @@ def apply_status_requests(requests: DataFrame, status: DataFrame, donors: DataFr
     """
     accepted, rejected = status_requests(requests, status, donors, kinds)
     top = status.agg(F.coalesce(F.max("status_id"), F.lit(0)).alias("_top"))
-    per_donor = Window.partitionBy("party_id").orderBy("request_id")
-    new_rows = (accepted.crossJoin(F.broadcast(top)).select(
+    # Each accepted request ends where the donor's next accepted one starts:
+    # the next one is found by position, not by a window over the donor.
+    ranked = positions(accepted, ["request_id"], "_k", groups=["party_id"])
+    following = ranked.select("party_id", (F.col("_k") - 1).alias("_k"),
+                              F.col("effective_date").alias("_next_date"),
+                              F.lit(True).alias("_has_next"))
+    chained = ranked.join(following, ["party_id", "_k"], "left")
+    new_rows = (chained.crossJoin(F.broadcast(top)).select(
         (F.col("_top") + F.col("request_id")).alias("status_id"),
         F.col("party_id").alias("donor_id"),
         F.col("effective_date").alias("valid_from"),
-        F.lead("effective_date").over(per_donor).alias("valid_to"),
+        F.col("_next_date").alias("valid_to"),
         (F.col("request_kind") == "reactivate").alias("active"),
         F.when(F.col("request_kind") == "reactivate", F.col("frequency"))
          .alias("frequency"),
-        F.lead("request_id").over(per_donor).isNull().alias("is_current")))
+        F.col("_has_next").isNull().alias("is_current")))
     first_change = (accepted.groupBy(F.col("party_id").alias("donor_id"))
                     .agg(F.min_by("effective_date", "request_id").alias("_closed_at")))
     touched = status.join(first_change, "donor_id", "left")

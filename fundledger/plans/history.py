@@ -59,19 +59,31 @@ def donation_status_at_time(ledger: DataFrame, status: DataFrame) -> DataFrame:
 def status_overlap_check(status: DataFrame) -> DataFrame:
     """Pairs of one donor's rows whose intervals share at least one day.
 
-    Empty intervals (end on or before start) overlap nothing. The join is
-    on the donor; a donor's history is a handful of rows.
+    Empty intervals (end on or before start) overlap nothing. Of two
+    overlapping rows, the later-starting one's start lies inside the other,
+    so each row is matched only with the rows of its donor that cover the
+    calendar year its start falls in (an interval join on (donor, year)),
+    not with every row of the donor; each pair is found exactly once.
     """
     live = status.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    a = live.select(F.col("donor_id"), F.col("status_id").alias("status_id_a"),
-                    F.col("valid_from").alias("a_from"), F.col("valid_to").alias("a_to"))
+    horizon = live.agg(F.greatest(F.max("valid_from"), F.max(F.date_sub("valid_to", 1)))
+                       .alias("_horizon"))
+    last_day = F.coalesce(F.date_sub("valid_to", 1), F.col("_horizon"))
+    a = (live.crossJoin(F.broadcast(horizon))
+         .select(F.col("donor_id"), F.col("status_id").alias("status_id_a"),
+                 F.col("valid_from").alias("a_from"), F.col("valid_to").alias("a_to"),
+                 F.explode(F.sequence(F.year("valid_from"), F.year(last_day))).alias("year")))
     b = live.select(F.col("donor_id").alias("b_donor"), F.col("status_id").alias("status_id_b"),
-                    F.col("valid_from").alias("b_from"), F.col("valid_to").alias("b_to"))
-    cond = ((a["donor_id"] == b["b_donor"]) & (a["status_id_a"] < b["status_id_b"])
-            & (b["b_to"].isNull() | (a["a_from"] < b["b_to"]))
-            & (a["a_to"].isNull() | (b["b_from"] < a["a_to"])))
-    return (a.join(b, cond).select("donor_id", "status_id_a", "status_id_b",
-                                   F.greatest("a_from", "b_from").alias("overlap_from")))
+                    F.col("valid_from").alias("b_from"), F.year("valid_from").alias("b_year"))
+    earlier = ((a["a_from"] < b["b_from"])
+               | ((a["a_from"] == b["b_from"]) & (a["status_id_a"] < b["status_id_b"])))
+    cond = ((a["donor_id"] == b["b_donor"]) & (a["year"] == b["b_year"]) & earlier
+            & (a["a_to"].isNull() | (a["a_to"] > b["b_from"])))
+    return (a.join(b, cond).select(
+        "donor_id",
+        F.least("status_id_a", "status_id_b").alias("status_id_a"),
+        F.greatest("status_id_a", "status_id_b").alias("status_id_b"),
+        F.col("b_from").alias("overlap_from")))
 
 
 DONOR_STATUS_ASOF_SQL = """
