@@ -9,7 +9,7 @@ which Spark runs as a per-partition top-k before the shuffle
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundledger.functions.parsing import as_double_ratio, month_start
@@ -159,17 +159,19 @@ def publish_datasets(datasets: dict[str, DataFrame], root: str, refresh_id: str)
     A refresh never overwrites files: each writes a new version folder,
     and readers take the latest version (:func:`read_published`), which
     replaces the previous one for them. Returns the rows written per
-    dataset, counted by the write itself (an observed metric).
+    dataset, counted from the written files (Parquet footers).
     """
     counts = []
-    spark = None
     for name, df in datasets.items():
-        spark = df.sparkSession
-        seen = Observation(f"rows_{name}")
-        (df.observe(seen, F.count(F.lit(1)).alias("n"))
-         .write.parquet(f"{root}/{name}/refresh={refresh_id}"))
-        counts.append((name, int(seen.get["n"])))
-    return spark.createDataFrame(counts, "dataset string, n_rows long")
+        path = f"{root}/{name}/refresh={refresh_id}"
+        df.write.parquet(path)
+        counts.append(df.sparkSession.read.parquet(path)
+                      .agg(F.count(F.lit(1)).alias("n_rows"))
+                      .select(F.lit(name).alias("dataset"), "n_rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 def read_published(spark, root: str, dataset: str) -> DataFrame:

@@ -61,3 +61,9 @@ def test_forecast_has_six_future_months(spark):
     assert all(r["lower"] <= r["forecast_income"] <= r["upper"] for r in rows)
     months = [r["month"] for r in rows]
     assert months == sorted(months) and len(set(months)) == 6
+
+
+def test_models_run_after_a_dashboard_refresh(spark):
+    d = data_dir("odd")
+    jobs.dashboard_refresh(spark, d).collect()
+    assert jobs.donor_lapse_model(spark, d).count() >= 0
