@@ -22,6 +22,7 @@ from fundledger.functions.parsing import (clean_account, clean_tax_text, parse_a
                                           parse_feed_date, parse_yes_no, repair_mojibake,
                                           trim_unicode)
 from fundledger.operators.ordering import first_per_key, positions
+from fundledger.operators.relational import anti_join_key, drop_missing, union_ledger
 from fundledger.schemas import EXPENSE, INCOME
 
 FILE_ORDER = ["src_file", "line_no"]
@@ -75,8 +76,8 @@ def parsed_expense(payments: DataFrame, raw: bool = False) -> DataFrame:
 
 def feed_movements(donations: DataFrame, payments: DataFrame, raw: bool = False) -> DataFrame:
     """Both feeds as one typed movement stream, income first."""
-    return (parsed_income(donations, raw).withColumn("feed", F.lit("donation"))
-            .unionByName(parsed_expense(payments, raw).withColumn("feed", F.lit("payment"))))
+    return union_ledger(parsed_income(donations, raw).withColumn("feed", F.lit("donation")),
+                        parsed_expense(payments, raw).withColumn("feed", F.lit("payment")))
 
 
 def valid_movements(moves: DataFrame) -> DataFrame:
@@ -147,10 +148,8 @@ def feed_rejects(donations: DataFrame, payments: DataFrame, ledger: DataFrame,
 def load_donors(donations: DataFrame, donors: DataFrame) -> DataFrame:
     """The first feed row of each donor number not yet registered."""
     cols = ["name", "donor_type", "email", "phone", "country"]
-    first = first_per_key(donations.filter(F.col("donor_no").isNotNull()),
-                          ["donor_no"], FILE_ORDER, cols)
-    new = first.join(donors.select(F.col("donor_id").alias("donor_no")), "donor_no",
-                     "left_anti")
+    first = first_per_key(drop_missing(donations, ["donor_no"]), ["donor_no"], FILE_ORDER, cols)
+    new = anti_join_key(first, donors, "donor_no", "donor_id")
     return new.select(F.col("donor_no").alias("donor_id"), *cols)
 
 
@@ -158,10 +157,9 @@ def load_donor_tax(donations: DataFrame, donor_tax: DataFrame) -> DataFrame:
     """For each donor without a tax record, its first feed row that has a
     tax id."""
     cols = ["legal_name", "taxpayer_type", "tax_id"]
-    rows = donations.filter(F.col("donor_no").isNotNull() & F.col("tax_id").isNotNull())
+    rows = drop_missing(donations, ["donor_no", "tax_id"])
     first = first_per_key(rows, ["donor_no"], FILE_ORDER, cols)
-    new = first.join(donor_tax.select(F.col("donor_id").alias("donor_no")), "donor_no",
-                     "left_anti")
+    new = anti_join_key(first, donor_tax, "donor_no", "donor_id")
     return new.select(F.col("donor_no").alias("donor_id"), *cols)
 
 
@@ -210,8 +208,7 @@ def load_suppliers(payments: DataFrame, suppliers: DataFrame) -> DataFrame:
     repaired = repair_feed_text(payments.filter(F.col("supplier_no").isNotNull()))
     first = first_per_key(repaired, ["supplier_no"], FILE_ORDER, SUPPLIER_COLUMNS)
     named = first.filter(F.col("name").isNotNull())
-    new = named.join(suppliers.select(F.col("supplier_id").alias("supplier_no")),
-                     "supplier_no", "left_anti")
+    new = anti_join_key(named, suppliers, "supplier_no", "supplier_id")
     return new.select(F.col("supplier_no").alias("supplier_id"), *SUPPLIER_COLUMNS)
 
 
@@ -224,8 +221,7 @@ def load_supplier_tax(payments: DataFrame, supplier_tax: DataFrame) -> DataFrame
                .withColumn("taxpayer_type", clean_tax_text("taxpayer_type")))
     cols = ["legal_name", "taxpayer_type", "tax_id"]
     first = first_per_key(cleaned, ["supplier_no"], FILE_ORDER, cols)
-    new = first.join(supplier_tax.select(F.col("supplier_id").alias("supplier_no")),
-                     "supplier_no", "left_anti")
+    new = anti_join_key(first, supplier_tax, "supplier_no", "supplier_id")
     return new.select(F.col("supplier_no").alias("supplier_id"), *cols)
 
 

@@ -28,3 +28,21 @@ def test_omitted_columns_get_defaults(spark):
     audit = apply_defaults(spark.createDataFrame([(1, "INSERT")], "audit_id long, action string"),
                            "ledger_audit").first()
     assert audit["changed_at"] is not None
+
+
+def test_relational_helpers(spark):
+    import pytest
+    from fundledger.operators import relational as R
+    df = spark.createDataFrame([("1", None, "a"), ("2", "x", "b"), ("2", "x", "c")],
+                               "k string, v string, w string")
+    with pytest.raises(ValueError):
+        R.project_rename(df, {"nope": "x"})
+    assert R.project_rename(df, {"k": "key"}).columns == ["key"]
+    assert R.drop_missing(df, ["v"]).count() == 2
+    stored = spark.createDataFrame([(2,)], "k long")
+    assert [r["k"] for r in R.anti_join_key(df, stored, "k").collect()] == ["1"]
+    both = spark.createDataFrame([("1", None)], "k string, v string")
+    assert R.anti_join_composite(df, both, ["k", "v"]).count() == 2
+    # A header read as Latin-1 from UTF-8 with a byte-order mark (made up for the test).
+    raw = spark.createDataFrame([(1,)], ["ï»¿ NÃºmero "])
+    assert R.normalize_headers(raw, lower=True).columns == ["número"]
