@@ -17,7 +17,7 @@ that sequence is computed set-wise:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundledger.functions.images import movement_image
@@ -153,7 +153,9 @@ def effective_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     An edit takes effect when its movement exists (edits cannot create
     movements) and no earlier edit deleted it. ``_old_*`` columns hold the
     state before the edit: the previous effective update's values, or the
-    stored row for the first one.
+    stored row for the first one. The previous edit is found by its
+    position among the movement's edits (range-partitioned, so a movement
+    with a long queue of edits is not one task's work).
     """
     stored = ledger.select(*[F.col(c).alias(f"_s_{c}") for c in MOVEMENT_COLUMNS])
     on_known = edits.join(stored, edits["movement_id"] == stored["_s_movement_id"])
@@ -161,14 +163,15 @@ def effective_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
                     .agg(F.min("edit_id").alias("_deleted_by")))
     live = (on_known.join(first_delete, "movement_id", "left")
             .filter(F.col("_deleted_by").isNull() | (F.col("edit_id") <= F.col("_deleted_by"))))
-    per_movement = Window.partitionBy("movement_id").orderBy("edit_id")
     values = [c for c in MOVEMENT_COLUMNS if c != "movement_id"]
-    out = live
+    ranked = positions(live, ["edit_id"], "_k", groups=["movement_id"])
+    previous = ranked.select("movement_id", (F.col("_k") + 1).alias("_k"),
+                             F.struct(*values).alias("_prev"))
+    out = ranked.join(previous, ["movement_id", "_k"], "left")
     for c in values:
-        out = out.withColumn(f"_old_{c}",
-                             F.coalesce(F.lag(F.struct(F.col(c).alias("v"))).over(per_movement),
-                                        F.struct(F.col(f"_s_{c}").alias("v")))["v"])
-    return out.drop(*[f"_s_{c}" for c in MOVEMENT_COLUMNS], "_deleted_by")
+        out = out.withColumn(f"_old_{c}", F.when(F.col("_prev").isNotNull(), F.col("_prev")[c])
+                             .otherwise(F.col(f"_s_{c}")))
+    return out.drop(*[f"_s_{c}" for c in MOVEMENT_COLUMNS], "_deleted_by", "_prev", "_k")
 
 
 def apply_ledger_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
