@@ -57,10 +57,10 @@ def status_requests(requests: DataFrame, status: DataFrame, donors: DataFrame,
                .when(F.col("effective_date").isNull(), F.lit("null_date"))
                .when(F.col("_known").isNull(), F.lit("unknown_donor"))
                .when(F.col("effective_date") < floor, F.lit("date_before_current")))
-    judged = checked.withColumn("reason", reason)
+    decided = checked.withColumn("reason", reason)
     base = requests.columns
-    accepted = judged.filter(F.col("reason").isNull()).select(*base)
-    rejected = judged.filter(F.col("reason").isNotNull()).select(*base, "reason")
+    accepted = decided.filter(F.col("reason").isNull()).select(*base)
+    rejected = decided.filter(F.col("reason").isNotNull()).select(*base, "reason")
     return accepted, rejected
 
 
@@ -125,11 +125,11 @@ def delete_parties(requests: DataFrame, donors: DataFrame, suppliers: DataFrame,
                   .filter(F.col("party_id").isNotNull()).distinct()
                   .withColumn("_used", F.lit(True)))
     keys = ["request_kind", "party_id"]
-    judged = reqs.join(registered, keys, "left").join(referenced, keys, "left")
+    decided = reqs.join(registered, keys, "left").join(referenced, keys, "left")
     deletable = F.col("_known").isNotNull() & F.col("_used").isNull()
-    first = (judged.filter(deletable).groupBy(*keys)
+    first = (decided.filter(deletable).groupBy(*keys)
              .agg(F.min("request_id").alias("_first")))
-    out = judged.join(first, keys, "left")
+    out = decided.join(first, keys, "left")
     outcome = (F.when(F.col("_known").isNull(), F.lit("unknown"))
                 .when(F.col("_used").isNotNull(), F.lit("blocked"))
                 .when(F.col("request_id") == F.col("_first"), F.lit("deleted"))

@@ -61,7 +61,7 @@ def _missing_parent(df: DataFrame, col: str, parents: DataFrame, key: str) -> Da
             .drop("_pk", "_found"))
 
 
-def _judge(df: DataFrame, rules: list[tuple[str, F.Column]]) -> DataFrame:
+def _apply_rules(df: DataFrame, rules: list[tuple[str, F.Column]]) -> DataFrame:
     return df.withColumn("rule", _first_failure(rules))
 
 
@@ -80,25 +80,25 @@ class IncrementalLoad:
                                                                         microsecond=0)
         self.run_id = uuid.uuid4().hex[:12]
 
-    def _quarantine(self, table: str, judged: DataFrame, key: str) -> None:
-        rejects = judged.filter(F.col("rule").isNotNull())
+    def _quarantine(self, table: str, checked: DataFrame, key: str) -> None:
+        rejects = checked.filter(F.col("rule").isNotNull())
         src = ([F.col("src_file"), F.col("line_no")] if "src_file" in rejects.columns
                else [F.lit(None).cast("string").alias("src_file"),
                      F.lit(None).cast("long").alias("line_no")])
         rejects.select(F.lit(table).alias("table_name"), "rule",
                        F.col(key).cast("string").alias("row_key"), *src,
-                       F.to_json(F.struct(*[c for c in judged.columns if c != "rule"]))
+                       F.to_json(F.struct(*[c for c in checked.columns if c != "rule"]))
                        .alias("row")) \
             .write.mode("append").parquet(self.store.quarantine_path(self.run_id))
 
-    def _append(self, table: str, judged: DataFrame) -> None:
-        accepted = judged.filter(F.col("rule").isNull()).select(*STORED_TABLES[table].fieldNames())
+    def _append(self, table: str, checked: DataFrame) -> None:
+        accepted = checked.filter(F.col("rule").isNull()).select(*STORED_TABLES[table].fieldNames())
         self.store.append(table, accepted, self.run_id)
 
-    def _decide(self, table: str, judged: DataFrame, key: str) -> None:
-        judged = materialize(judged, "load_candidates")
-        self._quarantine(table, judged, key)
-        self._append(table, judged)
+    def _decide(self, table: str, checked: DataFrame, key: str) -> None:
+        checked = materialize(checked, "load_candidates")
+        self._quarantine(table, checked, key)
+        self._append(table, checked)
 
     def recover_log(self) -> None:
         """Write INSERT audit rows missing after an interrupted run (for
@@ -113,11 +113,11 @@ class IncrementalLoad:
         self.recover_log()
 
         donors = loads.load_donors(self.donations, s.read("donor_registry"))
-        self._decide("donor_registry", _judge(donors, _not_null(["donor_id", "name"])
+        self._decide("donor_registry", _apply_rules(donors, _not_null(["donor_id", "name"])
                                               + _width_rules(donors.columns)), "donor_id")
         suppliers = loads.load_suppliers(self.payments, s.read("supplier_registry"))
         self._decide("supplier_registry",
-                     _judge(suppliers, _not_null(["supplier_id", "name"])
+                     _apply_rules(suppliers, _not_null(["supplier_id", "name"])
                             + _width_rules(suppliers.columns)), "supplier_id")
 
         donor_reg, supplier_reg = s.read("donor_registry"), s.read("supplier_registry")
@@ -131,7 +131,7 @@ class IncrementalLoad:
             flagged = _missing_parent(cands, key, parents, pkey)
             rules = (_not_null([key]) + _width_rules(cands.columns)
                      + [("check_foreign_keys", F.col("_orphan"))])
-            self._decide(table, _judge(flagged, rules).drop("_orphan"), key)
+            self._decide(table, _apply_rules(flagged, rules).drop("_orphan"), key)
 
         self._load_status(donor_reg)
         self._load_movements(donor_reg, supplier_reg)
@@ -147,26 +147,26 @@ class IncrementalLoad:
                         ("check_current_is_open",
                          F.col("is_current") & F.col("valid_to").isNotNull()),
                         ("check_foreign_keys", F.col("_orphan"))])
-        judged = _judge(flagged, row_rules).drop("_orphan")
+        checked = _apply_rules(flagged, row_rules).drop("_orphan")
         # Among open candidates that pass every other rule, the first in
         # file order per donor wins; the others would be a second current row.
-        open_ok = judged.filter(F.col("rule").isNull() & F.col("is_current"))
+        open_ok = checked.filter(F.col("rule").isNull() & F.col("is_current"))
         winners = (open_ok.groupBy("donor_id")
                    .agg(F.min(F.struct("src_file", "line_no")).alias("_w"))
                    .select("donor_id", F.col("_w.src_file").alias("_wf"),
                            F.col("_w.line_no").alias("_wl")))
-        judged = (judged.join(winners, "donor_id", "left")
+        checked = (checked.join(winners, "donor_id", "left")
                   .withColumn("rule", F.when(
                       F.col("rule").isNull() & F.col("is_current")
                       & ~((F.col("src_file") == F.col("_wf")) & (F.col("line_no") == F.col("_wl"))),
                       F.lit("check_single_current")).otherwise(F.col("rule")))
                   .drop("_wf", "_wl"))
         top = stored.agg(F.coalesce(F.max("status_id"), F.lit(0)).alias("_top"))
-        judged = materialize(judged, "load_candidates")
-        ok = positions(judged.filter(F.col("rule").isNull()), ["src_file", "line_no"], "_k")
+        checked = materialize(checked, "load_candidates")
+        ok = positions(checked.filter(F.col("rule").isNull()), ["src_file", "line_no"], "_k")
         ok = (ok.crossJoin(F.broadcast(top))
               .withColumn("status_id", F.col("_top") + F.col("_k")).drop("_top", "_k"))
-        self._quarantine("donor_status_log", judged.withColumn("status_id", F.lit(None)),
+        self._quarantine("donor_status_log", checked.withColumn("status_id", F.lit(None)),
                          "donor_id")
         self.store.append("donor_status_log",
                           ok.select(*STORED_TABLES["donor_status_log"].fieldNames()),
@@ -196,12 +196,12 @@ class IncrementalLoad:
                     ("check_positive_amount", F.col("amount") <= 0),
                     ("check_foreign_keys", F.col("_no_donor") | F.col("_no_supplier")
                      | F.col("_no_account"))])
-        judged = materialize(_judge(flagged, rules)
+        checked = materialize(_apply_rules(flagged, rules)
                              .drop("_no_donor", "_no_supplier", "_no_account"),
                              "load_candidates")
-        judged_ids = judged.withColumn("movement_id", F.lit(None).cast("long"))
-        self._quarantine("ledger_entries", judged_ids, "src_file")
-        accepted = loads.assign_movement_ids(judged.filter(F.col("rule").isNull()), ledger)
+        unassigned = checked.withColumn("movement_id", F.lit(None).cast("long"))
+        self._quarantine("ledger_entries", unassigned, "src_file")
+        accepted = loads.assign_movement_ids(checked.filter(F.col("rule").isNull()), ledger)
         self.store.append("ledger_entries",
                           accepted.select(*STORED_TABLES["ledger_entries"].fieldNames()),
                           self.run_id)
