@@ -7,8 +7,9 @@ reader:
 1. lists the files without reading them (``binaryFile`` without its
    content column) and sniffs each file's delimiter from the first bytes of
    its header line, in parallel, one small read per file;
-2. reads each group of files that share a delimiter with Spark's CSV
-   source as Latin-1, every column as text;
+2. reads each group of files that share a delimiter and a header line
+   with Spark's CSV source as Latin-1, every column as text, and lines the
+   groups up by column name;
 3. repairs names and values (UTF-8 read as Latin-1, see
    :func:`fundledger.functions.parsing.repair_mojibake`);
 4. numbers each file's lines in file order (header = line 1) from the scan
@@ -39,17 +40,20 @@ def _sniff_partition(batches):
             fs, inner = pafs.FileSystem.from_uri(path)
             with fs.open_input_stream(inner) as stream:
                 head = stream.read(SNIFF_BYTES)
-            line = head.split(b"\n", 1)[0].decode("latin-1")
+            line = head.split(b"\n", 1)[0].decode("latin-1").rstrip("\r")
             counts = {d: line.count(d) for d in DELIMITERS}
-            out.append(max(DELIMITERS, key=lambda d: (counts[d], -DELIMITERS.index(d))))
-        yield pd.DataFrame({"path": batch["path"], "delimiter": out})
+            out.append((max(DELIMITERS, key=lambda d: (counts[d], -DELIMITERS.index(d))),
+                        line))
+        yield pd.DataFrame({"path": batch["path"], "delimiter": [d for d, _ in out],
+                            "header": [h for _, h in out]})
 
 
 def sniff_delimiters(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``(path, delimiter)`` for every file in ``folder`` matching ``pattern``."""
+    """``(path, delimiter, header)`` for every file in ``folder`` matching
+    ``pattern``; ``header`` is the raw header line."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .load(folder).select("path"))
-    return files.mapInPandas(_sniff_partition, "path string, delimiter string")
+    return files.mapInPandas(_sniff_partition, "path string, delimiter string, header string")
 
 
 def repair_name(name: str) -> str:
@@ -66,11 +70,11 @@ def read_delimited_feed(spark: SparkSession, folder: str, pattern: str = "*") ->
     """Every row of the feed files in ``folder``, all columns as repaired
     text, with ``src_file`` (the file name) and ``line_no`` (header is 1)."""
     sniffed = sniff_delimiters(spark, folder, pattern).collect()
-    by_delim: dict[str, list[str]] = {}
+    groups: dict[tuple[str, str], list[str]] = {}
     for row in sniffed:
-        by_delim.setdefault(row["delimiter"], []).append(row["path"])
+        groups.setdefault((row["delimiter"], row["header"]), []).append(row["path"])
     parts = []
-    for delim, paths in sorted(by_delim.items()):
+    for (delim, _), paths in sorted(groups.items()):
         raw = (spark.read.option("header", True).option("sep", delim)
                .option("encoding", "ISO-8859-1").option("quote", '"').option("escape", '"')
                .option("inferSchema", False).option("mode", "PERMISSIVE")
