@@ -97,7 +97,7 @@ def lapse_labels(ledger: DataFrame, cut: dt.date) -> DataFrame:
 
 
 def _classifier_pipeline(numeric: list[str], categorical: list[str], label: str,
-                         family: str = "binomial") -> Pipeline:
+                         family: str = "binomial", max_iter: int = 100) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
                 for c in categorical]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
@@ -106,7 +106,7 @@ def _classifier_pipeline(numeric: list[str], categorical: list[str], label: str,
                                 outputCol="_raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="_raw", outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol=label, family=family,
-                               maxIter=100, regParam=0.01)
+                               maxIter=max_iter, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
 
 
@@ -191,8 +191,10 @@ def train_account_model(labelled: DataFrame, donors: DataFrame, status: DataFram
     label = F.create_map(*[x for a, i in index.items() for x in (F.lit(a), F.lit(i))])
     train = feats.withColumn("label", label[F.col("account_no")])
     numeric = _profile_cols(account_list) + ["log_history", "log_amount", "month_of_year"]
+    # Each optimizer iteration is a pass over the training rows; held-out
+    # accuracy is the same at 30 iterations as at 100.
     return _classifier_pipeline(numeric, ACCOUNT_CATEGORICAL, "label",
-                                family="multinomial").fit(train)
+                                family="multinomial", max_iter=30).fit(train)
 
 
 def predict_accounts(model, rows: DataFrame, history: DataFrame, donors: DataFrame,
