@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.functions.parsing import repair_mojibake
+from fundledger.functions.parsing import repair_mojibake, trim_unicode
 from fundledger.operators.ordering import positions
 
 DELIMITERS = [",", ";", "\t", "|"]
@@ -66,20 +66,29 @@ def repair_name(name: str) -> str:
     return fixed.replace("\ufeff", "").strip()
 
 
-def read_delimited_feed(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every row of the feed files in ``folder``, all columns as repaired
-    text, with ``src_file`` (the file name) and ``line_no`` (header is 1)."""
+def read_delimited_feed(spark: SparkSession, folder: str, pattern: str = "*",
+                        encoding: str = "ISO-8859-1", sep: str | None = None,
+                        null_tokens: tuple[str, ...] = (), repair: bool = True) -> DataFrame:
+    """Every row of the feed files in ``folder``, all columns as text, with
+    ``src_file`` (the file name) and ``line_no`` (header is 1).
+
+    ``sep`` fixes the delimiter; by default each file's is sniffed. Values
+    are repaired (UTF-8 read as Latin-1) unless ``repair`` is false; empty
+    text and any of ``null_tokens`` (compared after trimming, such as
+    ``NA`` or ``null``) read as NULL.
+    """
     sniffed = sniff_delimiters(spark, folder, pattern).collect()
     groups: dict[tuple[str, str], list[str]] = {}
     for row in sniffed:
-        groups.setdefault((row["delimiter"], row["header"]), []).append(row["path"])
+        groups.setdefault((sep or row["delimiter"], row["header"]), []).append(row["path"])
     parts = []
     for (delim, _), paths in sorted(groups.items()):
         raw = (spark.read.option("header", True).option("sep", delim)
-               .option("encoding", "ISO-8859-1").option("quote", '"').option("escape", '"')
+               .option("encoding", encoding).option("quote", '"').option("escape", '"')
                .option("inferSchema", False).option("mode", "PERMISSIVE")
                .csv(paths))
-        names = [repair_name(c) for c in raw.columns]
+        names = [repair_name(c) if repair else c.replace("\ufeff", "").strip()
+                 for c in raw.columns]
         scanned = raw.select(
             *[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)],
             F.col("_metadata.file_name").alias("src_file"),
@@ -89,7 +98,14 @@ def read_delimited_feed(spark: SparkSession, folder: str, pattern: str = "*") ->
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     ranked = positions(rows, ["_block", "_scan"], "_pos", groups=["src_file"])
     text_cols = [c for c in rows.columns if c not in ("src_file", "_block", "_scan")]
-    return ranked.select(
-        "src_file",
-        *[F.when(repair_mojibake(c) != "", repair_mojibake(c)).alias(c) for c in text_cols],
-        (F.col("_pos") + 1).alias("line_no"))
+    tokens = list(null_tokens)
+
+    def value(c: str) -> F.Column:
+        v = repair_mojibake(c) if repair else F.col(c)
+        keep = v != ""
+        if tokens:
+            keep = keep & ~trim_unicode(v).isin(tokens)
+        return F.when(keep, v)
+
+    return ranked.select("src_file", *[value(c).alias(c) for c in text_cols],
+                         (F.col("_pos") + 1).alias("line_no"))

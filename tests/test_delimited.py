@@ -16,3 +16,11 @@ def test_mixed_delimiters_orders_bom_and_quotes(spark, tmp_path):
                     ("a.csv", 3): ("D2", None, "7"),
                     ("b.csv", 2): ("D3", "Núñez", "3"),
                     ("c.csv", 2): ("D4", "  padded ", "1")}
+
+
+def test_fixed_separator_and_null_tokens(spark, tmp_path):
+    (tmp_path / "x.txt").write_bytes(b"a|b\n1| NA \n2|null\n3|ok\n")
+    rows = {r["line_no"]: (r["a"], r["b"])
+            for r in read_delimited_feed(spark, str(tmp_path), sep="|",
+                                         null_tokens=("NA", "null")).collect()}
+    assert rows == {2: ("1", None), 3: ("2", None), 4: ("3", "ok")}
