@@ -12,7 +12,7 @@ estimators, trained where the data lives.
   regression on the donor's own account history, type, status, amount and
   season).
 * :func:`monthly_income_forecast`: monthly income for the next months
-  (linear trend plus month-of-year effects).
+  (the last year's level times a seasonal index per calendar month).
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -230,36 +229,48 @@ def monthly_income(ledger: DataFrame) -> DataFrame:
 
 def monthly_income_forecast(ledger: DataFrame, horizon: int = 6) -> DataFrame:
     """Income forecast for the ``horizon`` months after the last complete
-    month: a linear trend plus month-of-year effects fitted on the monthly
-    totals, with a band of two residual standard deviations.
-
-    Only complete months are used: the month of the latest movement counts
-    only if that movement falls on the month's last day.
+    month: the mean of the last twelve months times a seasonal index for
+    the month of the year, with a band of two standard deviations of that
+    index.
+
+    A month's seasonal ratio is its income over the mean of the thirteen
+    months centred on it; the index is the mean ratio of that calendar
+    month over the history. The centred means come from an equi-join on
+    month offsets, not a window over the whole series. Only complete months
+    are used: the month of the latest donation counts only if it falls on
+    the month's last day.
     """
-    last = ledger.filter(F.col("movement_type") == INCOME).agg(F.max("movement_date").alias("d"))
+    income = ledger.filter(F.col("movement_type") == INCOME)
+    last = income.agg(F.max("movement_date").alias("d"))
     cutoff = last.select(F.when(F.col("d") == F.last_day("d"), F.add_months(month_start("d"), 1))
                          .otherwise(month_start("d")).alias("cutoff"))
     history = (monthly_income(ledger).crossJoin(F.broadcast(cutoff))
-               .filter(F.col("month") < F.col("cutoff")))
-    origin = history.agg(F.min("month").alias("origin"), F.max("month").alias("latest"))
-    index = F.months_between("month", "origin").cast("double")
-    train = (history.crossJoin(F.broadcast(origin))
-             .withColumn("t", index).withColumn("moy", F.month("month").cast("string")))
-    enc = Pipeline(stages=[StringIndexer(inputCol="moy", outputCol="moy_ix",
-                                         stringOrderType="alphabetAsc"),
-                           OneHotEncoder(inputCol="moy_ix", outputCol="moy_vec"),
-                           VectorAssembler(inputCols=["t", "moy_vec"], outputCol="features")])
-    enc_model = enc.fit(train)
-    lr = LinearRegression(featuresCol="features", labelCol="income", regParam=0.0)
-    fitted = lr.fit(enc_model.transform(train))
-    resid_sd = fitted.summary.rootMeanSquaredError
-    future = (origin.select("origin", "latest",
-                            F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"))
-              .select(F.add_months("latest", F.col("k")).alias("month"), "origin"))
-    future = (future.withColumn("t", index)
-              .withColumn("moy", F.month("month").cast("string")))
-    scored = fitted.transform(enc_model.transform(future))
-    band = 2.0 * resid_sd
-    return scored.select("month", F.col("prediction").alias("forecast_income"),
-                         (F.col("prediction") - band).alias("lower"),
-                         (F.col("prediction") + band).alias("upper")).orderBy("month")
+               .filter(F.col("month") < F.col("cutoff")).drop("cutoff"))
+    index = F.months_between("month", F.lit("1900-01-01").cast("date")).cast("int")
+    hist = history.withColumn("t", index)
+    centred = (hist.select("t", F.col("income").alias("_near"),
+                           F.explode(F.sequence(F.lit(-6), F.lit(6))).alias("_off"))
+               .select((F.col("t") + F.col("_off")).alias("t"), "_near")
+               .join(hist.select("t"), "t")
+               .groupBy("t").agg(F.avg("_near").alias("_centred")))
+    ratios = (hist.join(centred, "t")
+              .select(F.month("month").alias("moy"), (F.col("income") / F.col("_centred"))
+                      .alias("_ratio")))
+    seasonal = ratios.groupBy("moy").agg(F.avg("_ratio").alias("_idx"),
+                                         F.coalesce(F.stddev("_ratio"), F.lit(0.0)).alias("_sd"))
+    latest = hist.agg(F.max("t").alias("_t_max"), F.max("month").alias("_latest"))
+    level = (hist.crossJoin(F.broadcast(latest))
+             .filter(F.col("t") > F.col("_t_max") - 12)
+             .agg(F.avg("income").alias("_level"), F.max("_latest").alias("_latest")))
+    future = level.select("_level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"),
+                          "_latest").select("_level",
+                                            F.add_months("_latest", F.col("k")).alias("month"))
+    out = (future.withColumn("moy", F.month("month"))
+           .join(F.broadcast(seasonal), "moy", "left")
+           .withColumn("_idx", F.coalesce("_idx", F.lit(1.0)))
+           .withColumn("_sd", F.coalesce("_sd", F.lit(0.0))))
+    return out.select("month",
+                      (F.col("_level") * F.col("_idx")).alias("forecast_income"),
+                      (F.col("_level") * (F.col("_idx") - 2 * F.col("_sd"))).alias("lower"),
+                      (F.col("_level") * (F.col("_idx") + 2 * F.col("_sd"))).alias("upper")) \
+        .orderBy("month")

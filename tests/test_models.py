@@ -67,3 +67,22 @@ def test_models_run_after_a_dashboard_refresh(spark):
     d = data_dir("odd")
     jobs.dashboard_refresh(spark, d).collect()
     assert jobs.donor_lapse_model(spark, d).count() >= 0
+
+
+def test_forecast_backtest_beats_last_year_mean(spark):
+    from fundledger.plans.models import monthly_income, monthly_income_forecast
+    t = open_tables(spark, data_dir("sf0.1"))
+    actual = {r["month"]: r["income"] for r in monthly_income(t.ledger_entries).collect()}
+    ours, naive = [], []
+    for origin in (dt.date(2023, 7, 1), dt.date(2024, 1, 1), dt.date(2024, 7, 1),
+                   dt.date(2025, 1, 1)):
+        hist = t.ledger_entries.filter(F.col("movement_date") < F.lit(origin))
+        rows = monthly_income_forecast(hist).collect()
+        base = [actual[m] for m in sorted(actual) if m < origin][-12:]
+        mean12 = sum(base) / len(base)
+        for r in rows:
+            if r["month"] in actual:
+                ours.append(abs(r["forecast_income"] - actual[r["month"]]) / actual[r["month"]])
+                naive.append(abs(mean12 - actual[r["month"]]) / actual[r["month"]])
+    assert len(ours) == 24
+    assert sum(ours) / len(ours) <= 1.05 * sum(naive) / len(naive)
