@@ -1,6 +1,5 @@
 """Audit activity windows read as a stream equal the batch answer."""
 
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from fundledger import jobs
