@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundledger.functions.parsing import as_double_ratio, month_start
-from fundledger.operators.ordering import running_sum
+from fundledger.operators.ordering import positions, running_sum
 from fundledger.plans.reports import DEFAULT_PERIOD, movements_enriched
 from fundledger.schemas import EXPENSE, INCOME, SUM_MONEY
 
@@ -110,14 +110,15 @@ def donor_concentration(filtered: DataFrame) -> DataFrame:
 def expense_by_category(filtered: DataFrame, suppliers: DataFrame, k: int = 5) -> DataFrame:
     """Spending per supplier category: the k largest groups as they are,
     the rest folded into ``Otros``. A NULL category (or unknown supplier) is
-    a group of its own. Categories are few, so the ranking window is over a
-    handful of rows."""
+    a group of its own. Groups are ranked with the range-partitioned
+    positions operator, so the ranking holds however many categories there
+    are."""
     spend = filtered.filter(F.col("movement_type") == EXPENSE)
     cats = suppliers.select("supplier_id", "category")
     groups = (spend.join(cats, "supplier_id", "left").groupBy("category")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
-    order = Window.orderBy(F.desc("total"), F.asc_nulls_last("category"))
-    ranked = groups.withColumn("_rank", F.row_number().over(order))
+    ranked = positions(groups.withColumn("_neg", -F.col("total")),
+                       [F.col("_neg"), F.asc_nulls_last("category")], "_rank").drop("_neg")
     folded = ranked.withColumn(
         "category", F.when(F.col("_rank") <= k, F.col("category")).otherwise(F.lit("Otros")))
     out = (folded.groupBy("category", (F.col("_rank") <= k).alias("_kept"))
