@@ -351,7 +351,7 @@ def donor_upgrade_downgrade(ledger: DataFrame) -> DataFrame:
     first = yearly.groupBy("donor_id").agg(F.min("year").alias("_first"))
     prev = yearly.select("donor_id", (F.col("year") + 1).alias("year"),
                          F.col("total").alias("prev_total"))
-    last_year = ledger.agg(F.max(F.year("movement_date")).alias("_last"))
+    last_year = ledger.select(F.max(F.year("movement_date"))).scalar()
     given = (yearly.join(prev, ["donor_id", "year"], "left").join(first, "donor_id"))
     change = (F.when(F.col("year") == F.col("_first"), F.lit("new"))
                .when(F.col("prev_total").isNull(), F.lit("recovered"))
@@ -360,7 +360,7 @@ def donor_upgrade_downgrade(ledger: DataFrame) -> DataFrame:
                .otherwise(F.lit("downgraded")))
     given = given.select("year", "donor_id", "total", "prev_total", change.alias("change"))
     lapsed = (prev.join(yearly.select("donor_id", "year"), ["donor_id", "year"], "left_anti")
-              .crossJoin(F.broadcast(last_year)).filter(F.col("year") <= F.col("_last"))
+              .filter(F.col("year") <= last_year)
               .select("year", "donor_id", F.lit(0).cast(SUM_MONEY).alias("total"),
                       "prev_total", F.lit("lapsed").alias("change")))
     return given.unionByName(lapsed)

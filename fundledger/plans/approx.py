@@ -38,7 +38,7 @@ def approx_heavy_donors(donations: DataFrame, min_share: float = 0.01) -> DataFr
     count costs no more than a sketch would here; shares are exact.
     """
     per_donor = (donations.groupBy("donor_no").agg(F.count(F.lit(1)).alias("_n")))
-    total = per_donor.agg(F.sum("_n").alias("_total"))
-    return (per_donor.filter(F.col("donor_no").isNotNull()).crossJoin(F.broadcast(total))
-            .select("donor_no", (F.col("_n") / F.col("_total")).alias("share"))
+    total = per_donor.select(F.sum("_n")).scalar()
+    return (per_donor.filter(F.col("donor_no").isNotNull())
+            .select("donor_no", (F.col("_n") / total).alias("share"))
             .filter(F.col("share") >= min_share))

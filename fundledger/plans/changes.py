@@ -75,7 +75,7 @@ def apply_status_requests(requests: DataFrame, status: DataFrame, donors: DataFr
     distinct and above every stored id without a global sort.
     """
     accepted, rejected = status_requests(requests, status, donors, kinds)
-    top = status.agg(F.coalesce(F.max("status_id"), F.lit(0)).alias("_top"))
+    top = status.select(F.coalesce(F.max("status_id"), F.lit(0))).scalar()
     # Each accepted request ends where the donor's next accepted one starts:
     # the next one is found by position, not by a window over the donor.
     ranked = positions(accepted, ["request_id"], "_k", groups=["party_id"])
@@ -83,8 +83,8 @@ def apply_status_requests(requests: DataFrame, status: DataFrame, donors: DataFr
                               F.col("effective_date").alias("_next_date"),
                               F.lit(True).alias("_has_next"))
     chained = ranked.join(following, ["party_id", "_k"], "left")
-    new_rows = (chained.crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + F.col("request_id")).alias("status_id"),
+    new_rows = (chained.select(
+        (top + F.col("request_id")).alias("status_id"),
         F.col("party_id").alias("donor_id"),
         F.col("effective_date").alias("valid_from"),
         F.col("_next_date").alias("valid_to"),
@@ -196,12 +196,12 @@ def audit_ledger_edits(ledger: DataFrame, edits: DataFrame, audit: DataFrame) ->
     the stored maximum plus the edit id: distinct, above every stored id and
     rising with the edit order."""
     live = effective_edits(ledger, edits)
-    top = audit.agg(F.coalesce(F.max("audit_id"), F.lit(0)).alias("_top"))
+    top = audit.select(F.coalesce(F.max("audit_id"), F.lit(0))).scalar()
     old = _old_image()
     is_update = F.col("edit_kind") == "update"
-    return (live.crossJoin(F.broadcast(top)).select(
+    return (live.select(
         "edit_id",
-        (F.col("_top") + F.col("edit_id")).alias("audit_id"),
+        (top + F.col("edit_id")).alias("audit_id"),
         F.when(is_update, F.lit("UPDATE")).otherwise(F.lit("DELETE")).alias("action"),
         "user_name",
         F.col("requested_at").alias("changed_at"),

@@ -97,13 +97,13 @@ def donor_concentration(filtered: DataFrame) -> DataFrame:
     """
     totals = (filtered.filter((F.col("movement_type") == INCOME) & F.col("donor_id").isNotNull())
               .groupBy("donor_id").agg(F.sum("amount").cast(SUM_MONEY).alias("total")))
-    grand = totals.agg(F.sum("total").alias("_grand"))
+    grand = totals.select(F.sum("total")).scalar()
     ranked = running_sum(totals.withColumn("_neg", -F.col("total")), ["_neg", "donor_id"],
                          "total", "_cum", position_name="rank")
-    return (ranked.crossJoin(F.broadcast(grand)).select(
+    return (ranked.select(
         "donor_id", "rank", "total",
-        as_double_ratio("total", "_grand").alias("share"),
-        as_double_ratio("_cum", "_grand").alias("cumulative_share"))
+        as_double_ratio("total", grand).alias("share"),
+        as_double_ratio("_cum", grand).alias("cumulative_share"))
         .orderBy("rank"))
 
 
@@ -124,10 +124,10 @@ def expense_by_category(filtered: DataFrame, suppliers: DataFrame, k: int = 5) -
     out = (folded.groupBy("category", (F.col("_rank") <= k).alias("_kept"))
            .agg(F.sum("n").alias("n"), F.sum("total").cast(SUM_MONEY).alias("total"),
                 F.min("_rank").alias("_rank")))
-    grand = groups.agg(F.sum("total").alias("_grand"))
-    return (out.crossJoin(F.broadcast(grand))
+    grand = groups.select(F.sum("total")).scalar()
+    return (out
             .select("category", F.col("n").cast("long").alias("n"), "total",
-                    as_double_ratio("total", "_grand").alias("share"))
+                    as_double_ratio("total", grand).alias("share"))
             .orderBy(F.desc("total")))
 
 

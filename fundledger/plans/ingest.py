@@ -161,11 +161,10 @@ class IncrementalLoad:
                       & ~((F.col("src_file") == F.col("_wf")) & (F.col("line_no") == F.col("_wl"))),
                       F.lit("check_single_current")).otherwise(F.col("rule")))
                   .drop("_wf", "_wl"))
-        top = stored.agg(F.coalesce(F.max("status_id"), F.lit(0)).alias("_top"))
+        top = stored.select(F.coalesce(F.max("status_id"), F.lit(0))).scalar()
         checked = materialize(checked, "load_candidates")
         ok = positions(checked.filter(F.col("rule").isNull()), ["src_file", "line_no"], "_k")
-        ok = (ok.crossJoin(F.broadcast(top))
-              .withColumn("status_id", F.col("_top") + F.col("_k")).drop("_top", "_k"))
+        ok = ok.withColumn("status_id", top + F.col("_k")).drop("_k")
         self._quarantine("donor_status_log", checked.withColumn("status_id", F.lit(None)),
                          "donor_id")
         self.store.append("donor_status_log",
@@ -216,11 +215,9 @@ class IncrementalLoad:
             .agg(F.count(F.lit(1)).alias("added"))
             .select(F.lit(t).alias("table_name"), "added") for t in LOAD_TABLES])
         recovered = (self.store.read_batch("ledger_audit", f"{self.run_id}-recovery")
-                     .agg(F.count(F.lit(1)).alias("_r")))
-        added = (added.crossJoin(recovered)
-                 .withColumn("added", F.col("added") + F.when(
-                     F.col("table_name") == "ledger_audit", F.col("_r")).otherwise(0))
-                 .drop("_r"))
+                     .select(F.count(F.lit(1))).scalar())
+        added = added.withColumn("added", F.col("added") + F.when(
+            F.col("table_name") == "ledger_audit", recovered).otherwise(0))
         quarantine = self.store.quarantine_path(self.run_id)
         if self.store.exists(quarantine):
             rejected = (spark.read.parquet(quarantine).groupBy("table_name")

@@ -111,13 +111,12 @@ def load_movements(donations: DataFrame, payments: DataFrame,
 def assign_movement_ids(new_moves: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ids above the stored maximum, without gaps, in feed order: donation
     lines before payment lines, then file name, then line number."""
-    top = ledger.agg(F.coalesce(F.max("movement_id"), F.lit(0)).alias("_top"))
+    top = ledger.select(F.coalesce(F.max("movement_id"), F.lit(0))).scalar()
     ordered = new_moves.withColumn(
         "_feed_rank", F.when(F.col("feed") == "donation", 0).otherwise(1))
     ranked = positions(ordered, ["_feed_rank", "src_file", "line_no"], "_k")
-    return (ranked.crossJoin(F.broadcast(top))
-            .withColumn("movement_id", F.col("_top") + F.col("_k"))
-            .drop("_top", "_k", "_feed_rank"))
+    return (ranked.withColumn("movement_id", top + F.col("_k"))
+            .drop("_k", "_feed_rank"))
 
 
 REJECT_REASONS = ["bad_date", "bad_amount", "no_account", "non_positive_amount",

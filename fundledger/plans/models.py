@@ -243,9 +243,8 @@ def monthly_income_forecast(ledger: DataFrame, horizon: int = 6) -> DataFrame:
     income = ledger.filter(F.col("movement_type") == INCOME)
     last = income.agg(F.max("movement_date").alias("d"))
     cutoff = last.select(F.when(F.col("d") == F.last_day("d"), F.add_months(month_start("d"), 1))
-                         .otherwise(month_start("d")).alias("cutoff"))
-    history = (monthly_income(ledger).crossJoin(F.broadcast(cutoff))
-               .filter(F.col("month") < F.col("cutoff")).drop("cutoff"))
+                         .otherwise(month_start("d"))).scalar()
+    history = monthly_income(ledger).filter(F.col("month") < cutoff)
     index = F.months_between("month", F.lit("1900-01-01").cast("date")).cast("int")
     hist = history.withColumn("t", index)
     centred = (hist.select("t", F.col("income").alias("_near"),
@@ -258,10 +257,9 @@ def monthly_income_forecast(ledger: DataFrame, horizon: int = 6) -> DataFrame:
                       .alias("_ratio")))
     seasonal = ratios.groupBy("moy").agg(F.avg("_ratio").alias("_idx"),
                                          F.coalesce(F.stddev("_ratio"), F.lit(0.0)).alias("_sd"))
-    latest = hist.agg(F.max("t").alias("_t_max"), F.max("month").alias("_latest"))
-    level = (hist.crossJoin(F.broadcast(latest))
-             .filter(F.col("t") > F.col("_t_max") - 12)
-             .agg(F.avg("income").alias("_level"), F.max("_latest").alias("_latest")))
+    t_max = hist.select(F.max("t")).scalar()
+    level = (hist.filter(F.col("t") > t_max - 12)
+             .agg(F.avg("income").alias("_level"), F.max("month").alias("_latest")))
     future = level.select("_level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"),
                           "_latest").select("_level",
                                             F.add_months("_latest", F.col("k")).alias("month"))
