@@ -108,23 +108,25 @@ def linked_fingerprints(fps: DataFrame, max_bits: int = 4, crowd: int = CROWD) -
     (column ``fp``) as all pairs differing in at most ``max_bits`` would."""
     segments = _segments(max_bits)
     variants = _variants(fps, segments)
-    sizes = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = materialize(variants.join(sizes, "key"), "simhash_keys")
+    crowded = materialize(variants.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+                          .filter(F.col("n") > crowd).select("key"), "simhash_crowds")
 
-    groups = (shared.filter(F.col("n") <= crowd)
-              .groupBy("key").agg(F.collect_list("fp").alias("fps"))
-              .select("key", "fps", F.posexplode("fps").alias("at", "src")))
-
-    def partner(other: Column) -> Column:
-        differing = F.col("src").bitwiseXOR(other)
+    def link(a: Column, b: Column) -> Column:
+        differing = a.bitwiseXOR(b)
         return ((F.bit_count(differing) <= max_bits)
                 & (_meeting_bit(differing, segments) == F.shiftright("key", 40)))
 
-    later = F.slice("fps", F.col("at") + 2, F.lit(crowd))
-    pairs = groups.select("src", F.explode(F.filter(later, partner)).alias("dst"))
+    def later_partners(a: Column, i: Column) -> Column:
+        return F.transform(F.filter(F.slice("fps", i + 2, F.lit(crowd)), lambda b: link(a, b)),
+                           lambda b: F.struct(a.alias("src"), b.alias("dst")))
 
-    crowded = shared.filter(F.col("n") > crowd).select("fp").distinct()
-    return pairs.unionByName(_midpoint_links(crowded, max_bits))
+    # Pairs are checked inside each key's list, so only links become rows.
+    pairs = (variants.join(crowded, "key", "left_anti").repartition("key")
+             .groupBy("key").agg(F.collect_list("fp").alias("fps"))
+             .select(F.explode(F.when(F.size("fps") > 1, F.flatten(F.transform("fps", later_partners))))
+                     .alias("link")).select("link.src", "link.dst"))
+    return pairs.unionByName(_midpoint_links(
+        variants.join(crowded, "key", "left_semi").select("fp").distinct(), max_bits))
 
 
 def _midpoint_links(fps: DataFrame, max_bits: int) -> DataFrame:
@@ -140,7 +142,8 @@ def _midpoint_links(fps: DataFrame, max_bits: int) -> DataFrame:
     near = fps.select("fp", F.explode(F.expr(
         f"transform(concat(array(0L), {masks}), m -> fp ^ m)")).alias("mid"))
     hubs = near.groupBy("mid").agg(F.min("fp").alias("hub"), F.count(F.lit(1)).alias("n"))
-    return (near.join(hubs.filter("n > 1"), "mid").filter("fp != hub")
+    # Spark plans by the size before ``explode``, and would broadcast the result.
+    return (near.join(hubs.filter("n > 1").hint("merge"), "mid").filter("fp != hub")
             .select(F.col("fp").alias("src"), F.col("hub").alias("dst")).distinct())
 
 
