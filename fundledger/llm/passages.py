@@ -5,6 +5,8 @@
    same seed there, although only about an eighth of all positions is kept.
 2. Each seed is joined to the first document (by id) that has it, not to all
    others, so a passage in thousands of documents costs one match in each.
+   Five words may agree by chance; a match counts only if the five words
+   before or after them agree as well, as they do within 20 shared words.
 3. Collinear chaining: matches that are in the same order in both documents are
    chained, paying for gaps. A Fenwick tree over the source positions holds
    the best chain so far, so a match finds its predecessor in log time.
@@ -43,11 +45,12 @@ def word_codes(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, (text or b"").lower().split()), np.uint32)
 
 
-def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the chosen five-word sequences."""
+def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and positions of the chosen five-word sequences, and a 32-bit
+    number with 16 bits for the five words before and 16 for those after."""
     n = len(codes) - SEED_WORDS + 1
     if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
     with np.errstate(over="ignore"):
         h = np.zeros(n, np.uint64)
         for i in range(SEED_WORDS):
@@ -58,7 +61,10 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     width = min(SEED_WINDOW, n)
     nearby = np.lib.stride_tricks.sliding_window_view(h, width)
     at = np.unique(np.arange(len(nearby)) + nearby.argmin(1))
-    return h[at].view(np.int64), at
+    short = np.r_[np.zeros(SEED_WORDS, np.uint64), h & np.uint64(0xFFFF),
+                  np.zeros(SEED_WORDS, np.uint64)]
+    around = (short[at] << np.uint64(16) | short[at + 2 * SEED_WORDS]).astype(np.uint32)
+    return h[at].view(np.int64), at.astype(np.int32), around.view(np.int32)
 
 
 def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -148,45 +154,39 @@ def _all_seeds(docs: DataFrame) -> DataFrame:
             found = [seeds(word_codes(t.as_py())) for t in batch.column(1)]
             if not found:
                 continue
-            counts = [len(h) for h, _ in found]
+            seed, at, around = map(np.concatenate, zip(*found))
+            doc_ids = np.repeat(batch.column(0).to_numpy(), [len(h) for h, _, _ in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([h for h, _ in found])),
-                 pa.array(np.repeat(batch.column(0).to_numpy(), counts)),
-                 pa.array(np.concatenate([at for _, at in found]).astype(np.int32))],
-                ["seed", "doc_id", "at"])
+                [pa.array(c) for c in (seed, doc_ids, at, around)], ["seed", "doc_id", "at", "around"])
 
-    return docs.mapInArrow(run, "seed long, doc_id long, at int")
+    return docs.mapInArrow(run, "seed long, doc_id long, at int, around int")
 
 
 def _chains(matches: DataFrame) -> DataFrame:
-    """Chain the matches of each document, source by source. A document has
-    one match per seed at most, so its list is no longer than its text."""
-    link = "array<struct<x:int,y:int>>"
-
+    """Chain the matches of each document, source by source; ``links`` are pairs
+    of packed 32-bit positions. A document has one match per seed at most, so
+    its list is no longer than its text."""
     def run(batches):
         for batch in batches:
             out = []
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), batch["found"].to_pylist()):
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), batch["found"]):
                 by_source = defaultdict(list)
-                for m in found:
-                    by_source[m["source_id"]].append((m["at"], m["source_at"]))
-                out += [(doc_id, source, [{"x": x, "y": y} for x, y in links])
+                for source, *match in zip(*(c.to_pylist() for c in found.values.flatten())):
+                    by_source[source].append(tuple(match))
+                out += [(doc_id, source, np.array(links, "<i4").tobytes())
                         for source, pairs in by_source.items() for links in chain(pairs)]
             if out:
-                doc_ids, sources, links = zip(*out)
-                kind = pa.list_(pa.struct([("x", pa.int32()), ("y", pa.int32())]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids), pa.array(sources), pa.array(links, kind)],
-                    ["doc_id", "source_id", "links"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
+                                                 ["doc_id", "source_id", "links"])
 
     return (matches.groupBy("doc_id")
-            .agg(F.collect_list(F.struct("source_id", "source_at", "at")).alias("found"))
-            .mapInArrow(run, f"doc_id long, source_id long, links {link}"))
+            .agg(F.collect_list(F.struct("source_id", "at", "source_at")).alias("found"))
+            .mapInArrow(run, "doc_id long, source_id long, links binary"))
 
 
 def _with_source_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the source's word codes around each chain, and where they start."""
-    schema = "doc_id long, source_id long, links array<struct<x:int,y:int>>, source_from int, source binary"
+    schema = "doc_id long, source_id long, links binary, source_from int, source binary"
 
     def run(batches):
         last = None, None
@@ -195,9 +195,9 @@ def _with_source_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
             for source_id, links, text in zip(batch["source_id"], batch["links"], batch["text"]):
                 if last[0] != source_id.as_py():  # the join brings a source's chains together
                     last = source_id.as_py(), word_codes(text.as_py())
-                ends = links[0]["y"].as_py(), links[-1]["y"].as_py()
-                starts.append(max(0, ends[0] - MARGIN))
-                parts.append(last[1][starts[-1]:ends[1] + MARGIN].tobytes())
+                places = np.frombuffer(links.as_buffer(), "<i4")
+                starts.append(max(0, int(places[1]) - MARGIN))
+                parts.append(last[1][starts[-1]:places[-1] + MARGIN].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["source_id"], batch["links"],
                  pa.array(starts, pa.int32()), pa.array(parts, pa.binary())],
@@ -224,11 +224,14 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
              .select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")))
     placed = materialize(_all_seeds(texts), "passage_seeds")
     first = (placed.groupBy("seed")
-             .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+             .agg(F.min(F.struct("doc_id", "at", "around")).alias("first"), F.max("doc_id").alias("last"))
              .filter("last > first.doc_id")
              .select("seed", F.col("first.doc_id").alias("source_id"),
-                     F.col("first.at").alias("source_at")))
-    matches = placed.join(first, "seed").filter("doc_id > source_id").drop("seed")
+                     F.col("first.at").alias("source_at"), F.col("first.around").alias("beside")))
+    matches = (placed.join(first, "seed")
+               .filter("doc_id > source_id AND (shiftright(around, 16) = shiftright(beside, 16)"
+                       " OR around & 65535 = beside & 65535)")
+               .select("doc_id", "at", "source_id", "source_at"))
     chains = materialize(_chains(matches), "passage_chains")
     ready = _with_source_words(chains, texts)
     schema = ("doc_id long, first_word long, n_words long, source_id long, "
@@ -243,9 +246,9 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
                 if last[0] != doc_id.as_py():
                     last = doc_id.as_py(), word_codes(text.as_py())
                 start = source_from.as_py()
-                pairs = [(m["x"], m["y"] - start) for m in links.as_py()]
+                pairs = np.frombuffer(links.as_buffer(), "<i4").reshape(-1, 2) - (0, start)
                 first, end, at, share = align(
-                    last[1], np.frombuffer(source.as_buffer(), np.uint32), pairs)
+                    last[1], np.frombuffer(source.as_buffer(), np.uint32), pairs.tolist())
                 if end - first >= min_words and share >= min_equal:
                     out.append((last[0], first, end - first, source_id.as_py(), at + start, share))
             if out:
