@@ -259,9 +259,11 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
             .mapInArrow(run, schema).distinct())
 
 
-def without_words(text: str, spans: list[tuple[int, int]]) -> str:
+def without_words(text: str | None, spans: list[tuple[int, int]] | None) -> str | None:
     """``text`` without the given ``(first word, number of words)`` spans and
-    the white space after them."""
+    the white space after them; unchanged if there are none."""
+    if not spans or text is None:
+        return text
     words = [m.start() for m in _WORD.finditer(text)] + [len(text)]
     out, at = [], 0
     for first, count in sorted(spans):
