@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundledger.llm.sampling import about
 from fundledger.sources.tables import read_table
 
 WIDTH = 48
@@ -150,16 +151,16 @@ class ByteTagger:
 
 
 def train_language_model(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> ByteTagger | None:
-    """Train on documents with a text and a ``lang``: all of them up to
-    ``max_docs``, beyond that those with the smallest hashes of their ids, of
-    each up to 6 windows spread over the text. None without such documents."""
+    """Train on documents with a text and a ``lang``: a sample of about
+    ``max_docs``, of each up to 6 windows spread over the text. None without
+    such documents."""
     raw = F.lower("text").cast("binary")
     cut = f"transform(sequence(0, {TRAINING_WINDOWS - 1}), i -> " \
           f"substring(raw, CAST(i * octet_length(raw) DIV {TRAINING_WINDOWS} AS INT) + 1, {WIDTH}))"
-    rows = (docs.filter("text != '' AND lang IS NOT NULL")
-            .select(F.xxhash64("doc_id").alias("h"), "lang", raw.alias("raw"))
-            .select("h", "lang", F.expr(cut).alias("windows")).orderBy("h", "lang").limit(max_docs)
-            .collect())  # max_docs rows of under 300 bytes
+    rows = (about(docs, max_docs, "doc_id").filter("text != '' AND lang IS NOT NULL")
+            .select("lang", raw.alias("raw")).select("lang", F.expr(cut).alias("windows"))
+            .collect())  # rows of under 300 bytes
+    rows.sort()  # the same network however the rows arrive
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundledger.llm.sampling import about
 from fundledger.operators.materialize import materialize
 from fundledger.sources.tables import read_table
 
@@ -37,6 +38,8 @@ ENDINGS = 1024
 COMMON_WORDS = 200_000
 #: Documents for the starting point, and passes over them and over everything.
 SAMPLE_DOCS, SAMPLE_PASSES, PASSES = 2000, 15, 3
+#: What of each sampled document is used for the starting point, two bytes a word.
+SAMPLE_BYTES = 8192
 #: The end of a text, counted as a word (no word is empty).
 END = b""
 #: Words of a sequence that Baum-Welch handles in one piece, and of a batch.
@@ -175,6 +178,21 @@ def count_words(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def _common_words(counts: DataFrame) -> list:
+    """The rows of the commonest words, commonest first: as many steps of
+    frequency (16 to each doubling) as give at most ``COMMON_WORDS`` words."""
+    step = F.floor(F.log2(F.col("n").cast("double")) * 16)
+    room, lowest = COMMON_WORDS, None
+    for at, words in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        room -= words
+        if room < 0:
+            break
+        lowest = at
+    if lowest is None:
+        return []
+    return sorted(counts.filter(step >= lowest).collect(), key=lambda r: (-r["n"], r["word"]))
+
+
 def _class_sequences(docs: DataFrame, common: dict, unseen: np.ndarray) -> DataFrame:
     """Per document its class sequence (packed unsigned 16-bit), and from the
     words that tasks can look up: ``n_tokens``, ``n_known``, the sum of
@@ -216,8 +234,8 @@ def _train(sequences: DataFrame, class_counts: np.ndarray) -> WordModel:
     spark = sequences.sparkSession
     training = sequences.filter("NOT held_out")
     # A bounded sample, only to find where the passes over everything start.
-    sample = [np.frombuffer(r[0], "<u2") for r in training.orderBy(F.xxhash64("doc_id"))
-              .select(F.substring("classes", 1, 2 * PIECE // 16)).limit(SAMPLE_DOCS).collect()]
+    sample = [np.frombuffer(r[0], "<u2") for r in about(training, SAMPLE_DOCS, "row")
+              .select(F.substring("classes", 1, SAMPLE_BYTES)).collect()]
     model = WordModel.begin(class_counts)
     if not sample:
         return model
@@ -260,7 +278,7 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
     counts = materialize(count_words(rows.filter("NOT held_out")), "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    top = _common_words(counts)
 
     own = [bytes(r["word"]) for r in top if r["word"]][:OWN_CLASSES]
     classes = {END: 0} | {w: i + 1 for i, w in enumerate(own)}

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundledger.llm.sampling import about
 from fundledger.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -183,14 +184,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame,
                         max_rows: int = TRAINING_ROWS) -> BoostedTrees:
     """Train on ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``docs``.
 
-    Uses all labelled documents up to ``max_rows``, beyond that those with
-    the smallest hashes of their ids. Rows without a label, text or id don't
+    Uses all labelled documents up to ``max_rows``, beyond that a sample of
+    about that many. Rows without a label, text or id don't
     count. Without any labels the model finds every document good.
     """
-    chosen = (labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL")
-              .groupBy(F.col("doc_id").cast("long").alias("label_id")).agg(F.min("quality").alias("y"))
-              .orderBy(F.xxhash64("label_id")).limit(max_rows))
-    # At most max_rows pairs of numbers, so their size is bounded.
+    chosen = (about(labels, max_rows, "doc_id").filter("quality IS NOT NULL AND doc_id IS NOT NULL")
+              .groupBy(F.col("doc_id").cast("long").alias("label_id")).agg(F.min("quality").alias("y")))
+    # About max_rows pairs of numbers, so their size is bounded.
     rows = (docs.filter("text IS NOT NULL")
             .join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id"))
             .select("y", "text"))
