@@ -60,6 +60,11 @@ class ForcedBoundaryBpe:
         self._known: dict[str, bytes] = {}
         self._fragments = re.compile(self._boundaries(ranks)).findall
 
+    @property
+    def size(self) -> int:
+        """One more than the largest id."""
+        return len(self._token)
+
     @staticmethod
     def _boundaries(tokens) -> str:
         """A pattern that matches the fragments between certain cuts: white

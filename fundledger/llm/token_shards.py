@@ -3,7 +3,9 @@
 Documents are dealt out in ascending order of their id, and each task writes
 its range as one shard:
 
-    magic | ids of all documents, little-endian unsigned 32-bit | index | footer
+    magic | ids of all documents, little-endian | index | footer
+
+Ids take two bytes each if the vocabulary allows it, otherwise four.
 
 The index is an array archive with the document keys in file order, where
 each document's ids begin, and a minimal perfect hash over the keys: ``n``
@@ -35,7 +37,7 @@ from fundledger.session import new_work_dir
 from fundledger.sources.tables import read_table
 
 MAGIC = b"TOKIDS01"
-FOOTER = struct.Struct("<QQ8s")
+FOOTER = struct.Struct("<QQQ8s")
 #: The key that stands for a missing document id.
 NO_ID = np.iinfo(np.int64).min
 #: Bits per key and level of the hash; two keep most keys in the first levels.
@@ -103,14 +105,15 @@ def _copy_numbers(doc_ids: np.ndarray) -> np.ndarray:
     return at - np.maximum.accumulate(np.where(first, at, 0))
 
 
-def write_shard(uri: str, documents) -> tuple[int, int]:
-    """Write ``(doc_id, packed ids)`` pairs, ascending by id, to one file;
-    returns the numbers of documents and ids."""
+def write_shard(uri: str, documents, width: int = 4) -> tuple[int, int]:
+    """Write ``(doc_id, ids)`` pairs, ascending by id and with ids packed as 32-bit
+    integers, to one file that takes ``width`` bytes for each; returns the
+    numbers of documents and ids."""
     doc_ids, sizes = [], []
     with create(uri) as out:
         out.write(MAGIC)
         for doc_id, ids in documents:
-            out.write(ids)
+            out.write(np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes())
             doc_ids.append(NO_ID if doc_id is None else doc_id)
             sizes.append(len(ids) // 4)
         keys = np.array(doc_ids, np.int64)
@@ -125,7 +128,7 @@ def write_shard(uri: str, documents) -> tuple[int, int]:
                  **{f"level{i:02}": np.packbits(bits) for i, bits in enumerate(perfect.levels)},
                  widths=np.array([len(bits) for bits in perfect.levels], np.int64))
         out.write(index.getvalue())
-        out.write(FOOTER.pack(len(MAGIC) + 4 * sum(sizes), index.tell(), MAGIC))
+        out.write(FOOTER.pack(len(MAGIC) + width * sum(sizes), index.tell(), width, MAGIC))
     return len(sizes), sum(sizes)
 
 
@@ -135,7 +138,8 @@ class TokenShard:
     def __init__(self, uri: str):
         self._file = open_seekable(uri)
         size = self._file.size()
-        at, length, magic = FOOTER.unpack(self._file.read_at(FOOTER.size, size - FOOTER.size))
+        footer = self._file.read_at(FOOTER.size, size - FOOTER.size)
+        at, length, self._width, magic = FOOTER.unpack(footer)
         if magic != MAGIC:
             raise ValueError(f"not a token shard: {uri}")
         index = np.load(io.BytesIO(self._file.read_at(length, at)))
@@ -156,9 +160,11 @@ class TokenShard:
         return np.where(held, self._order[places].astype(np.int64), -1)
 
     def read(self, number: int) -> bytes:
-        """The packed ids of the document with this number in the file."""
-        a, b = self.starts[number], self.starts[number + 1]
-        return self._file.read_at(int(4 * (b - a)), int(len(MAGIC) + 4 * a))
+        """The ids of the document with this number in the file, packed as
+        little-endian unsigned 32-bit integers."""
+        a, b = (self._width * int(at) for at in self.starts[number:number + 2])
+        stored = self._file.read_at(b - a, len(MAGIC) + a)
+        return np.frombuffer(stored, f"<u{self._width}").astype("<u4").tobytes()
 
     def get(self, doc_id: int) -> np.ndarray | None:
         """The ids of a document, or None."""
@@ -184,13 +190,14 @@ def write_token_shards(docs: DataFrame, vocabulary: str, folder: str, end_id: in
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encode = encoder(shared.value).encode_whole
+        bpe = encoder(shared.value)
+        width = 2 if max(bpe.size, end_id) < 1 << 16 else 4
 
         def documents():
             for batch in batches:
                 for rows in slices(batch, 1):
                     for doc_id, text in zip(*(c.to_pylist() for c in rows.columns)):
-                        yield doc_id, (encode(text) if text else b"") + end
+                        yield doc_id, (bpe.encode_whole(text) if text else b"") + end
 
         rest = documents()
         first = next(rest, None)
@@ -198,7 +205,7 @@ def write_token_shards(docs: DataFrame, vocabulary: str, folder: str, end_id: in
             return
         part = TaskContext.get().partitionId()
         uri = f"{folder}/ids/{part:06}-{uuid.uuid4().hex[:12]}.tok"
-        n_docs, n_ids = write_shard(uri, (d for some in ([first], rest) for d in some))
+        n_docs, n_ids = write_shard(uri, (d for some in ([first], rest) for d in some), width)
         yield pa.RecordBatch.from_pydict(
             {"shard": [part], "uri": [uri], "n_docs": [n_docs], "n_ids": [n_ids]})
 
