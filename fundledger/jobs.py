@@ -417,6 +417,11 @@ def duplicate_payment_candidates(spark: SparkSession, tables_dir: str) -> DataFr
     return analytics.duplicate_payment_candidates(open_tables(spark, tables_dir).ledger_entries)
 
 
+def supplier_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return analytics.supplier_spend_trend(t.ledger_entries, t.supplier_registry)
+
+
 def payment_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.payment_outliers(open_tables(spark, tables_dir).ledger_entries)
 

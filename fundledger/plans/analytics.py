@@ -30,7 +30,7 @@ def _side_sum(kind: str) -> F.Column:
 def income_statement_monthly(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per month and account type (as stored; NULL for unknown accounts):
     rows, income and expense."""
-    chart = F.broadcast(accounts.select("account_no", "account_type"))
+    chart = accounts.select("account_no", "account_type")
     return (ledger.join(chart, "account_no", "left")
             .groupBy(month_start("movement_date").alias("month"), "account_type")
             .agg(F.count(F.lit(1)).alias("n"), _side_sum(INCOME).alias("income"),
@@ -195,13 +195,14 @@ def payment_outliers(ledger: DataFrame, min_n: int = 5, factor: float = 10) -> D
 
     The exact median comes from each row's position among its supplier's
     payments (range-partitioned, so a large supplier spans several tasks);
-    only the one or two middle rows per supplier are kept and averaged.
+    only the one or two middle rows per supplier are kept and averaged. The
+    ratio to a median of 0 is NULL.
     """
     pay = ledger.filter((F.col("movement_type") == EXPENSE) & F.col("supplier_id").isNotNull()) \
         .select("movement_id", "supplier_id", "amount")
     counts = pay.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("_n")) \
         .filter(F.col("_n") >= min_n)
-    ranked = positions(pay.join(counts, "supplier_id", "left_semi"), ["amount"], "_pos",
+    ranked = positions(pay.join(counts, "supplier_id", "left_semi"), ["amount", "movement_id"], "_pos",
                        groups=["supplier_id"])
     mids = (ranked.join(counts, "supplier_id")
             .filter((F.col("_pos") == F.floor((F.col("_n") + 1) / 2))
@@ -210,9 +211,63 @@ def payment_outliers(ledger: DataFrame, min_n: int = 5, factor: float = 10) -> D
     return (pay.join(mids, "supplier_id")
             .filter(F.col("amount").cast("double") >= factor * F.col("median"))
             .select("movement_id", "supplier_id", "amount", "median",
-                    (F.col("amount").cast("double") / F.col("median")).alias("ratio")))
+                    F.try_divide(F.col("amount").cast("double"), F.col("median")).alias("ratio")))
 
 
+def supplier_spend_trend(ledger: DataFrame, suppliers: DataFrame,
+                         as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Spending per supplier category and month against the same month a year
+    before, to follow cost drift.
+
+    Spending without a registered supplier or category has category NULL. A
+    month that was over at ``as_of`` also has a row if only the year before
+    had spending; one that was not has no change yet.
+    """
+    by_supplier = (ledger.filter(F.col("movement_type") == EXPENSE)
+                   .groupBy("supplier_id", F.trunc("movement_date", "MM").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
+    spent = (by_supplier.join(suppliers.select("supplier_id", "category"), "supplier_id", "left")
+             .groupBy("category", "month").agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
+                                               F.lit(None).cast(SUM_MONEY).alias("previous")))
+    over = F.add_months("month", 1) <= F.lit(as_of)
+    before = spent.select("category", F.add_months("month", 12).alias("month"),
+                          F.lit(None).cast("long").alias("n"), F.lit(None).cast(SUM_MONEY).alias("total"),
+                          F.col("total").alias("previous"))
+    both = (spent.unionByName(before).groupBy("category", "month")
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
+                 F.sum("previous").alias("previous"))
+            .filter(F.col("n").isNotNull() | over))
+    total = F.coalesce("total", F.lit(0)).cast(SUM_MONEY)
+    change = F.when(over, total - F.col("previous")).cast(SUM_MONEY)
+    return both.select("category", "month", F.coalesce("n", F.lit(0)).alias("n"), total.alias("total"),
+                       F.col("previous").cast(SUM_MONEY).alias("previous"), change.alias("change"),
+                       F.try_divide(change.cast("double"), F.col("previous").cast("double"))
+                       .alias("change_rate"))
+
+
+SUPPLIER_SPEND_TREND_SQL = """
+WITH s AS (
+  SELECT p.category, CAST(date_trunc('month', movement_date) AS DATE) AS month, count(*) AS n,
+         sum(amount) AS total
+  FROM ledger_entries m LEFT JOIN supplier_registry p ON p.supplier_id = m.supplier_id
+  WHERE movement_type = 'EGRESO' GROUP BY 1, 2),
+k AS (SELECT category, month FROM s
+      UNION SELECT category, CAST(month + INTERVAL 1 YEAR AS DATE) FROM s
+      WHERE month + INTERVAL 13 MONTH <= DATE '2025-07-01'),
+j AS (
+  SELECT k.category, k.month, coalesce(a.n, 0) AS n, coalesce(a.total, 0) AS total,
+         b.total AS previous, k.month + INTERVAL 1 MONTH <= DATE '2025-07-01' AS done
+  FROM k LEFT JOIN s a ON a.category IS NOT DISTINCT FROM k.category AND a.month = k.month
+  LEFT JOIN s b ON b.category IS NOT DISTINCT FROM k.category
+    AND b.month = k.month - INTERVAL 1 YEAR)
+SELECT category, month, n, CAST(total AS DECIMAL(25,2)) AS total,
+       CAST(previous AS DECIMAL(25,2)) AS previous,
+       CASE WHEN done THEN CAST(total - previous AS DECIMAL(25,2)) END AS change,
+       CASE WHEN done AND previous <> 0
+            THEN CAST(total - previous AS DOUBLE) / CAST(previous AS DOUBLE) END AS change_rate
+FROM j
+"""
+
 INCOME_STATEMENT_MONTHLY_SQL = """
 SELECT CAST(date_trunc('month', m.movement_date) AS DATE) AS month, a.account_type,
        count(*) AS n,
@@ -340,18 +395,21 @@ def donor_lybunt_sybunt(ledger: DataFrame, as_of=dt.date(2025, 7, 1)) -> DataFra
                     .alias("total_last_year"), "total_lifetime"))
 
 
-def donor_upgrade_downgrade(ledger: DataFrame) -> DataFrame:
-    """Each donor's giving per calendar year against the year before:
+def donor_upgrade_downgrade(ledger: DataFrame,
+                            as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Each donor's giving per calendar year that was over at ``as_of`` against
+    the year before:
     ``new`` (first year of giving), ``recovered`` (gave before, not the year
     before), ``upgraded``, ``same``, ``downgraded``, and ``lapsed`` for the
-    year after a year of giving with none (up to the ledger's last year).
+    year after a year of giving with none (up to the last such year).
     Year pairs are matched with a join on (donor, year - 1), not a window."""
-    yearly = (_income(ledger).groupBy("donor_id", F.year("movement_date").alias("year"))
+    last_year = as_of.year - 1
+    yearly = (_income(ledger).filter(F.year("movement_date") <= last_year)
+              .groupBy("donor_id", F.year("movement_date").alias("year"))
               .agg(F.sum("amount").cast(SUM_MONEY).alias("total")))
     first = yearly.groupBy("donor_id").agg(F.min("year").alias("_first"))
     prev = yearly.select("donor_id", (F.col("year") + 1).alias("year"),
                          F.col("total").alias("prev_total"))
-    last_year = ledger.select(F.max(F.year("movement_date"))).scalar()
     given = (yearly.join(prev, ["donor_id", "year"], "left").join(first, "donor_id"))
     change = (F.when(F.col("year") == F.col("_first"), F.lit("new"))
                .when(F.col("prev_total").isNull(), F.lit("recovered"))
@@ -390,9 +448,9 @@ DONOR_UPGRADE_DOWNGRADE_SQL = """
 WITH y AS (
   SELECT donor_id, CAST(year(movement_date) AS INTEGER) AS year, sum(amount) AS total
   FROM ledger_entries WHERE movement_type = 'INGRESO' AND donor_id IS NOT NULL
+    AND movement_date < DATE '2025-01-01'
   GROUP BY 1, 2),
-f AS (SELECT donor_id, min(year) AS first_year FROM y GROUP BY 1),
-last AS (SELECT max(year(movement_date)) AS last_year FROM ledger_entries)
+f AS (SELECT donor_id, min(year) AS first_year FROM y GROUP BY 1)
 SELECT y.year, y.donor_id, CAST(y.total AS DECIMAL(25,2)) AS total,
        CAST(p.total AS DECIMAL(25,2)) AS prev_total,
        CASE WHEN y.year = f.first_year THEN 'new'
@@ -405,5 +463,5 @@ UNION ALL
 SELECT p.year + 1, p.donor_id, CAST(0 AS DECIMAL(25,2)), CAST(p.total AS DECIMAL(25,2)), 'lapsed'
 FROM y p
 WHERE NOT EXISTS (SELECT 1 FROM y n WHERE n.donor_id = p.donor_id AND n.year = p.year + 1)
-  AND p.year + 1 <= (SELECT last_year FROM last)
+  AND p.year + 1 <= 2024
 """

@@ -109,7 +109,7 @@ def delete_parties(requests: DataFrame, donors: DataFrame, suppliers: DataFrame,
     """Outcome of each deletion request, in queue order.
 
     ``unknown`` when the party is NULL, not registered, or already deleted
-    by an earlier request; ``blocked`` when the ledger refers to it;
+    by an earlier request; ``blocked`` when the ledger names it as donor or supplier;
     ``deleted`` otherwise (only the first such request of a party).
     """
     reqs = requests.filter(F.col("request_kind").isin("delete_donor", "delete_supplier"))
@@ -118,14 +118,12 @@ def delete_parties(requests: DataFrame, donors: DataFrame, suppliers: DataFrame,
                   .unionByName(suppliers.select(F.lit("delete_supplier").alias("request_kind"),
                                                 F.col("supplier_id").alias("party_id")))
                   .distinct().withColumn("_known", F.lit(True)))
-    referenced = (ledger.select(F.lit("delete_donor").alias("request_kind"),
-                                F.col("donor_id").alias("party_id"))
-                  .unionByName(ledger.select(F.lit("delete_supplier").alias("request_kind"),
-                                             F.col("supplier_id").alias("party_id")))
+    referenced = (ledger.select(F.col("donor_id").alias("party_id"))
+                  .unionByName(ledger.select(F.col("supplier_id").alias("party_id")))
                   .filter(F.col("party_id").isNotNull()).distinct()
                   .withColumn("_used", F.lit(True)))
     keys = ["request_kind", "party_id"]
-    decided = reqs.join(registered, keys, "left").join(referenced, keys, "left")
+    decided = reqs.join(registered, keys, "left").join(referenced, "party_id", "left")
     deletable = F.col("_known").isNotNull() & F.col("_used").isNull()
     first = (decided.filter(deletable).groupBy(*keys)
              .agg(F.min("request_id").alias("_first")))

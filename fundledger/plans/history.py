@@ -66,9 +66,9 @@ def status_overlap_check(status: DataFrame) -> DataFrame:
     not with every row of the donor; each pair is found exactly once.
     """
     live = status.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    horizon = live.select(F.greatest(F.max("valid_from"),
-                                     F.max(F.date_sub("valid_to", 1)))).scalar()
-    last_day = F.coalesce(F.date_sub("valid_to", 1), horizon)
+    # Later years hold no row's start, so open and far-future ends stop here.
+    horizon = live.select(F.max("valid_from")).scalar()
+    last_day = F.least(F.date_sub("valid_to", 1), horizon)
     a = (live
          .select(F.col("donor_id"), F.col("status_id").alias("status_id_a"),
                  F.col("valid_from").alias("a_from"), F.col("valid_to").alias("a_to"),

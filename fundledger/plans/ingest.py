@@ -179,7 +179,7 @@ class IncrementalLoad:
             .withColumnRenamed("_orphan", "_no_donor")
         flagged = _missing_parent(flagged, "supplier_id", supplier_reg, "supplier_id") \
             .withColumnRenamed("_orphan", "_no_supplier")
-        flagged = _missing_parent(flagged, "account_no", F.broadcast(chart), "account_no") \
+        flagged = _missing_parent(flagged, "account_no", chart, "account_no") \
             .withColumnRenamed("_orphan", "_no_account")
         t, cls = F.col("movement_type"), F.substring(F.col("account_no"), 1, 1)
         rules = (_not_null(["movement_type", "account_no", "movement_date", "amount"])

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundledger.functions.parsing import month_start
+from fundledger.operators.materialize import materialize
 from fundledger.schemas import INCOME
 
 UNIDENTIFIED_INCOME = "419900"
@@ -118,6 +119,7 @@ def donor_lapse_model(ledger: DataFrame, donors: DataFrame, status: DataFrame,
     train = (lapse_features(ledger, donors, status, train_cut)
              .join(lapse_labels(ledger, train_cut), "donor_id", "left")
              .withColumn("label", F.when(F.col("_gave").isNull(), 1.0).otherwise(0.0)))
+    train = materialize(train, "lapse_training")  # read again by every fitting step
     model = _classifier_pipeline(LAPSE_NUMERIC, LAPSE_CATEGORICAL, "label").fit(train)
     scored = model.transform(lapse_features(ledger, donors, status, score_cut))
     return scored.select("donor_id",
@@ -141,37 +143,17 @@ def labelled_donations(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     chart = accounts.filter(F.col("account_no").startswith("4")
                             & (F.col("account_no") != UNIDENTIFIED_INCOME)).select("account_no")
     return (ledger.filter(F.col("movement_type") == INCOME)
-            .join(F.broadcast(chart), "account_no", "left_semi"))
-
-
-def _profile_cols(account_list: list[str]) -> list[str]:
-    return [f"share_{a}" for a in account_list]
-
-
-def account_features(rows: DataFrame, history: DataFrame, donors: DataFrame,
-                     status: DataFrame, account_list: list[str],
-                     leave_one_out: bool) -> DataFrame:
-    """Features of donation ``rows``: the donor's share of earlier labelled
-    donations per account (``history``, minus the row itself when
-    ``leave_one_out``), registry and current status attributes, amount and
-    month of year."""
-    counts = (history.filter(F.col("donor_id").isNotNull())
-              .groupBy("donor_id").pivot("account_no", account_list)
-              .agg(F.count(F.lit(1))).na.fill(0))
-    counts = counts.withColumn("_n_hist", sum(F.col(a) for a in account_list))
-    out = rows.join(counts, "donor_id", "left")
-    own = F.col("account_no") if leave_one_out else F.lit(None)
-    n = F.coalesce(F.col("_n_hist"), F.lit(0)) - (1 if leave_one_out else 0)
-    for a in account_list:
-        c = F.coalesce(F.col(f"`{a}`"), F.lit(0)) - F.when(own == a, 1).otherwise(0)
-        out = out.withColumn(f"share_{a}", F.when(n > 0, c / n).otherwise(0.0))
+            .join(chart, "account_no", "left_semi"))
+
+
+def account_features(rows: DataFrame, donors: DataFrame, status: DataFrame) -> DataFrame:
+    """Features of donation ``rows``: the donor's registry and current status
+    attributes, the amount, the month of year and the concept."""
     current = (status.filter(F.col("is_current")).groupBy("donor_id")
                .agg(F.max_by(F.struct("active", "frequency"), "valid_from").alias("_s"))
                .select("donor_id", F.col("_s.active").alias("active"),
                        F.col("_s.frequency").alias("frequency")))
-    out = (out.withColumn("log_history", F.log1p(F.greatest(n, F.lit(0)).cast("double")))
-           .drop(*account_list, "_n_hist")
-           .withColumn("log_amount", F.log1p(F.greatest(F.col("amount").cast("double"),
+    out = (rows.withColumn("log_amount", F.log1p(F.greatest(F.col("amount").cast("double"),
                                                         F.lit(0.0))))
            .withColumn("month_of_year", F.month("movement_date").cast("double"))
            .withColumn("concept_kind", F.col("concept"))
@@ -184,21 +166,21 @@ def account_features(rows: DataFrame, history: DataFrame, donors: DataFrame,
 
 def train_account_model(labelled: DataFrame, donors: DataFrame, status: DataFrame,
                         account_list: list[str]):
-    """Fit the account model on labelled donations (leave-one-out profiles)."""
-    feats = account_features(labelled, labelled, donors, status, account_list, True)
+    """Fit the account model on labelled donations. The training rows are
+    written once, as every fitting step and optimizer iteration reads them."""
+    feats = account_features(labelled, donors, status)
     index = {a: float(i) for i, a in enumerate(account_list)}
     label = F.create_map(*[x for a, i in index.items() for x in (F.lit(a), F.lit(i))])
-    train = feats.withColumn("label", label[F.col("account_no")])
-    numeric = _profile_cols(account_list) + ["log_history", "log_amount", "month_of_year"]
-    # Each optimizer iteration is a pass over the training rows; held-out
-    # accuracy is the same at 30 iterations as at 100.
+    numeric = ["log_amount", "month_of_year"]
+    train = materialize(feats.withColumn("label", label[F.col("account_no")])
+                        .select("label", *numeric, *ACCOUNT_CATEGORICAL), "account_training")
     return _classifier_pipeline(numeric, ACCOUNT_CATEGORICAL, "label",
-                                family="multinomial", max_iter=30).fit(train)
+                                family="multinomial").fit(train)
 
 
-def predict_accounts(model, rows: DataFrame, history: DataFrame, donors: DataFrame,
-                     status: DataFrame, account_list: list[str]) -> DataFrame:
-    feats = account_features(rows, history, donors, status, account_list, False)
+def predict_accounts(model, rows: DataFrame, donors: DataFrame, status: DataFrame,
+                     account_list: list[str]) -> DataFrame:
+    feats = account_features(rows, donors, status)
     names = F.array(*[F.lit(a) for a in account_list])
     scored = model.transform(feats)
     return scored.select(
@@ -216,7 +198,7 @@ def income_account_suggestion(ledger: DataFrame, donors: DataFrame, status: Data
     model = train_account_model(labelled, donors, status, account_list)
     targets = ledger.filter((F.col("movement_type") == INCOME)
                             & (F.col("account_no") == UNIDENTIFIED_INCOME))
-    return predict_accounts(model, targets, labelled, donors, status, account_list)
+    return predict_accounts(model, targets, donors, status, account_list)
 
 
 # Forecast ------------------------------------------------------------------------

@@ -213,7 +213,7 @@ def movements_enriched(ledger: DataFrame, donors: DataFrame, suppliers: DataFram
     shuffles to one partition). Rows on unknown accounts are dropped by an
     inner join with the broadcast chart of accounts.
     """
-    chart = F.broadcast(accounts.select("account_no", "account_name", "account_type"))
+    chart = accounts.select("account_no", "account_name", "account_type")
     booked = ledger.join(chart, "account_no")
     party = ["party_name", "party_country"]
     income = booked.filter(F.col("movement_type") == INCOME).join(

@@ -54,7 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="fundledger-")

@@ -34,7 +34,7 @@ def write_month_export(ledger: DataFrame, root: str, version: str,
     if months is not None:
         rows = rows.filter(F.col("month").isin([F.lit(m).cast("date") for m in months]))
     (rows.withColumn("version", F.lit(version))
-     .repartitionByRange(shuffle_partitions(spark), "movement_date")
+     .repartitionByRange(shuffle_partitions(spark), "movement_date", "movement_id")
      .sortWithinPartitions("movement_date", "movement_id")
      .write.mode("append").partitionBy("month", "version").parquet(root))
 

@@ -24,6 +24,7 @@ CASES = [
     ("party_tax_id_conflicts", analytics.PARTY_TAX_ID_CONFLICTS_SQL),
     ("duplicate_payment_candidates", analytics.DUPLICATE_PAYMENT_CANDIDATES_SQL),
     ("payment_outliers", analytics.PAYMENT_OUTLIERS_SQL),
+    ("supplier_spend_trend", analytics.SUPPLIER_SPEND_TREND_SQL),
     ("donor_lybunt_sybunt", analytics.DONOR_LYBUNT_SYBUNT_SQL),
     ("donor_upgrade_downgrade", analytics.DONOR_UPGRADE_DOWNGRADE_SQL),
 ]

@@ -40,7 +40,7 @@ def test_account_suggestion_beats_majority_on_held_out_rows(spark, folder):
     train = labelled.filter(F.col("movement_id") % 5 != 0)
     test = labelled.filter(F.col("movement_id") % 5 == 0)
     model = models.train_account_model(train, t.donor_registry, t.donor_status_log, accounts)
-    pred = models.predict_accounts(model, test, train, t.donor_registry, t.donor_status_log,
+    pred = models.predict_accounts(model, test, t.donor_registry, t.donor_status_log,
                                    accounts)
     scored = pred.join(test.select("movement_id", "account_no"), "movement_id")
     acc = scored.agg(F.avg((F.col("suggested_account") == F.col("account_no")).cast("double")))
