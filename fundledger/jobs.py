@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fundledger.plans import (analytics, approx, audit, changes, dashboard, history, ingest,
                               integrity, loads, models, reports)
+from fundledger.operators.materialize import materialize
 from fundledger.schemas import STORED_TABLES
 from fundledger.session import checkpoint_root, new_work_dir
 from fundledger.sources import exports
@@ -339,7 +340,8 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every dashboard dataset for the default filter; returns the
     rows written per dataset."""
     t = open_tables(spark, tables_dir)
-    datasets = dashboard.dashboard_datasets(t.ledger_entries, t.donor_registry,
+    filtered = materialize(dashboard.ledger_filter(t.ledger_entries), "dashboard_ledger")
+    datasets = dashboard.dashboard_datasets(filtered, t.donor_registry,
                                             t.supplier_registry, t.account_chart)
     root = f"{checkpoint_root(spark)}/dashboard"
     return dashboard.publish_datasets(datasets, root, _version())

@@ -16,6 +16,7 @@ from fundledger.functions.parsing import as_double_ratio, month_start
 from fundledger.operators.ordering import positions, running_sum
 from fundledger.plans.reports import DEFAULT_PERIOD, movements_enriched
 from fundledger.schemas import EXPENSE, INCOME, SUM_MONEY
+from fundledger.sources.store import committed_batches
 
 
 def ledger_filter(ledger: DataFrame, start=DEFAULT_PERIOD[0], end=DEFAULT_PERIOD[1],
@@ -157,10 +158,11 @@ def dashboard_datasets(ledger: DataFrame, donors: DataFrame, suppliers: DataFram
 def publish_datasets(datasets: dict[str, DataFrame], root: str, refresh_id: str) -> DataFrame:
     """Write each dataset as ``root/<dataset>/refresh=<refresh_id>``.
 
-    A refresh never overwrites files: each writes a new version folder,
-    and readers take the latest version (:func:`read_published`), which
-    replaces the previous one for them. Returns the rows written per
-    dataset, counted from the written files (Parquet footers).
+    A refresh never overwrites files: each writes a new version folder, and
+    at last its row counts to ``root/refreshes``. Readers take the latest
+    refresh that has them (:func:`read_published`), for every dataset the same.
+    Returns the rows written per dataset, counted from the written files
+    (Parquet footers).
     """
     counts = []
     for name, df in datasets.items():
@@ -172,14 +174,17 @@ def publish_datasets(datasets: dict[str, DataFrame], root: str, refresh_id: str)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out
+    log = f"{root}/refreshes/refresh={refresh_id}"
+    out.write.parquet(log)
+    return out.sparkSession.read.parquet(log)
 
 
 def read_published(spark, root: str, dataset: str) -> DataFrame:
-    """The latest published version of a dataset."""
-    df = spark.read.parquet(f"{root}/{dataset}")
-    latest = df.agg(F.max("refresh").alias("refresh"))
-    return df.join(latest, "refresh", "left_semi").drop("refresh")
+    """A dataset of the latest finished refresh, which may have no rows."""
+    finished = committed_batches(spark, f"{root}/refreshes", key="refresh")
+    if not finished:
+        raise FileNotFoundError(f"no finished refresh in {root}")
+    return spark.read.parquet(f"{root}/{dataset}/refresh={finished[-1]}")
 
 
 _FILTER_SQL = """ledger_entries

@@ -9,7 +9,8 @@ actually appended. New status, movement and audit ids continue above the
 stored maxima.
 
 Re-running over the same feeds appends nothing: every candidate is an anti
-join against what is stored. If a run stopped after appending movements but
+join against what is stored, and a status line that was turned down is
+remembered with its file, so another line can't take its place later. If a run stopped after appending movements but
 before logging them, the next run first writes the missing ``INSERT`` audit
 rows.
 """
@@ -22,16 +23,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundledger.plans import audit, loads
 from fundledger.plans.integrity import WIDTHS
 from fundledger.operators.materialize import materialize
 from fundledger.operators.ordering import positions
 from fundledger.schemas import EXPENSE, INCOME, STORED_TABLES
-from fundledger.sources.store import LedgerStore
+from fundledger.sources.store import LedgerStore, read_committed
 
 LOAD_TABLES = ["donor_registry", "donor_tax_records", "donor_status_log", "supplier_registry",
                "supplier_tax_records", "ledger_entries", "ledger_audit"]
+TURNED_DOWN = T.StructType([T.StructField("donor_id", T.StringType()),
+                            T.StructField("valid_from", T.DateType()),
+                            T.StructField("src_file", T.StringType())])
 
 
 def _first_failure(rules: list[tuple[str, F.Column]]) -> F.Column:
@@ -82,11 +87,8 @@ class IncrementalLoad:
 
     def _quarantine(self, table: str, checked: DataFrame, key: str) -> None:
         rejects = checked.filter(F.col("rule").isNotNull())
-        src = ([F.col("src_file"), F.col("line_no")] if "src_file" in rejects.columns
-               else [F.lit(None).cast("string").alias("src_file"),
-                     F.lit(None).cast("long").alias("line_no")])
         rejects.select(F.lit(table).alias("table_name"), "rule",
-                       F.col(key).cast("string").alias("row_key"), *src,
+                       F.col(key).cast("string").alias("row_key"), "src_file", "line_no",
                        F.to_json(F.struct(*[c for c in checked.columns if c != "rule"]))
                        .alias("row")) \
             .write.mode("append").parquet(self.store.quarantine_path(self.run_id))
@@ -112,21 +114,24 @@ class IncrementalLoad:
         s = self.store
         self.recover_log()
 
-        donors = loads.load_donors(self.donations, s.read("donor_registry"))
+        donors = loads.load_donors(self.donations, s.read("donor_registry"), with_source=True)
         self._decide("donor_registry", _apply_rules(donors, _not_null(["donor_id", "name"])
                                               + _width_rules(donors.columns)), "donor_id")
-        suppliers = loads.load_suppliers(self.payments, s.read("supplier_registry"))
+        suppliers = loads.load_suppliers(self.payments, s.read("supplier_registry"),
+                                         with_source=True)
         self._decide("supplier_registry",
                      _apply_rules(suppliers, _not_null(["supplier_id", "name"])
                             + _width_rules(suppliers.columns)), "supplier_id")
 
         donor_reg, supplier_reg = s.read("donor_registry"), s.read("supplier_registry")
         for table, cands, key, parents, pkey in (
-                ("donor_tax_records", loads.load_donor_tax(self.donations,
-                                                           s.read("donor_tax_records")),
+                ("donor_tax_records",
+                 loads.load_donor_tax(self.donations, s.read("donor_tax_records"),
+                                      with_source=True),
                  "donor_id", donor_reg, "donor_id"),
-                ("supplier_tax_records", loads.load_supplier_tax(self.payments,
-                                                                 s.read("supplier_tax_records")),
+                ("supplier_tax_records",
+                 loads.load_supplier_tax(self.payments, s.read("supplier_tax_records"),
+                                         with_source=True),
                  "supplier_id", supplier_reg, "supplier_id")):
             flagged = _missing_parent(cands, key, parents, pkey)
             rules = (_not_null([key]) + _width_rules(cands.columns)
@@ -139,7 +144,9 @@ class IncrementalLoad:
 
     def _load_status(self, donor_reg: DataFrame) -> None:
         stored = self.store.read("donor_status_log")
-        cands = loads.load_donor_status(self.donations, stored, with_source=True)
+        decided_path = f"{self.store.root}/_status_turned_down"
+        decided = read_committed(self.spark, decided_path, TURNED_DOWN).drop("batch")
+        cands = loads.load_donor_status(self.donations, stored, with_source=True, decided=decided)
         flagged = _missing_parent(cands, "donor_id", donor_reg, "donor_id")
         row_rules = (_not_null(["donor_id", "valid_from", "active", "is_current"])
                      + _width_rules(["donor_id", "frequency"])
@@ -163,6 +170,13 @@ class IncrementalLoad:
                   .drop("_wf", "_wl"))
         top = stored.select(F.coalesce(F.max("status_id"), F.lit(0))).scalar()
         checked = materialize(checked, "load_candidates")
+        # A donor that is unknown today may come with a later file, so its rows stay open.
+        # Written before the accepted rows: a run that stops in between decides alike again.
+        turned_down = checked.filter("rule <> 'check_foreign_keys'").select("donor_id", "valid_from")
+        (loads.parsed_status(self.donations)
+         .join(turned_down, ["donor_id", "valid_from"], "left_semi")
+         .select(*TURNED_DOWN.fieldNames()).distinct()
+         .write.parquet(f"{decided_path}/batch={self.run_id}"))
         ok = positions(checked.filter(F.col("rule").isNull()), ["src_file", "line_no"], "_k")
         ok = ok.withColumn("status_id", top + F.col("_k")).drop("_k")
         self._quarantine("donor_status_log", checked.withColumn("status_id", F.lit(None)),

@@ -144,18 +144,24 @@ def feed_rejects(donations: DataFrame, payments: DataFrame, ledger: DataFrame,
 
 # Parties -------------------------------------------------------------------
 
-def load_donors(donations: DataFrame, donors: DataFrame) -> DataFrame:
-    """The first feed row of each donor number not yet registered."""
-    cols = ["name", "donor_type", "email", "phone", "country"]
+def _source(with_source: bool) -> list[str]:
+    return FILE_ORDER if with_source else []
+
+
+def load_donors(donations: DataFrame, donors: DataFrame, with_source: bool = False) -> DataFrame:
+    """The first feed row of each donor number not yet registered. This and the
+    other party loads add the row's file and line ``with_source``."""
+    cols = ["name", "donor_type", "email", "phone", "country", *_source(with_source)]
     first = first_per_key(drop_missing(donations, ["donor_no"]), ["donor_no"], FILE_ORDER, cols)
     new = anti_join_key(first, donors, "donor_no", "donor_id")
     return new.select(F.col("donor_no").alias("donor_id"), *cols)
 
 
-def load_donor_tax(donations: DataFrame, donor_tax: DataFrame) -> DataFrame:
+def load_donor_tax(donations: DataFrame, donor_tax: DataFrame,
+                   with_source: bool = False) -> DataFrame:
     """For each donor without a tax record, its first feed row that has a
     tax id."""
-    cols = ["legal_name", "taxpayer_type", "tax_id"]
+    cols = ["legal_name", "taxpayer_type", "tax_id", *_source(with_source)]
     rows = drop_missing(donations, ["donor_no", "tax_id"])
     first = first_per_key(rows, ["donor_no"], FILE_ORDER, cols)
     new = anti_join_key(first, donor_tax, "donor_no", "donor_id")
@@ -173,8 +179,8 @@ def parsed_status(donations: DataFrame) -> DataFrame:
         parse_feed_date("end_date").isNull().alias("is_current"))
 
 
-def load_donor_status(donations: DataFrame, status: DataFrame,
-                      with_source: bool = False) -> DataFrame:
+def load_donor_status(donations: DataFrame, status: DataFrame, with_source: bool = False,
+                      decided: DataFrame | None = None) -> DataFrame:
     """New status rows, in the loader's step order: open rows of donors that
     already have a current row are dropped, then rows whose (donor, start)
     is stored, then the first row per (donor, start) is kept.
@@ -182,9 +188,16 @@ def load_donor_status(donations: DataFrame, status: DataFrame,
     Rows are first reduced to the first per (donor, start, open) — the two
     filters depend on nothing else, so this keeps the result and turns a
     busy donor's many lines into a few.
+
+    ``decided`` lists (donor, start, file) that an earlier load turned down;
+    their lines are left out, so no later line of the same file takes the place
+    of the rejected one.
     """
     cols = ["valid_to", "active", "frequency"]
-    rows = first_per_key(parsed_status(donations), ["donor_id", "valid_from", "is_current"],
+    parsed = parsed_status(donations)
+    if decided is not None:
+        parsed = parsed.join(decided, ["donor_id", "valid_from", "src_file"], "left_anti")
+    rows = first_per_key(parsed, ["donor_id", "valid_from", "is_current"],
                          FILE_ORDER, [*FILE_ORDER, *cols])
     current = status.filter(F.col("is_current")).select("donor_id").distinct()
     rows = rows.join(current, (rows["donor_id"] == current["donor_id"]) & rows["is_current"],
@@ -193,32 +206,34 @@ def load_donor_status(donations: DataFrame, status: DataFrame,
     rows = rows.join(stored, ["donor_id", "valid_from"], "left_anti")
     first = first_per_key(rows, ["donor_id", "valid_from"], FILE_ORDER,
                           [*cols, "is_current", *FILE_ORDER])
-    source = FILE_ORDER if with_source else []
     return first.select("donor_id", "valid_from", "valid_to", "active", "frequency",
-                        "is_current", *source)
+                        "is_current", *_source(with_source))
 
 
 SUPPLIER_COLUMNS = ["name", "category", "contact", "email", "phone", "city", "country"]
 
 
-def load_suppliers(payments: DataFrame, suppliers: DataFrame) -> DataFrame:
+def load_suppliers(payments: DataFrame, suppliers: DataFrame,
+                   with_source: bool = False) -> DataFrame:
     """The repaired first row of each unregistered supplier number, unless
     that row has no name."""
     repaired = repair_feed_text(payments.filter(F.col("supplier_no").isNotNull()))
-    first = first_per_key(repaired, ["supplier_no"], FILE_ORDER, SUPPLIER_COLUMNS)
+    cols = [*SUPPLIER_COLUMNS, *_source(with_source)]
+    first = first_per_key(repaired, ["supplier_no"], FILE_ORDER, cols)
     named = first.filter(F.col("name").isNotNull())
     new = anti_join_key(named, suppliers, "supplier_no", "supplier_id")
-    return new.select(F.col("supplier_no").alias("supplier_id"), *SUPPLIER_COLUMNS)
+    return new.select(F.col("supplier_no").alias("supplier_id"), *cols)
 
 
-def load_supplier_tax(payments: DataFrame, supplier_tax: DataFrame) -> DataFrame:
+def load_supplier_tax(payments: DataFrame, supplier_tax: DataFrame,
+                      with_source: bool = False) -> DataFrame:
     """For each supplier without a tax record, its first repaired feed row
     with a tax id, legal name and taxpayer type cleaned."""
     repaired = repair_feed_text(payments.filter(F.col("supplier_no").isNotNull()
                                                 & F.col("tax_id").isNotNull()))
     cleaned = (repaired.withColumn("legal_name", clean_tax_text("legal_name"))
                .withColumn("taxpayer_type", clean_tax_text("taxpayer_type")))
-    cols = ["legal_name", "taxpayer_type", "tax_id"]
+    cols = ["legal_name", "taxpayer_type", "tax_id", *_source(with_source)]
     first = first_per_key(cleaned, ["supplier_no"], FILE_ORDER, cols)
     new = anti_join_key(first, supplier_tax, "supplier_no", "supplier_id")
     return new.select(F.col("supplier_no").alias("supplier_id"), *cols)

@@ -5,7 +5,9 @@ without a date go to the NULL month folder. Reports that filter on the month
 read only its folders (partition pruning). Rewriting a month writes a new
 version folder inside that month only; readers take each month's latest
 version, so the rewrite replaces the month for them while earlier files
-stay untouched until someone removes them on purpose.
+stay untouched until someone removes them on purpose. ``_versions`` records the
+months that each version covers, so a month that lost all its rows reads back
+empty and an unfinished export is not seen.
 
 Before writing, rows are range-partitioned and sorted by date: each task
 holds a contiguous date range, so a month gets a few files (a busy month
@@ -21,9 +23,12 @@ from pyspark.sql import types as T
 from fundledger.functions.parsing import month_start
 from fundledger.schemas import LEDGER_ENTRIES
 from fundledger.session import shuffle_partitions
+from fundledger.sources.store import read_committed
 
 EXPORT_SCHEMA = T.StructType(LEDGER_ENTRIES.fields + [
     T.StructField("month", T.DateType()), T.StructField("version", T.StringType())])
+COVERED = T.StructType([T.StructField("month", T.DateType()),
+                        T.StructField("whole", T.BooleanType())])
 
 
 def write_month_export(ledger: DataFrame, root: str, version: str,
@@ -37,6 +42,10 @@ def write_month_export(ledger: DataFrame, root: str, version: str,
      .repartitionByRange(shuffle_partitions(spark), "movement_date", "movement_id")
      .sortWithinPartitions("movement_date", "movement_id")
      .write.mode("append").partitionBy("month", "version").parquet(root))
+    covered = F.array(*[F.lit(m).cast("date") for m in ([None] if months is None else months)])
+    (spark.range(1, numPartitions=1)
+     .select(F.explode(covered.cast("array<date>")).alias("month"), F.lit(months is None).alias("whole"))
+     .write.parquet(f"{root}/_versions/version={version}"))
 
 
 def read_month_export(spark: SparkSession, root: str, months: list | None = None) -> DataFrame:
@@ -45,9 +54,12 @@ def read_month_export(spark: SparkSession, root: str, months: list | None = None
     df = spark.read.schema(EXPORT_SCHEMA).parquet(root)
     if months is not None:
         df = df.filter(F.col("month").isin([F.lit(m).cast("date") for m in months]))
-    latest = (df.groupBy("month").agg(F.max("version").alias("version")))
-    return df.join(latest, [df["month"].eqNullSafe(latest["month"]),
-                            df["version"] == latest["version"]], "left_semi").drop("version")
+    covered = read_committed(spark, f"{root}/_versions", COVERED, key="version")
+    whole = covered.filter("whole").select(F.max("version")).scalar()
+    own = (covered.filter("NOT whole").groupBy("month").agg(F.max("version").alias("_own")))
+    return (df.join(own, "month", "left")
+            .filter(F.col("version") == F.greatest("_own", whole))
+            .select(*LEDGER_ENTRIES.fieldNames(), "month"))
 
 
 def month_export_counts(spark: SparkSession, root: str) -> DataFrame:

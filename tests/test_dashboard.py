@@ -5,6 +5,7 @@ import pytest
 from conftest import assert_same_rows, data_dir
 from fundledger import jobs
 from fundledger.plans import dashboard, reports
+from fundledger.session import new_work_dir
 from fundledger.sources.tables import open_tables
 
 CASES = [
@@ -38,3 +39,15 @@ def test_refresh_counts_match_datasets(spark):
     for name in ("kpi_summary", "monthly_trend", "party_ranking", "donor_concentration",
                  "expense_by_category", "ledger_drilldown"):
         assert got[name] == getattr(jobs, name)(spark, d).count()
+
+
+def test_readers_see_the_latest_finished_refresh(spark):
+    root = new_work_dir(spark, "test_refresh")
+    rows = {"a": spark.range(3), "b": spark.range(2)}
+    dashboard.publish_datasets(rows, root, "r1")
+    assert dashboard.read_published(spark, root, "a").count() == 3
+    spark.range(9).write.parquet(f"{root}/a/refresh=r2")  # a refresh that stopped halfway
+    assert dashboard.read_published(spark, root, "a").count() == 3
+    dashboard.publish_datasets({n: df.limit(0) for n, df in rows.items()}, root, "r3")
+    assert dashboard.read_published(spark, root, "a").isEmpty()
+    assert dashboard.read_published(spark, root, "b").isEmpty()

@@ -32,3 +32,15 @@ def test_pruned_month_read_scans_one_folder(spark):
     plan = exports.read_month_export(spark, root, months=["2024-01-01"])._jdf \
         .queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_emptied_month_reads_back_empty(spark):
+    ledger = open_tables(spark, data_dir("sf0.001")).ledger_entries
+    root = new_work_dir(spark, "test_months_empty")
+    exports.write_month_export(ledger, root, "v1")
+    months = [r["month"] for r in exports.month_export_counts(spark, root).collect() if r["month"]]
+    for version, gone, given in (("v2", min(months), None), ("v3", max(months), [max(months)])):
+        ledger = ledger.filter(F.trunc("movement_date", "month") != F.lit(gone))
+        exports.write_month_export(ledger, root, version, months=given)
+        back = exports.read_month_export(spark, root).drop("month")
+        assert back.exceptAll(ledger).isEmpty() and ledger.exceptAll(back).isEmpty()
