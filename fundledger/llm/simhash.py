@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fundledger.operators.components import component_stars
 from fundledger.operators.materialize import materialize
+from fundledger.session import shuffle_partitions
 from fundledger.sources.tables import read_table
 
 BITS = 64
@@ -107,7 +108,10 @@ def linked_fingerprints(fps: DataFrame, max_bits: int = 4, crowd: int = CROWD) -
     """Edges ``(src, dst)`` that connect the distinct fingerprints ``fps``
     (column ``fp``) as all pairs differing in at most ``max_bits`` would."""
     segments = _segments(max_bits)
-    variants = _variants(fps, segments)
+    # Each fingerprint becomes one row per bit, so the few files that hold them
+    # are dealt over all tasks first.
+    dealt = fps.repartition(shuffle_partitions(fps.sparkSession), "fp")
+    variants = _variants(dealt, segments)
     crowded = materialize(variants.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
                           .filter(F.col("n") > crowd).select("key"), "simhash_crowds")
 
