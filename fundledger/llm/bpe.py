@@ -22,6 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundledger.llm.batches import in_small_batches
 from fundledger.sources.tables import read_table
 
 #: The word pattern of byte-level vocabularies of this family.
@@ -154,7 +155,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
                     columns.append(pa.array([bpe.decode(x) for x in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][:len(columns)])
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"),
+    return (in_small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text")).mapInArrow(run, schema))
 
 
@@ -175,7 +176,7 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
                      pa.array([sha(bpe.decode(x).encode()).hexdigest() for x in ids])],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
 
 

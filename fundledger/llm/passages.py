@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundledger.llm.batches import in_small_batches
 from fundledger.operators.materialize import materialize
 from fundledger.sources.tables import read_table
 
@@ -220,7 +221,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
     document and are not compared; an empty table gives no rows; other columns
     are ignored.
     """
-    texts = (docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    texts = (in_small_batches(docs).filter("doc_id IS NOT NULL AND text IS NOT NULL")
              .select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")))
     placed = materialize(_all_seeds(texts), "passage_seeds")
     first = (placed.groupBy("seed")

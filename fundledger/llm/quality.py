@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundledger.llm.batches import in_small_batches
 from fundledger.llm.sampling import about
 from fundledger.sources.tables import read_table
 
@@ -177,7 +178,7 @@ def _text_statistics(docs: DataFrame, names, schema: str, judge) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 judge(batch.column(0), *_all_statistics(batch.column(1))), names)
 
-    return docs.mapInArrow(run, schema)
+    return in_small_batches(docs).mapInArrow(run, schema)
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame,
@@ -235,7 +236,7 @@ def good_documents(docs: DataFrame, model: BoostedTrees, threshold: float = 0.5)
             if batch.num_rows:
                 yield batch.filter(pa.array(_verdicts(shared.value, counts, features, threshold)[1]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_small_batches(docs).mapInArrow(run, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

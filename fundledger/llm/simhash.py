@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundledger.llm.batches import in_small_batches
 from fundledger.operators.components import component_stars
 from fundledger.operators.materialize import materialize
 from fundledger.session import shuffle_partitions
@@ -66,7 +67,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())],
                                              ["doc_id", "fp"])
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"),
+    return (in_small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("binary").alias("text"))
             .mapInArrow(run, "doc_id long, fp long"))
 
