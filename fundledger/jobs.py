@@ -424,6 +424,22 @@ def supplier_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.supplier_spend_trend(t.ledger_entries, t.supplier_registry)
 
 
+def budget_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return analytics.budget_vs_actual(t.account_budget, t.ledger_entries, t.account_chart)
+
+
+def donor_annual_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return analytics.donor_annual_receipts(t.ledger_entries, t.donor_tax_records, t.donor_registry)
+
+
+def review_deactivation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return analytics.review_deactivation_requests(t.admin_requests, t.donor_registry,
+                                                  t.donor_status_log, t.ledger_entries)
+
+
 def payment_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.payment_outliers(open_tables(spark, tables_dir).ledger_entries)
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundledger.functions.parsing import digits_only, month_start
+from fundledger.functions.parsing import as_double_ratio, digits_only, month_start
 from fundledger.operators.components import connected_components, star_edges
 from fundledger.operators.ordering import positions, running_sum
 from fundledger.schemas import EXPENSE, INCOME, SUM_MONEY
@@ -465,3 +465,122 @@ FROM y p
 WHERE NOT EXISTS (SELECT 1 FROM y n WHERE n.donor_id = p.donor_id AND n.year = p.year + 1)
   AND p.year + 1 <= 2024
 """
+
+
+def budget_vs_actual(budget: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Planned and booked amounts per account and month, and since January of
+    the same year. Movements count whatever their type; accounts outside the
+    chart are kept without a name. The running sums see one row per month."""
+    none = F.lit(0).cast(SUM_MONEY)
+    planned = budget.select("account_no", month_start("month").alias("month"),
+                            F.col("amount").alias("budget"), none.alias("actual"))
+    booked = ledger.select("account_no", month_start("movement_date").alias("month"),
+                           none.alias("budget"), F.col("amount").alias("actual"))
+    so_far = Window.partitionBy("account_no", F.year("month")).orderBy("month")
+    return (planned.unionByName(booked).groupBy("account_no", "month")
+            .agg(F.sum("budget").cast(SUM_MONEY).alias("budget"),
+                 F.sum("actual").cast(SUM_MONEY).alias("actual"))
+            .withColumn("budget_ytd", F.sum("budget").over(so_far).cast(SUM_MONEY))
+            .withColumn("actual_ytd", F.sum("actual").over(so_far).cast(SUM_MONEY))
+            .join(accounts.select("account_no", "account_name", "account_type"),
+                  "account_no", "left")
+            .select("account_no", "month", "account_name", "account_type", "budget", "actual",
+                    (F.col("actual") - F.col("budget")).cast(SUM_MONEY).alias("variance"),
+                    as_double_ratio("actual", "budget").alias("used"),
+                    "budget_ytd", "actual_ytd"))
+
+
+BUDGET_VS_ACTUAL_SQL = """
+WITH lines AS (
+  SELECT account_no, date_trunc('month', month) AS month, amount AS budget, 0 AS actual
+  FROM account_budget
+  UNION ALL
+  SELECT account_no, date_trunc('month', movement_date), 0, amount FROM ledger_entries),
+m AS (SELECT account_no, month, sum(budget) AS budget, sum(actual) AS actual
+      FROM lines GROUP BY ALL)
+SELECT m.account_no, CAST(m.month AS DATE) AS month, c.account_name, c.account_type,
+       CAST(m.budget AS DECIMAL(25,2)) AS budget, CAST(m.actual AS DECIMAL(25,2)) AS actual,
+       CAST(m.actual - m.budget AS DECIMAL(25,2)) AS variance,
+       CAST(m.actual AS DOUBLE) / nullif(CAST(m.budget AS DOUBLE), 0) AS used,
+       CAST((SELECT sum(p.budget) FROM m p WHERE p.account_no = m.account_no
+             AND year(p.month) = year(m.month) AND p.month <= m.month) AS DECIMAL(25,2)),
+       CAST((SELECT sum(p.actual) FROM m p WHERE p.account_no = m.account_no
+             AND year(p.month) = year(m.month) AND p.month <= m.month) AS DECIMAL(25,2))
+FROM m LEFT JOIN account_chart c ON c.account_no = m.account_no
+"""
+
+
+def donor_annual_receipts(ledger: DataFrame, tax: DataFrame, donors: DataFrame) -> DataFrame:
+    """A receipt per calendar year of giving for each donor with a tax record.
+    ``ready`` is false where the legal name or the tax id is missing. Gifts are
+    summed per donor and year before the joins."""
+    yearly = (_income(ledger).groupBy("donor_id", F.year("movement_date").alias("year"))
+              .agg(F.count(F.lit(1)).alias("n_gifts"),
+                   F.sum("amount").cast(SUM_MONEY).alias("total"),
+                   F.min("movement_date").alias("first_date"),
+                   F.max("movement_date").alias("last_date")))
+    return (yearly.join(tax, "donor_id").join(donors.select("donor_id", "name"), "donor_id", "left")
+            .withColumn("legal_name", F.coalesce("legal_name", "name"))
+            .withColumn("tax_id", digits_only("tax_id"))
+            .select("donor_id", "year", "legal_name", "taxpayer_type", "tax_id", "n_gifts",
+                    "total", "first_date", "last_date",
+                    (F.col("legal_name").isNotNull() & F.col("tax_id").isNotNull()).alias("ready")))
+
+
+DONOR_ANNUAL_RECEIPTS_SQL = """
+SELECT l.donor_id, CAST(year(l.movement_date) AS INTEGER) AS year,
+       coalesce(t.legal_name, d.name) AS legal_name, t.taxpayer_type,
+       nullif(regexp_replace(t.tax_id, '[^0-9]', '', 'g'), '') AS tax_id,
+       count(*) AS n_gifts, CAST(sum(l.amount) AS DECIMAL(25,2)) AS total,
+       min(l.movement_date) AS first_date, max(l.movement_date) AS last_date,
+       coalesce(t.legal_name, d.name) IS NOT NULL
+         AND coalesce(regexp_replace(t.tax_id, '[^0-9]', '', 'g'), '') <> '' AS ready
+FROM ledger_entries l JOIN donor_tax_records t ON t.donor_id = l.donor_id
+LEFT JOIN donor_registry d ON d.donor_id = l.donor_id
+WHERE l.movement_type = 'INGRESO'
+GROUP BY l.donor_id, year(l.movement_date), t.legal_name, d.name, t.taxpayer_type, t.tax_id
+"""
+
+
+def review_deactivation_requests(requests: DataFrame, donors: DataFrame, status: DataFrame,
+                                 ledger: DataFrame) -> DataFrame:
+    """The donor's class on the day of each deactivation request, for staff to
+    check before the requests are applied. Unregistered donors have none. Only
+    requested donors' status and ledger rows are aggregated."""
+    asked = requests.filter("request_kind = 'deactivate'").select(
+        "request_id", F.col("party_id").alias("donor_id"), F.to_date("requested_at").alias("as_of"))
+    wanted = asked.select("donor_id").distinct()
+    known = donors.join(wanted, "donor_id", "left_semi").select("donor_id").distinct()
+    inactive = (status.filter("is_current AND NOT active").join(wanted, "donor_id", "left_semi")
+                .select("donor_id").distinct())
+    income = (_income(ledger).join(wanted, "donor_id", "left_semi")
+              .groupBy("donor_id").agg(F.max("movement_date").alias("last_income")))
+    label = (F.when(F.col("known").isNull(), F.lit(None))
+             .when(F.col("inactive"), "Inactivo")
+             .when(F.col("last_income").isNull(), "Prospecto")
+             .when(F.col("last_income") >= F.date_sub("as_of", 180), "Activo Comprometido")
+             .when(F.col("last_income") >= F.date_sub("as_of", 365), "Activo con Seguimiento")
+             .otherwise("Activo Dormido"))
+    return (asked.join(known.withColumn("known", F.lit(True)), "donor_id", "left")
+            .join(inactive.withColumn("inactive", F.lit(True)), "donor_id", "left")
+            .join(income, "donor_id", "left")
+            .select("request_id", "donor_id", "last_income", label.alias("classification")))
+
+
+REVIEW_DEACTIVATION_REQUESTS_SQL = """
+WITH r AS (
+  SELECT request_id, party_id AS donor_id, CAST(requested_at AS DATE) AS as_of,
+         (SELECT max(movement_date) FROM ledger_entries l
+          WHERE l.donor_id = party_id AND movement_type = 'INGRESO') AS last_income
+  FROM admin_requests WHERE request_kind = 'deactivate')
+SELECT request_id, donor_id, last_income,
+       CASE WHEN donor_id IS NULL OR NOT EXISTS (
+              SELECT 1 FROM donor_registry d WHERE d.donor_id = r.donor_id) THEN NULL
+            WHEN EXISTS (SELECT 1 FROM donor_status_log s WHERE s.donor_id = r.donor_id
+                         AND s.is_current AND NOT s.active) THEN 'Inactivo'
+            WHEN last_income IS NULL THEN 'Prospecto'
+            WHEN last_income >= as_of - INTERVAL 180 DAY THEN 'Activo Comprometido'
+            WHEN last_income >= as_of - INTERVAL 365 DAY THEN 'Activo con Seguimiento'
+            ELSE 'Activo Dormido' END AS classification
+FROM r
+"""

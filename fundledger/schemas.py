@@ -56,6 +56,7 @@ LEDGER_EDITS = _schema(("edit_id", L), ("edit_kind", S), ("movement_id", L),
                        ("movement_type", S), ("donor_id", S), ("supplier_id", S),
                        ("account_no", S), ("movement_date", D), ("amount", MONEY),
                        ("concept", S), ("user_name", S), ("requested_at", TS))
+ACCOUNT_BUDGET = _schema(("budget_id", L), ("account_no", S), ("month", D), ("amount", MONEY))
 
 STORED_TABLES = {
     "account_chart": ACCOUNT_CHART,
@@ -73,6 +74,7 @@ ALL_TABLES = {
     "payment_feed": PAYMENT_FEED,
     "admin_requests": ADMIN_REQUESTS,
     "ledger_edits": LEDGER_EDITS,
+    "account_budget": ACCOUNT_BUDGET,
 }
 
 # The first column of each stored table is its key.

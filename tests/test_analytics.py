@@ -25,6 +25,9 @@ CASES = [
     ("duplicate_payment_candidates", analytics.DUPLICATE_PAYMENT_CANDIDATES_SQL),
     ("payment_outliers", analytics.PAYMENT_OUTLIERS_SQL),
     ("supplier_spend_trend", analytics.SUPPLIER_SPEND_TREND_SQL),
+    ("budget_vs_actual", analytics.BUDGET_VS_ACTUAL_SQL),
+    ("donor_annual_receipts", analytics.DONOR_ANNUAL_RECEIPTS_SQL),
+    ("review_deactivation_requests", analytics.REVIEW_DEACTIVATION_REQUESTS_SQL),
     ("donor_lybunt_sybunt", analytics.DONOR_LYBUNT_SYBUNT_SQL),
     ("donor_upgrade_downgrade", analytics.DONOR_UPGRADE_DOWNGRADE_SQL),
 ]
