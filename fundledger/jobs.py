@@ -282,6 +282,11 @@ def recent_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.recent_audit(open_tables(spark, tables_dir).ledger_audit)
 
 
+def ledger_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return audit.ledger_restatement(t.ledger_entries, t.ledger_audit)
+
+
 RECOVERY_USER = "recuperacion_carga"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from fundledger import jobs
-from fundledger.plans import analytics, history
+from fundledger.plans import analytics, audit, history
 
 CASES = [
     ("donor_status_asof", history.DONOR_STATUS_ASOF_SQL),
@@ -28,6 +28,7 @@ CASES = [
     ("budget_vs_actual", analytics.BUDGET_VS_ACTUAL_SQL),
     ("donor_annual_receipts", analytics.DONOR_ANNUAL_RECEIPTS_SQL),
     ("review_deactivation_requests", analytics.REVIEW_DEACTIVATION_REQUESTS_SQL),
+    ("ledger_restatement", audit.LEDGER_RESTATEMENT_SQL),
     ("donor_lybunt_sybunt", analytics.DONOR_LYBUNT_SYBUNT_SQL),
     ("donor_upgrade_downgrade", analytics.DONOR_UPGRADE_DOWNGRADE_SQL),
 ]
