@@ -11,7 +11,8 @@
    chained, paying for gaps. A Fenwick tree over the source positions holds
    the best chain so far, so a match finds its predecessor in log time.
 4. Alignment: the words between and beyond the chain's matches are compared,
-   which gives the passage's ends and the share of equal words.
+   which splits the chain where they mostly differ, and gives each passage's
+   ends and the share of equal words.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ GAP_COST = 0.04
 MARGIN = 256
 #: How far an alignment's score may fall beyond its last match before it ends.
 PATIENCE = 6
+#: Longer stretches between two matches are not compared but for their ends.
+LONGEST_GAP = 4096
 MIN_WORDS, MIN_EQUAL = 50, 0.8
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -123,30 +126,74 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
-    """Words that two short stretches have in common in the same order."""
-    if len(a) == len(b):
-        same = int((a == b).sum())
-        if same >= len(a) - 1:
-            return same
-    row = np.zeros(len(b) + 1, np.int64)
-    for word in a:
-        row[1:] = np.maximum(row[1:], row[:-1] + (b == word))
-        row = np.maximum.accumulate(row)
-    return int(row[-1])
-
-
-def align(words: np.ndarray, source: np.ndarray, links: list[tuple[int, int]]):
-    """The passage around a chain: first word, end, first source word, and
-    the share of its words that are equal in the source."""
-    (x, y), equal = links[0], 0
-    x0, y0 = x, y
+    """Words that two stretches have in common in the same order. The bits of
+    one integer hold a whole row of the comparison."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(b.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    whole = left = (1 << len(b)) - 1
+    for word in a.tolist():
+        hit = left & places.get(word, 0)
+        if hit:
+            left = (left + hit | left - hit) & whole
+    return len(b) - left.bit_count()
+
+
+def _pieces(words: np.ndarray, source: np.ndarray, links: list[tuple[int, int]]):
+    """Split a chain where the words between two matches mostly differ. Rows of
+    first word, end, first source word, and number of equal words."""
+    x, y = links[0]
+    left, equal = _extend(words[:x][::-1], source[:y][::-1])
+    first, source_first, pieces = x - left, y - left, []
     for x1, y1 in links[1:]:
-        equal += _common(words[x:x1], source[y:y1])
+        a, b = words[x:x1], source[y:y1]
+        same = int((a == b).sum()) if len(a) == len(b) else 0
+        if same < len(a) - 1 or not same:
+            right, right_equal = _extend(a, b)
+            left, left_equal = _extend(a[right:][::-1], b[right:][::-1])
+            a, b = a[right:len(a) - left], b[right:len(b) - left]
+            same = _common(a, b) if max(len(a), len(b)) <= LONGEST_GAP else 0
+            if 2 * same < len(a):
+                pieces.append((first, x + right, source_first, equal + right_equal))
+                first, source_first, equal, same = x1 - left, y1 - left, 0, 0
+                right_equal = 0
+            same += right_equal + left_equal
+        equal += same
         x, y = x1, y1
     right, right_equal = _extend(words[x:], source[y:])
-    left, left_equal = _extend(words[:x0][::-1], source[:y0][::-1])
-    first, end = x0 - left, x + right
-    return first, end, y0 - left, (equal + left_equal + right_equal) / max(1, end - first)
+    return np.array(pieces + [(first, x + right, source_first, equal + right_equal)])
+
+
+def align(words: np.ndarray, source: np.ndarray, links: list[tuple[int, int]],
+          min_words: int = MIN_WORDS, min_equal: float = MIN_EQUAL) -> list[tuple[int, int, int, float]]:
+    """The passages along a chain: first word, end, first source word, and the
+    share of words that are equal in the source.
+
+    Neighbouring pieces of the chain are one passage if that scores higher than
+    each alone, or if they are too short alone. They stay apart if more words
+    differ between them than two pieces that are too short could make up for.
+    """
+    pieces = _pieces(words, source, links)
+    first, end, source_first, equal = pieces.T
+    apart = 2 * min_words * (1 - min_equal) / min_equal
+    edges = [0, *(np.flatnonzero(first[1:] - end[:-1] > apart) + 1).tolist(), len(pieces)]
+    total, found = np.r_[0, np.cumsum(equal)], []
+    waiting = list(zip(edges, edges[1:]))
+    while waiting:
+        low, high = waiting.pop()
+        best = (-np.inf, 0, 0)
+        for i in range(low, high):
+            size, same = end[i:high] - first[i], total[i + 1:high + 1] - total[i]
+            score = np.where((size >= min_words) & (same >= min_equal * size), 3 * same - 2 * size, -np.inf)
+            j = int(score.argmax())
+            best = max(best, (score[j], i, i + j + 1))
+        score, i, j = best
+        if score > -np.inf:
+            size = int(end[j - 1] - first[i])
+            found.append((int(first[i]), int(end[j - 1]), int(source_first[i]),
+                          float(total[j] - total[i]) / size))
+            waiting += [(a, b) for a, b in ((low, i), (j, high)) if a < b]
+    return sorted(found)
 
 
 def _all_seeds(docs: DataFrame) -> DataFrame:
@@ -248,10 +295,10 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
                     last = doc_id.as_py(), word_codes(text.as_py())
                 start = source_from.as_py()
                 pairs = np.frombuffer(links.as_buffer(), "<i4").reshape(-1, 2) - (0, start)
-                first, end, at, share = align(
-                    last[1], np.frombuffer(source.as_buffer(), np.uint32), pairs.tolist())
-                if end - first >= min_words and share >= min_equal:
-                    out.append((last[0], first, end - first, source_id.as_py(), at + start, share))
+                out += [(last[0], first, end - first, source_id.as_py(), at + start, share)
+                        for first, end, at, share in align(
+                            last[1], np.frombuffer(source.as_buffer(), np.uint32), pairs.tolist(),
+                            min_words, min_equal)]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names)
 

@@ -1,6 +1,8 @@
 import random
 
-from fundledger.llm.passages import chain, shared_passages, without_words
+import numpy as np
+
+from fundledger.llm.passages import align, chain, shared_passages, without_words
 
 
 def prose(rng, n):
@@ -31,6 +33,25 @@ def test_finds_planted_passages_and_nothing_else(make_docs):
         assert r.equal_share > 0.97
 
 
+def test_passages_around_different_text_are_found_apart(make_docs):
+    rng = random.Random(12)
+    texts, gaps = [], [5, 30, 50, 100, 200, 400]
+    for gap in gaps:
+        head, foot = prose(rng, 60), prose(rng, 60)
+        texts += [head + prose(rng, gap) + foot for _ in range(2)]
+    rows = shared_passages(make_docs([" ".join(t) for t in texts])).collect()
+    spans = {(r.doc_id, r.first_word, r.n_words) for r in rows}
+    assert spans == {(1, 0, 125)} | {(2 * i + 1, at, 60) for i, gap in enumerate(gaps) if i
+                                     for at in (0, 60 + gap)}
+
+
+def test_short_pieces_count_together():
+    rng = random.Random(13)
+    a, b = prose(rng, 40), prose(rng, 40)
+    words, source = (np.array([hash(w) % 2**32 for w in a + prose(rng, 10) + b], np.uint32) for _ in range(2))
+    assert align(words, source, [(10, 10), (60, 60)]) == [(0, 90, 0, 80 / 90)]
+
+
 def test_copies_and_odd_rows(make_docs):
     text = " ".join(prose(random.Random(1), 70))
     rows = shared_passages(make_docs([text, text.upper(), text, None, "", "x", text],
