@@ -5,8 +5,6 @@
    same seed there, although only about an eighth of all positions is kept.
 2. Each seed is joined to the first document (by id) that has it, not to all
    others, so a passage in thousands of documents costs one match in each.
-   Five words may agree by chance; a match counts only if the five words
-   before or after them agree as well, as they do within 20 shared words.
 3. Collinear chaining: matches that are in the same order in both documents are
    chained, paying for gaps. A Fenwick tree over the source positions holds
    the best chain so far, so a match finds its predecessor in log time.
@@ -49,12 +47,11 @@ def word_codes(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, (text or b"").lower().split()), np.uint32)
 
 
-def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and positions of the chosen five-word sequences, and a 32-bit
-    number with 16 bits for the five words before and 16 for those after."""
+def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the chosen five-word sequences."""
     n = len(codes) - SEED_WORDS + 1
     if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
     with np.errstate(over="ignore"):
         h = np.zeros(n, np.uint64)
         for i in range(SEED_WORDS):
@@ -65,10 +62,7 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     width = min(SEED_WINDOW, n)
     nearby = np.lib.stride_tricks.sliding_window_view(h, width)
     at = np.unique(np.arange(len(nearby)) + nearby.argmin(1))
-    short = np.r_[np.zeros(SEED_WORDS, np.uint64), h & np.uint64(0xFFFF),
-                  np.zeros(SEED_WORDS, np.uint64)]
-    around = (short[at] << np.uint64(16) | short[at + 2 * SEED_WORDS]).astype(np.uint32)
-    return h[at].view(np.int64), at.astype(np.int32), around.view(np.int32)
+    return h[at].view(np.int64), at.astype(np.int32)
 
 
 def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -116,7 +110,7 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     if not n:
         return 0, 0
     equal = a[:n] == b[:n]
-    score = np.cumsum(np.where(equal, 1, -2))
+    score = np.cumsum(np.where(equal, 1, -1))
     fallen = np.flatnonzero(np.maximum.accumulate(np.maximum(score, 0)) - score > PATIENCE)
     upto = fallen[0] if len(fallen) else n
     if not upto or score[:upto].max() <= 0:
@@ -184,7 +178,7 @@ def align(words: np.ndarray, source: np.ndarray, links: list[tuple[int, int]],
         best = (-np.inf, 0, 0)
         for i in range(low, high):
             size, same = end[i:high] - first[i], total[i + 1:high + 1] - total[i]
-            score = np.where((size >= min_words) & (same >= min_equal * size), 3 * same - 2 * size, -np.inf)
+            score = np.where((size >= min_words) & (same >= min_equal * size), 2 * same - size, -np.inf)
             j = int(score.argmax())
             best = max(best, (score[j], i, i + j + 1))
         score, i, j = best
@@ -202,12 +196,12 @@ def _all_seeds(docs: DataFrame) -> DataFrame:
             found = [seeds(word_codes(t.as_py())) for t in batch.column(1)]
             if not found:
                 continue
-            seed, at, around = map(np.concatenate, zip(*found))
-            doc_ids = np.repeat(batch.column(0).to_numpy(), [len(h) for h, _, _ in found])
+            seed, at = map(np.concatenate, zip(*found))
+            doc_ids = np.repeat(batch.column(0).to_numpy(), [len(h) for h, _ in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (seed, doc_ids, at, around)], ["seed", "doc_id", "at", "around"])
+                [pa.array(c) for c in (seed, doc_ids, at)], ["seed", "doc_id", "at"])
 
-    return docs.mapInArrow(run, "seed long, doc_id long, at int, around int")
+    return docs.mapInArrow(run, "seed long, doc_id long, at int")
 
 
 def _chains(matches: DataFrame) -> DataFrame:
@@ -263,22 +257,20 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
 
     Returns ``doc_id``, ``first_word``, ``n_words``, ``source_id``,
     ``source_first_word`` and ``equal_share``. Passages of one document may
-    overlap. A passage is found if 20 of its words in a row are equal. Rows
-    without an id or text have no passages; rows that share an id count as one
-    document and are not compared; an empty table gives no rows; other columns
-    are ignored.
+    overlap. A passage is surely matched if 20 of its words in a row are
+    equal, and may be with five. Rows without an id or text have no passages;
+    rows that share an id count as one document and are not compared; an empty
+    table gives no rows; other columns are ignored.
     """
     texts = (in_small_batches(docs).filter("doc_id IS NOT NULL AND text IS NOT NULL")
              .select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")))
     placed = materialize(_all_seeds(texts), "passage_seeds")
     first = (placed.groupBy("seed")
-             .agg(F.min(F.struct("doc_id", "at", "around")).alias("first"), F.max("doc_id").alias("last"))
+             .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
              .filter("last > first.doc_id")
              .select("seed", F.col("first.doc_id").alias("source_id"),
-                     F.col("first.at").alias("source_at"), F.col("first.around").alias("beside")))
-    matches = (placed.join(first, "seed")
-               .filter("doc_id > source_id AND (shiftright(around, 16) = shiftright(beside, 16)"
-                       " OR around & 65535 = beside & 65535)")
+                     F.col("first.at").alias("source_at")))
+    matches = (placed.join(first, "seed").filter("doc_id > source_id")
                .select("doc_id", "at", "source_id", "source_at"))
     chains = materialize(_chains(matches), "passage_chains")
     ready = _with_source_words(chains, texts)

@@ -45,6 +45,21 @@ def test_passages_around_different_text_are_found_apart(make_docs):
                                      for at in (0, 60 + gap)}
 
 
+def test_passages_with_many_changed_words(make_docs):
+    rng = random.Random(14)
+    texts, kinds = [], ["tenth"] * 60 + ["fifth"] * 60
+    for kind in kinds:
+        passage = prose(rng, 60 if kind == "tenth" else 100)
+        copy = list(passage)
+        for i in range(9, 60, 10) if kind == "tenth" else rng.sample(range(100), 20):
+            copy[i] = "changed"
+        texts += [prose(rng, 50) + part + prose(rng, 50) for part in (passage, copy)]
+    rows = shared_passages(make_docs([" ".join(t) for t in texts])).collect()
+    assert all(r.source_id == r.doc_id - 1 and r.equal_share >= 0.8 for r in rows)
+    found = [kinds[i] for i in {r.doc_id // 2 for r in rows}]
+    assert found.count("tenth") >= 54 and found.count("fifth") >= 50
+
+
 def test_short_pieces_count_together():
     rng = random.Random(13)
     a, b = prose(rng, 40), prose(rng, 40)
