@@ -157,7 +157,7 @@ def train_language_model(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> Byte
     raw = F.lower("text").cast("binary")
     cut = f"transform(sequence(0, {TRAINING_WINDOWS - 1}), i -> " \
           f"substring(raw, CAST(i * octet_length(raw) DIV {TRAINING_WINDOWS} AS INT) + 1, {WIDTH}))"
-    rows = (about(docs, max_docs, "doc_id").filter("text != '' AND lang IS NOT NULL")
+    rows = (about(docs.filter("text != '' AND lang IS NOT NULL"), max_docs, "doc_id")
             .select("lang", raw.alias("raw")).select("lang", F.expr(cut).alias("windows"))
             .collect())  # rows of under 300 bytes
     rows.sort()  # the same network however the rows arrive

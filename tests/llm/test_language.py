@@ -51,3 +51,10 @@ def test_whole_text_counts():
     text = bytes(range(97, 123)) * 20
     p = tagger.predict([text, text[:100], b"x"])
     assert np.allclose(p.sum(1), 1) and not np.allclose(p[0], p[1])
+
+
+def test_few_labelled_documents_all_count(spark):
+    rows = [(i, "some text", ("en", "fr")[i % 2] if i < 20 else None) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert train_language_model(docs, max_docs=20).languages == ["en", "fr"]
+    assert train_language_model(docs.filter("lang IS NULL"), max_docs=20) is None
