@@ -37,6 +37,8 @@ MARGIN = 256
 PATIENCE = 6
 #: Longer stretches between two matches are not compared but for their ends.
 LONGEST_GAP = 4096
+#: Rows over which the chains of one source are spread.
+SOURCE_ROWS = 64
 MIN_WORDS, MIN_EQUAL = 50, 0.8
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -227,26 +229,38 @@ def _chains(matches: DataFrame) -> DataFrame:
 
 
 def _with_source_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the source's word codes around each chain, and where they start."""
-    schema = "doc_id long, source_id long, links binary, source_from int, source binary"
+    """Add the source's word codes around each chain, and where they start.
+    Chains of one source are gathered first, or its text would be copied for
+    each; a source of very many chains has them in several rows."""
+    names = ["doc_id", "source_id", "links", "source_from", "source"]
 
     def run(batches):
-        last = None, None
+        out = []
         for batch in batches:
-            starts, parts = [], []
-            for source_id, links, text in zip(batch["source_id"], batch["links"], batch["text"]):
-                if last[0] != source_id.as_py():  # the join brings a source's chains together
-                    last = source_id.as_py(), word_codes(text.as_py())
-                places = np.frombuffer(links.as_buffer(), "<i4")
-                starts.append(max(0, int(places[1]) - MARGIN))
-                parts.append(last[1][starts[-1]:places[-1] + MARGIN].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["source_id"], batch["links"],
-                 pa.array(starts, pa.int32()), pa.array(parts, pa.binary())],
-                ["doc_id", "source_id", "links", "source_from", "source"])
-
-    return (chains.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
-            .select("doc_id", "source_id", "links", "text").mapInArrow(run, schema))
+            for source_id, found, text in zip(*batch.columns):
+                codes = word_codes(text.as_py())
+                for doc_id, links in zip(*found.values.flatten()):
+                    places = np.frombuffer(links.as_buffer(), "<i4")
+                    start = max(0, int(places[1]) - MARGIN)
+                    out.append((doc_id.as_py(), source_id.as_py(), links.as_py(), start,
+                                codes[start:places[-1] + MARGIN].tobytes()))
+                    if len(out) == 1000:
+                        yield _batch(out, names)
+                        out = []
+        if out:
+            yield _batch(out, names)
+
+    gathered = (chains.groupBy("source_id", F.pmod("doc_id", F.lit(SOURCE_ROWS)).alias("part"))
+                .agg(F.collect_list(F.struct("doc_id", "links")).alias("found")))
+    return (gathered.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+            .select("source_id", "found", "text")
+            .mapInArrow(run, "doc_id long, source_id long, links binary, source_from int, source binary"))
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    types = {"source_from": pa.int32()}
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, types.get(n)) for n, c in zip(names, zip(*rows))], names)
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
@@ -279,23 +293,23 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
 
     def run(batches):
         names = [f.split()[0] for f in schema.split(", ")]
-        last = None, None
         for batch in batches:
             out = []
-            for doc_id, source_id, links, source_from, source, text in zip(*batch.columns):
-                if last[0] != doc_id.as_py():
-                    last = doc_id.as_py(), word_codes(text.as_py())
-                start = source_from.as_py()
-                pairs = np.frombuffer(links.as_buffer(), "<i4").reshape(-1, 2) - (0, start)
-                out += [(last[0], first, end - first, source_id.as_py(), at + start, share)
-                        for first, end, at, share in align(
-                            last[1], np.frombuffer(source.as_buffer(), np.uint32), pairs.tolist(),
-                            min_words, min_equal)]
+            for doc_id, found, text in zip(*batch.columns):
+                words = word_codes(text.as_py())
+                for source_id, links, start, source in zip(*found.values.flatten()):
+                    start = start.as_py()
+                    pairs = np.frombuffer(links.as_buffer(), "<i4").reshape(-1, 2) - (0, start)
+                    out += [(doc_id.as_py(), first, end - first, source_id.as_py(), at + start, share)
+                            for first, end, at, share in align(
+                                words, np.frombuffer(source.as_buffer(), np.uint32), pairs.tolist(),
+                                min_words, min_equal)]
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names)
+                yield _batch(out, names)
 
-    return (ready.join(texts, "doc_id")
-            .select("doc_id", "source_id", "links", "source_from", "source", "text")
+    gathered = ready.groupBy("doc_id").agg(
+        F.collect_list(F.struct("source_id", "links", "source_from", "source")).alias("found"))
+    return (gathered.join(texts, "doc_id").select("doc_id", "found", "text")
             .mapInArrow(run, schema).distinct())
 
 
