@@ -3,9 +3,9 @@
 Built from DataFrame functions only. Every word of a document that is also a
 benchmark word is stored as a posting: word, document, position, and the word
 after it. Postings are sorted by word within each file, so reads of a few
-words skip most of it. Each window of a benchmark item is looked up by its
-rarest word: its postings, shifted by the word's place in the item, are the
-only places where the window can stand. The postings of the item's other words
+words skip most of it. Each window of a benchmark item is looked up by the
+rarest word of each of its parts: their postings, shifted by the word's place in
+the item, are the only places where the window can stand. The postings of the item's other words
 are then intersected at those places.
 """
 
@@ -67,16 +67,24 @@ def positional_index(docs: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _rarest(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
-    """For each window of each item, the rarest of its words that the documents
-    have, and where in the item it stands. It is never the window's last word (unless the only one), so the
-    word after it belongs to the window and is compared as well."""
+    """Cut each window of each item into one part more than words may differ in
+    a near match, so one part is whole in any match. For each part, the rarest
+    of its words that the documents have, and where in the item it stands. It
+    is never the part's last word (unless the window's only one), so the word
+    after it belongs to the part and is compared as well."""
     following = F.lead("token_hash").over(Window.partitionBy("item").orderBy("at"))
     last = F.greatest(F.col("size") - window, F.lit(0))
+    size = F.least(F.col("size"), F.lit(window))
+    parts = size - F.ceil(size * NEAR) + 1
+    length = F.floor(size / parts)
+    offset = F.col("at") - F.col("start")
+    part = F.least(F.floor(offset / length), parts - 1)
+    end = F.when(part == parts - 1, size).otherwise((part + 1) * length)
     words = (items.withColumn("following", following).join(counts, "word_id")
-             .filter((F.col("at") < F.col("size") - 1) | (F.col("size") == 1) | F.lit(window == 1))
              .withColumn("start", F.explode(F.sequence(
-                 F.greatest(F.col("at") - max(window - 2, 0), F.lit(0)), F.least("at", last)))))
-    best = words.groupBy("item", "start").agg(
+                 F.greatest(F.col("at") - (window - 1), F.lit(0)), F.least("at", last))))
+             .withColumn("part", part).filter((offset < end - 1) | (size == 1)))
+    best = words.groupBy("item", "start", "part").agg(
         F.min(F.struct("n", "at", "word_id", "following")).alias("best"))
     return best.select("item", "best.at", "best.word_id", "best.following").distinct()
 

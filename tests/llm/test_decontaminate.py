@@ -63,6 +63,13 @@ def test_near_matches(spark, make_docs):
     assert matches.filter("near").count() and not matches.filter("exact").count()
 
 
+def test_an_exact_copy_does_not_hide_a_near_one(spark, make_docs):
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
+    near = item.replace("delta", "x").replace("kappa", "y")
+    rows = contamination(make_docs([item, near]), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.contaminated, r.n_near_items) for r in rows.collect()} == {(0, True, 1), (1, False, 1)}
+
+
 def test_missing_ids_and_empty_tables(spark, make_docs):
     benchmark = spark.createDataFrame([(None, "a b c")], "item_id long, text string")
     docs = make_docs(["x a b c", "x a b c", None], [4, 4, None])
