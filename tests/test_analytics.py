@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from ledger_checks import assert_same_rows, data_dir
 from fundledger import jobs
 from fundledger.plans import analytics, audit, history
 

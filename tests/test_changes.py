@@ -5,7 +5,7 @@ import json
 import pandas as pd
 import pytest
 
-from conftest import data_dir, rows_of
+from ledger_checks import data_dir, rows_of
 from fundledger import jobs
 from fundledger.plans import changes
 from fundledger.sources.tables import open_tables

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from ledger_checks import data_dir
 from fundledger import jobs
 from fundledger.plans import models
 from fundledger.sources.tables import open_tables

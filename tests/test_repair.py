@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from conftest import data_dir, rows_of
+from ledger_checks import data_dir, rows_of
 from fundledger import jobs
 from fundledger.schemas import PAYMENT_FEED_COLUMNS
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows
+from ledger_checks import assert_same_rows
 from fundledger import jobs
 from fundledger.plans import reports
 
@@ -23,6 +23,6 @@ CASES = [
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_report_matches_sql(spark, name, sql, ordered, folder):
-    from conftest import data_dir
+    from ledger_checks import data_dir
     d = data_dir(folder)
     assert_same_rows(getattr(jobs, name)(spark, d), sql, d, ordered=ordered)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from ledger_checks import data_dir
 from fundledger.session import new_work_dir
 from fundledger.sources import exports
 from fundledger.sources.tables import open_tables

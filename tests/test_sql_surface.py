@@ -1,6 +1,6 @@
 """Views and SQL functions agree with the DataFrame jobs."""
 
-from conftest import data_dir
+from ledger_checks import data_dir
 from fundledger import jobs
 from fundledger.plans import sql_surface
 from fundledger.schemas import STORED_TABLES

@@ -1,7 +1,7 @@
 """Audit activity windows read as a stream equal the batch answer."""
 
 
-from conftest import assert_same_rows, data_dir
+from ledger_checks import assert_same_rows, data_dir
 from fundledger import jobs
 
 HOURLY_SQL = """
