@@ -1,12 +1,12 @@
 """Find benchmark passages in training documents with a positional index.
 
 Built from DataFrame functions only. Every word of a document that is also a
-benchmark word is stored as a posting: word, document, position, and the word
-after it. Postings are sorted by word within each file, so reads of a few
-words skip most of it. Each window of a benchmark item is looked up by the
-rarest word of each of its parts: their postings, shifted by the word's place in
-the item, are the only places where the window can stand. The postings of the item's other words
-are then intersected at those places.
+benchmark word is stored as a posting: word, document, position, and hashes of
+the words after it. Each window of a benchmark item is cut into parts, and each
+part is looked up by the three consecutive words that hold its rarest one.
+Their postings, shifted by the words' place in the item, are the only places where
+the window can stand. For each place the item's words around it are laid out by
+position and intersected with the document's postings.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from fundledger.sources.tables import read_table
 WINDOW = 10
 #: Share of a window's words that must stand at their places in a near match.
 NEAR = 0.8
+#: Consecutive words by which the places of a window's part are looked up.
+PHRASE = 3
 #: Rows (of under 50 bytes) up to which a table is sent whole to every task.
 BROADCAST_ROWS = 500_000
 
@@ -55,38 +57,68 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
 
 
 def positional_index(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """Store the postings (``word``, ``document``, ``at``, ``following``) of
-    all ``words`` in ``docs``. ``following`` is a hash of the next word."""
+    """Store the postings of all ``words`` in ``docs``: ``word_id``,
+    ``document``, ``at``, and hashes of the next word (``next1``) and of the
+    next two (``next2``)."""
     tokens = (docs.select(_document_key().alias("document"), words_of(F.col("text")).alias("words"))
               .select("document", "words", F.posexplode("words").alias("at", "token"))
-              .select("document", "at", "token",
-                      F.xxhash64(F.get("words", F.col("at") + 1)).alias("following")))
+              .select("document", "at", "token", F.get("words", F.col("at") + 1).alias("w1"),
+                      F.get("words", F.col("at") + 2).alias("w2")))
     return materialize(tokens.join(words, F.col("token") == F.col("word"))
-                       .select("word_id", "document", "at", "following")
-                       .sortWithinPartitions("word_id", "document", "at"), "postings")
+                       .select("word_id", "document", "at", F.hash("w1").alias("next1"),
+                               F.hash("w1", "w2").alias("next2")), "postings")
 
 
-def _rarest(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
+def _anchors(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
     """Cut each window of each item into one part more than words may differ in
-    a near match, so one part is whole in any match. For each part, the rarest
-    of its words that the documents have, and where in the item it stands. It
-    is never the part's last word (unless the window's only one), so the word
-    after it belongs to the part and is compared as well."""
-    following = F.lead("token_hash").over(Window.partitionBy("item").orderBy("at"))
+    a near match, so one part is whole in any match. For each part, the run of
+    ``PHRASE`` words (all of them in a shorter part) that holds the rarest word:
+    ``item``, ``item_at``, ``n_words`` of the run, its first ``word_id`` and a
+    hash of the others."""
+    line = Window.partitionBy("item").orderBy("at")
+    w1, w2 = F.lead("word", 1).over(line), F.lead("word", 2).over(line)
+    n1, n2 = F.lead("n", 1).over(line), F.lead("n", 2).over(line)
+    runs = (items.join(counts, "word_id", "left").fillna(0, ["n"])
+            .select("item", "size", "at", "word_id", F.array(
+                F.struct(F.col("n").alias("rarest"), F.lit(0).alias("others")),
+                F.struct(F.least("n", n1).alias("rarest"), F.hash(w1).alias("others")),
+                F.struct(F.least("n", n1, n2).alias("rarest"), F.hash(w1, w2).alias("others")))
+                    .alias("runs")))
     last = F.greatest(F.col("size") - window, F.lit(0))
     size = F.least(F.col("size"), F.lit(window))
     parts = size - F.ceil(size * NEAR) + 1
     length = F.floor(size / parts)
     offset = F.col("at") - F.col("start")
     part = F.least(F.floor(offset / length), parts - 1)
-    end = F.when(part == parts - 1, size).otherwise((part + 1) * length)
-    words = (items.withColumn("following", following).join(counts, "word_id")
-             .withColumn("start", F.explode(F.sequence(
-                 F.greatest(F.col("at") - (window - 1), F.lit(0)), F.least("at", last))))
-             .withColumn("part", part).filter((offset < end - 1) | (size == 1)))
-    best = words.groupBy("item", "start", "part").agg(
-        F.min(F.struct("n", "at", "word_id", "following")).alias("best"))
-    return best.select("item", "best.at", "best.word_id", "best.following").distinct()
+    end = F.when(F.col("part") == parts - 1, size).otherwise((F.col("part") + 1) * length)
+    n_words = F.least(end - F.col("part") * length, F.lit(PHRASE)).cast("int")
+    run = F.get("runs", F.col("n_words") - 1)
+    best = (runs.withColumn("start", F.explode(F.sequence(
+                F.greatest(F.col("at") - (window - 1), F.lit(0)), F.least("at", last))))
+            .withColumn("part", part).withColumn("n_words", n_words)
+            .filter(offset + F.col("n_words") <= end)
+            .groupBy("item", "start", "part").agg(F.min(F.struct(
+                run["rarest"].alias("rarest"), F.col("at").alias("item_at"), "n_words", "word_id",
+                run["others"].alias("others"))).alias("best")))
+    return best.select("item", "best.item_at", "best.n_words", "best.word_id", "best.others").distinct()
+
+
+def _places(postings: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
+    """``document``, ``item``, ``shift``, ``item_at``: for every posting that
+    starts an anchor, the positions of the item that a window holding it covers."""
+    found = []
+    for n_words, others in ((1, F.lit(0)), (2, F.col("next1")), (PHRASE, F.col("next2"))):
+        these = anchors.filter(F.col("n_words") == n_words).select(
+            "item", "item_at", "n_words", F.col("word_id").alias("first"), "others")
+        found.append(postings.join(_small(these), (F.col("word_id") == F.col("first"))
+                                   & (F.col("others") == others))
+                     .select("document", "item", (F.col("at") - F.col("item_at")).alias("shift"),
+                             "item_at", "n_words"))
+    return (found[0].unionByName(found[1]).unionByName(found[2])
+            .select("document", "item", "shift", F.explode(F.sequence(
+                F.col("item_at") + F.col("n_words") - window, F.col("item_at") + window - 1))
+                    .alias("item_at"))
+            .filter("item_at >= 0").distinct())
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -94,28 +126,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     ``document``, ``at``, ``item``, ``item_id``, and whether the word lies in
     an occurrence of a whole window (``exact``) or starts a stretch of window
     length with at least 80 % of its words in place (``near``)."""
-    items = benchmark_words(benchmark)
-    items = materialize(items.withColumn("word_id", F.xxhash64("word"))
-                        .withColumn("token_hash", F.xxhash64("word")), "benchmark_words")
+    items = materialize(benchmark_words(benchmark).withColumn("word_id", F.xxhash64("word")),
+                        "benchmark_words")
     terms = materialize(items.select("word", "word_id").distinct(), "benchmark_terms")
     postings = positional_index(docs, _small(terms))
     counts = postings.groupBy("word_id").agg(F.count(F.lit(1)).alias("n"))
-    rarest = materialize(_rarest(items, counts, window), "benchmark_anchors")
-
-    anchors = _small(rarest.select("item", F.col("at").alias("item_at"), F.col("word_id").alias("w"),
-                                   F.col("following").alias("next_w")))
-    same_next = (F.col("next_w").isNull() | (F.col("following") == F.col("next_w"))
-                 | F.lit(window == 1))
-    places = materialize(
-        postings.join(anchors, (F.col("word_id") == F.col("w")) & same_next)
-        .select("document", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
-        "benchmark_places")
-
-    found = (postings.select("document", "at", "word_id").join(_small(places), "document")
-             .withColumn("item_at", F.col("at") - F.col("shift")))
+    each = items.select("item", "size", "at", "word", "word_id").distinct()
+    anchors = materialize(_anchors(each, counts, window), "benchmark_anchors")
+
     there = _small(items.select("item", "item_id", "size", F.col("at").alias("item_at"), "word_id"))
+    expected = (_places(postings, anchors, window).join(there, ["item", "item_at"])
+                .withColumn("at", F.col("item_at") + F.col("shift")))
     # Repeated rows of one document have the same postings.
-    found = found.join(there, ["item", "item_at", "word_id"]).distinct()
+    found = (postings.select("document", "at", "word_id")
+             .join(expected, ["document", "at", "word_id"]).distinct())
 
     line = Window.partitionBy("document", "item", "item_id", "shift")
     size = F.least(F.col("size"), F.lit(window))
@@ -148,7 +172,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("document"),
                        F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     ids = F.coalesce(F.concat_ws(",", "items"), F.lit(""))
-    return (rows.join(_small(hits), "document", "left")
+    return (rows.join(hits, "document", "left")
             .select("doc_id", "n_words", F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                     F.sha2(ids, 256).alias("items_sha256"),

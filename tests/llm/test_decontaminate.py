@@ -77,3 +77,13 @@ def test_missing_ids_and_empty_tables(spark, make_docs):
     assert got == [("4", 3, 0), ("4", 3, 0), ("None", 0, 0)]
     assert contamination(docs, benchmark.limit(0)).filter("contaminated").count() == 0
     assert contamination(make_docs([]), benchmark).count() == 0
+
+
+def test_a_very_long_document(spark, make_docs):
+    """One text of 300,000 words with the item's words all over it."""
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
+    rng = random.Random(8)
+    filler = rng.choices(item.split(), k=300_000)
+    text = " ".join(filler[:200_000]) + " | " + item + " | " + " ".join(filler[200_000:])
+    rows = contamination(make_docs([text, "short"]), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.n_words, r.n_hit, r.n_items) for r in rows.collect()} == {(0, 300_012, 12, 1), (1, 1, 0, 0)}
