@@ -4,8 +4,9 @@ Merges only ever build tokens of the vocabulary, so two neighbouring bytes
 that are adjacent in no token are never merged: the text can be cut between
 them before encoding. Of these cuts, the ones used are those before ASCII
 white space that follows another character, because there the vocabulary's
-word pattern starts afresh as well. The fragments are encoded independently,
-repeated fragments once, and their ids are concatenated.
+word pattern starts afresh as well, and those inside very long runs of white
+space. The fragments are encoded independently, repeated fragments once, and their
+ids are concatenated.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,15 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 ASCII_SPACE = " \t\n\r\x0b\x0c"
 #: White space beyond ASCII; no cut follows it.
 WIDE_SPACE = r"\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White-space characters in a row up to which no cut is made between them.
+LONG_SPACE = 1000
 #: Fragments remembered per Python worker before the memory starts afresh.
 REMEMBERED = 300_000
 
 
+_LONG_RUN = re.compile(f"[{ASCII_SPACE}]{{{2 * LONG_SPACE},}}")
+
+
 def _byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the vocabulary file:
     visible Latin-1 characters stand for themselves, the rest follow from 256."""
@@ -59,6 +66,8 @@ class ForcedBoundaryBpe:
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
             self._token[i] = token
         self._known: dict[str, bytes] = {}
+        self._vocabulary = vocabulary
+        self._units = self._space_units(ranks)
         self._fragments = re.compile(self._boundaries(ranks)).findall
 
     @property
@@ -82,9 +91,44 @@ class ForcedBoundaryBpe:
         unsure += "".join(set(ASCII_SPACE) - set(cuts)) + WIDE_SPACE + "\ue000-\U0010ffff"
         return f"[{cuts}]*[^{cuts}]+(?:(?<=[{unsure}])[{cuts}]+[^{cuts}]*)*|[{cuts}]+"
 
+    @staticmethod
+    def _space_units(tokens) -> re.Pattern | None:
+        """A pattern for a stretch of ASCII white space that may be cut at its end. Where
+        the only such tokens are doubled characters, they form from the left, so a
+        cut is certain after any number of whole pairs."""
+        several = [t.decode() for t in tokens if len(t) > 1 and not t.strip(ASCII_SPACE.encode())]
+        if any(len(t) != 2 or t[0] != t[1] for t in several):
+            return None
+        return re.compile(f"(?>{'|'.join([*several, f'[{ASCII_SPACE}]'])}){{{LONG_SPACE}}}")
+
+    def _in_parts(self, text: str) -> list[str]:
+        """``text`` cut inside its very long runs of white space, each of which keeps
+        at least its last character with what follows."""
+        parts, done = [], 0
+        for run in _LONG_RUN.finditer(text) if self._units else ():
+            for unit in self._units.finditer(text, run.start(), run.end() - 1):
+                parts.append(text[done:unit.end()])
+                done = unit.end()
+        return [*parts, text[done:]] if done < len(text) else parts
+
+    def _ids(self, text: str) -> np.ndarray:
+        try:
+            return self._engine.encode_to_numpy(text, allowed_special="all").astype("<u4")
+        except ValueError:  # the word pattern gives up on some very long texts without a cut
+            return np.array(self._plain.encode(text, add_special_tokens=False).ids, "<u4")
+
+    @functools.cached_property
+    def _plain(self) -> tokenizers.Tokenizer:
+        plain = tokenizers.Tokenizer.from_str(self._vocabulary)
+        plain.no_truncation()
+        plain.no_padding()
+        return plain
+
     def fragments(self, text: str) -> list[str]:
         """``text`` cut at its certain boundaries."""
-        return self._fragments(text)
+        if not _LONG_RUN.search(text):
+            return self._fragments(text)
+        return [piece for part in self._in_parts(text) for piece in self._fragments(part)]
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -94,14 +138,13 @@ class ForcedBoundaryBpe:
         for text in texts:
             pieces = self.fragments(text)
             for piece in set(pieces).difference(known):
-                known[piece] = np.asarray(
-                    self._engine.encode(piece, allowed_special="all"), "<u4").tobytes()
+                known[piece] = self._ids(piece).tobytes()
             out.append(b"".join(map(known.__getitem__, pieces)))
         return out
 
     def encode_whole(self, text: str) -> bytes:
-        """The same ids, from one pass over the whole text."""
-        return self._engine.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        """The same ids, from one pass over the text with few cuts."""
+        return b"".join(self._ids(part).tobytes() for part in self._in_parts(text))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids given as little-endian unsigned 32-bit integers."""
@@ -160,8 +203,14 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
 
 
 def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Per document the number of ids and SHA-256 digests of the packed ids
-    and of the text decoded from them."""
+    """Per row of ``docs`` the number of ids and SHA-256 digests of the packed ids
+    and of the text decoded from them.
+
+    A null text counts as empty: no ids, and the digests of nothing. A text of any
+    length is encoded whole, in one task. Repeated rows and ids give repeated result rows,
+    a missing id stays missing; an empty table gives an empty one; other columns are
+    ignored.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):

@@ -22,6 +22,20 @@ def test_same_ids_and_text_as_the_plain_encoder():
         assert "".join(bpe.fragments(text)) == text
 
 
+def test_very_long_runs():
+    """Runs far beyond the length that the word pattern can take."""
+    vocabulary = read_vocabulary()
+    plain, bpe = Tokenizer.from_str(vocabulary), ForcedBoundaryBpe(vocabulary)
+    rng = random.Random(3)
+    n = 2_000_001
+    runs = [c * n for c in (" ", "\t", "\n")] + ["".join(rng.choices(" \n\n\n\t\r", k=n))]
+    texts = [f"a{run}b {run[:5001]}\xa0é {run[:3000]}" for run in runs] + ["\xa0" * 1_200_000]
+    for text, ids in zip(texts, bpe.encode_batch(texts)):
+        want = np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert ids == want and bpe.encode_whole(text) == want, repr(text[:5])
+        assert bpe.decode(ids) == text
+
+
 def test_documents_round_trip(corpus):
     texts, docs = corpus
     vocabulary = read_vocabulary()
