@@ -15,8 +15,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.plans import (analytics, approx, audit, changes, dashboard, history, ingest,
-                              integrity, loads, models, reports)
+from fundledger.plans import (analytics, approx, audit, changes, chart, dashboard, history, ingest,
+                              integrity, loads, merging, models, reports)
 from fundledger.operators.materialize import materialize
 from fundledger.schemas import STORED_TABLES
 from fundledger.session import checkpoint_root, new_work_dir
@@ -303,6 +303,25 @@ def load_restart_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
         "movement_id", "audit_id", "action", "user_name", "changed_at", "old_row", "new_row")
 
 
+def merge_duplicate_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the donor map, the next tables and the audit rows of a merge; returns the
+    merged donors with their totals."""
+    t = open_tables(spark, tables_dir)
+    merged = merging.merge_duplicate_donors(t.donor_registry, t.donor_tax_records, t.donor_status_log,
+                                            t.ledger_entries, t.ledger_audit)
+    out = new_work_dir(spark, "merged_donors")
+    for name, table in vars(merged).items():
+        table.write.parquet(f"{out}/{name}")
+    return merging.merged_donor_totals(spark.read.parquet(f"{out}/donor_registry"),
+                                       spark.read.parquet(f"{out}/ledger_entries"))
+
+
+def load_account_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the incoming chart into a new ledger; returns every account with its faults."""
+    store = LedgerStore(spark, new_work_dir(spark, "new_ledger"))
+    return chart.load_account_chart(store, open_tables(spark, tables_dir).account_chart)
+
+
 # Dashboard -----------------------------------------------------------------
 
 def _filtered(spark: SparkSession, tables_dir: str):
