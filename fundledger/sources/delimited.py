@@ -5,21 +5,25 @@ semicolon or tab) and that sometimes start with a byte-order mark. The
 reader:
 
 1. lists the files without reading them (``binaryFile`` without its
-   content column) and sniffs each file's delimiter from the first bytes of
-   its header line, in parallel, one small read per file;
-2. reads each group of files that share a delimiter and a header line
+   content column) and sniffs each file's delimiter from its header line,
+   however long, in parallel, one small read per file;
+2. looks for files with line breaks inside quoted values: only these have lines
+   with an odd number of quotes. They are read by one task each, all others in
+   splits;
+3. reads each group of files that share a delimiter and a header line
    with Spark's CSV source as Latin-1, every column as text, and lines the
    groups up by column name;
-3. repairs names and values (UTF-8 read as Latin-1, see
+4. repairs names and values (UTF-8 read as Latin-1, see
    :func:`fundledger.functions.parsing.repair_mojibake`);
-4. numbers each file's lines in file order (header = line 1) from the scan
-   order, with the range-partitioned positions operator, so no file has to
-   fit in one task.
+5. numbers each file's rows in file order (header = line 1) from the scan
+   order, with the range-partitioned positions operator, so a large file
+   is numbered by many tasks.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import quote, unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +36,27 @@ DELIMITERS = [",", ";", "\t", "|"]
 SNIFF_BYTES = 65536
 
 
+def _header_line(stream) -> str:
+    """The first line, up to a line break outside quotes."""
+    head = b""
+    while chunk := stream.read(SNIFF_BYTES):
+        head += chunk
+        end = head.find(b"\n")
+        while end >= 0 and head.count(b'"', 0, end) % 2:
+            end = head.find(b"\n", end + 1)
+        if end >= 0:
+            return head[:end].decode("latin-1").rstrip("\r")
+    return head.decode("latin-1")
+
+
 def _sniff_partition(batches):
     import pyarrow.fs as pafs
     for batch in batches:
         out = []
         for path in batch["path"]:
-            fs, inner = pafs.FileSystem.from_uri(path)
+            fs, inner = pafs.FileSystem.from_uri(quote(path, safe=":/"))
             with fs.open_input_stream(inner) as stream:
-                head = stream.read(SNIFF_BYTES)
-            line = head.split(b"\n", 1)[0].decode("latin-1").rstrip("\r")
+                line = _header_line(stream)
             counts = {d: line.count(d) for d in DELIMITERS}
             out.append((max(DELIMITERS, key=lambda d: (counts[d], -DELIMITERS.index(d))),
                         line))
@@ -56,6 +72,20 @@ def sniff_delimiters(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     return files.mapInPandas(_sniff_partition, "path string, delimiter string, header string")
 
 
+def _plain_path(path: str) -> str:
+    """A path without what Spark's sources write differently: slashes and escapes."""
+    scheme, colon, rest = path.partition(":")
+    return f"{scheme}{colon}/{unquote(rest).lstrip('/')}"
+
+
+def _with_quoted_breaks(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """Paths of the files that have a line break inside a quoted value."""
+    lines = spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
+    odd = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    found = lines.filter(odd % 2 == 1).select("_metadata.file_path").distinct().collect()
+    return {row["file_path"] for row in found}
+
+
 def repair_name(name: str) -> str:
     """A header name read as Latin-1: repaired, byte-order mark and spaces
     removed."""
@@ -77,13 +107,15 @@ def read_delimited_feed(spark: SparkSession, folder: str, pattern: str = "*",
     text and any of ``null_tokens`` (compared after trimming, such as
     ``NA`` or ``null``) read as NULL.
     """
-    sniffed = sniff_delimiters(spark, folder, pattern).collect()
-    groups: dict[tuple[str, str], list[str]] = {}
+    sniffed = sniff_delimiters(spark, folder, pattern).withColumn("header", F.sha2("header", 256)).collect()
+    broken = {_plain_path(path) for path in _with_quoted_breaks(spark, folder, pattern)}
+    groups: dict[tuple[str, str, bool], list[str]] = {}
     for row in sniffed:
-        groups.setdefault((sep or row["delimiter"], row["header"]), []).append(row["path"])
+        key = (sep or row["delimiter"], row["header"], _plain_path(row["path"]) in broken)
+        groups.setdefault(key, []).append(row["path"])
     parts = []
-    for (delim, _), paths in sorted(groups.items()):
-        raw = (spark.read.option("header", True).option("sep", delim)
+    for (delim, _, multi_line), paths in sorted(groups.items()):
+        raw = (spark.read.option("header", True).option("sep", delim).option("multiLine", multi_line)
                .option("encoding", encoding).option("quote", '"').option("escape", '"')
                .option("inferSchema", False).option("mode", "PERMISSIVE")
                .csv(paths))
@@ -91,7 +123,8 @@ def read_delimited_feed(spark: SparkSession, folder: str, pattern: str = "*",
                  for c in raw.columns]
         scanned = raw.select(
             *[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)],
-            F.col("_metadata.file_name").alias("src_file"),
+            # Spark gives the name as part of a URI.
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("src_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_scan"))
         parts.append(scanned)
