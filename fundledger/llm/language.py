@@ -9,7 +9,6 @@ take each step together, so the loops run over positions, not documents.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,6 @@ UNKNOWN = "und"
 TRAINING_DOCS, TRAINING_WINDOWS = 4000, 6
 #: Windows that are scored at once.
 TOGETHER = 4096
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x):
@@ -184,7 +182,7 @@ def predict_languages(docs: DataFrame, model: ByteTagger | None) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
                 texts = rows.column(1).to_pylist()
-                known = [i for i, t in enumerate(texts) if tagger and t and _LETTER.search(t)]
+                known = [i for i, t in enumerate(texts) if tagger and t and any(map(str.isalpha, t))]
                 names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
                 if known:
                     p = tagger.predict([texts[i].lower().encode() for i in known])

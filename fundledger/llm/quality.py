@@ -189,7 +189,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame,
     about that many. Rows without a label, text or id don't
     count. Without any labels the model finds every document good.
     """
-    chosen = (about(labels, max_rows, "doc_id").filter("quality IS NOT NULL AND doc_id IS NOT NULL")
+    chosen = (about(labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL"), max_rows, "doc_id")
               .groupBy(F.col("doc_id").cast("long").alias("label_id")).agg(F.min("quality").alias("y")))
     # About max_rows pairs of numbers, so their size is bounded.
     rows = (docs.filter("text IS NOT NULL")

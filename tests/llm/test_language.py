@@ -53,6 +53,14 @@ def test_whole_text_counts():
     assert np.allclose(p.sum(1), 1) and not np.allclose(p[0], p[1])
 
 
+def test_only_letters_make_a_language(spark):
+    """Fractions, raised digits and Roman numeral signs are no letters."""
+    docs = spark.createDataFrame([(i, t, ("en", "fr")[i % 2]) for i, t in enumerate(["some text"] * 20 + ["½ ²", "① Ⅷ 7", "é"])],
+                                 "doc_id long, text string, lang string")
+    found = predict_languages(docs, train_language_model(docs)).filter("lang_pred = 'und'").collect()
+    assert {r.doc_id for r in found} == {20, 21}
+
+
 def test_few_labelled_documents_all_count(spark):
     rows = [(i, "some text", ("en", "fr")[i % 2] if i < 20 else None) for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

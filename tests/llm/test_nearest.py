@@ -37,7 +37,7 @@ def clustered():
 
 def test_recall_and_exact_scores(spark, clustered):
     table = spark.createDataFrame([(*r, "x", 1) for r in clustered], SCHEMA)
-    got = by_query(nearest_neighbours(table, table.filter("vec_id % 20 = 0"), leaf_rows=50).collect())
+    got = by_query(nearest_neighbours(table, table.filter("vec_id % 20 = 0")).collect())
     want = plain_search(clustered, range(0, 3000, 20), 20)
     assert got.keys() == want.keys()
     found = np.mean([len({i for i, _ in got[q]} & {i for i, _ in want[q]}) / 20 for q in want])
