@@ -11,6 +11,9 @@
 4. Alignment: the words between and beyond the chain's matches are compared,
    which splits the chain where they mostly differ, and gives each passage's
    ends and the share of equal words.
+5. The first document with a seed may hold only a part of a passage that others share
+   whole. So seeds outside the passages found are matched once more, with the
+   last document before this one that has them, and go through steps 3 and 4 again.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from fundledger.llm.batches import in_small_batches
 from fundledger.operators.materialize import materialize
+from fundledger.session import shuffle_partitions
 from fundledger.sources.tables import read_table
 
 SEED_WORDS, SEED_WINDOW = 5, 16
@@ -40,6 +44,8 @@ LONGEST_GAP = 4096
 #: Rows over which the chains of one source are spread.
 SOURCE_ROWS = 64
 MIN_WORDS, MIN_EQUAL = 50, 0.8
+#: Matches that two documents need in the second round; 50 equal words have as many.
+SECOND_ROUND_MATCHES = 2
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -206,9 +212,38 @@ def _all_seeds(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "seed long, doc_id long, at int")
 
 
-def _chains(matches: DataFrame) -> DataFrame:
-    """Chain the matches of each document, source by source; ``links`` are pairs
-    of packed 32-bit positions. A document has one match per seed at most, so
+def _last_holders(shared: DataFrame) -> DataFrame:
+    """For each row of ``shared`` (``seed``, ``doc_id``, ``at`` and the seed's first holder
+    ``source_id``) the last other document before it that has the seed, unless that is the first
+    holder. Rows are dealt in ranges, so a frequent seed spans many tasks; only the
+    first row of a range may miss its holder."""
+    columns = ["seed", "doc_id", "at", "source_id"]
+
+    def run(batches):
+        context = np.zeros((4, 0), np.int64)
+        for batch in batches:
+            rows = np.hstack([context, np.array([c.to_numpy() for c in batch.columns], np.int64)])
+            seed, doc, at, source = rows
+            if not len(seed):
+                continue
+            starts = np.flatnonzero(np.r_[True, (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1])])
+            before = np.repeat(starts - 1, np.diff(np.r_[starts, len(seed)]))
+            known = (before >= 0) & (seed[before] == seed) & (doc[before] != source)
+            known[:context.shape[1]] = False
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x[known]) for x in (doc, at, doc[before], at[before])],
+                ["doc_id", "at", "source_id", "source_at"])
+            # The last row and the holder before it are all that later rows can need.
+            context = rows[:, [*([starts[-1] - 1] if starts[-1] else []), len(seed) - 1]]
+
+    return (shared.select(*columns).repartitionByRange(shuffle_partitions(shared.sparkSession), *columns[:3])
+            .sortWithinPartitions(*columns[:3])
+            .mapInArrow(run, "doc_id long, at long, source_id long, source_at long"))
+
+
+def _chains(matches: DataFrame, fewest: int) -> DataFrame:
+    """Chain the matches of each document, source by source, if there are at least
+    ``fewest``; ``links`` are pairs of packed 32-bit positions. A document has one match per seed at most, so
     its list is no longer than its text."""
     def run(batches):
         for batch in batches:
@@ -218,7 +253,7 @@ def _chains(matches: DataFrame) -> DataFrame:
                 for source, *match in zip(*(c.to_pylist() for c in found.values.flatten())):
                     by_source[source].append(tuple(match))
                 out += [(doc_id, source, np.array(links, "<i4").tobytes())
-                        for source, pairs in by_source.items() for links in chain(pairs)]
+                        for source, pairs in by_source.items() if len(pairs) >= fewest for links in chain(pairs)]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
                                                  ["doc_id", "source_id", "links"])
@@ -284,10 +319,19 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
              .filter("last > first.doc_id")
              .select("seed", F.col("first.doc_id").alias("source_id"),
                      F.col("first.at").alias("source_at")))
-    matches = (placed.join(first, "seed").filter("doc_id > source_id")
-               .select("doc_id", "at", "source_id", "source_at"))
-    chains = materialize(_chains(matches), "passage_chains")
-    ready = _with_source_words(chains, texts)
+    shared = materialize(placed.join(first, "seed").filter("doc_id > source_id"), "passage_matches")
+    found = materialize(_passages(shared.drop("seed"), texts, min_words, min_equal), "passages")
+    spans = (found.groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.collect_set(F.struct("first_word", "n_words")).alias("_spans")))
+    left_over = (_last_holders(shared).join(spans, F.col("doc_id") == F.col("_id"), "left")
+                 .filter("_spans IS NULL OR NOT exists(_spans, s -> at BETWEEN s.first_word AND s.first_word + s.n_words - 1)")
+                 .select("doc_id", "at", "source_id", "source_at"))
+    return found.unionByName(_passages(left_over, texts, min_words, min_equal, SECOND_ROUND_MATCHES))
+
+
+def _passages(matches: DataFrame, texts: DataFrame, min_words: int, min_equal: float, fewest: int = 1) -> DataFrame:
+    """The passages along ``matches`` (``doc_id``, ``at``, ``source_id``, ``source_at``)."""
+    ready = _with_source_words(materialize(_chains(matches, fewest), "passage_chains"), texts)
     schema = ("doc_id long, first_word long, n_words long, source_id long, "
               "source_first_word long, equal_share double")
 

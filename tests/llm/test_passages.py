@@ -60,6 +60,19 @@ def test_passages_with_many_changed_words(make_docs):
     assert found.count("tenth") >= 54 and found.count("fifth") >= 50
 
 
+def test_passages_whose_parts_occur_earlier_elsewhere(make_docs):
+    """Two documents hold a half each; the first full copy is new, the later two are not."""
+    rng = random.Random(15)
+    texts = [[] for _ in range(5 * 40)]
+    for i in range(40):
+        halves = prose(rng, 40), prose(rng, 40)
+        for k, part in enumerate([halves[0], halves[1], *[halves[0] + halves[1]] * 3]):
+            texts[40 * k + i] = prose(rng, 30) + part + prose(rng, 30)
+    rows = shared_passages(make_docs([" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.first_word, r.n_words) for r in rows} == {(i, 30, 80) for i in range(120, 200)}
+    assert all(80 <= r.source_id < r.doc_id and r.source_id % 40 == r.doc_id % 40 for r in rows)
+
+
 def test_short_pieces_count_together():
     rng = random.Random(13)
     a, b = prose(rng, 40), prose(rng, 40)
