@@ -7,7 +7,8 @@ queue holds the nodes next to those already opened, and the one whose centre has
 the largest inner product with the query is opened next. How many leaves it
 visits is calibrated: sample queries are compared with every vector, and the
 visits are widened until the leaves hold the wanted share of their true
-neighbours. The candidates found are scored exactly.
+neighbours. The first of these leaves give each query its ``k`` best so far; from the
+others only candidates that are no worse are passed on. All are scored exactly.
 
 Equal scores go to the smaller id, so of equal vectors only the ``k + 1`` with the
 smallest ids can be among anyone's ``k`` nearest, and the leaves hold no more of
@@ -32,8 +33,9 @@ from fundledger.sources.tables import read_table
 
 #: Vectors of the sample that the tree is fitted on, and sample queries.
 FIT_ROWS, SAMPLE_QUERIES = 50_000, 300
-#: Children of a node; vectors of the whole table in a leaf; fewest sampled ones in a leaf.
-BRANCHES, LEAF_ROWS, LEAF_SAMPLE = 8, 400, 8
+#: Children of a node. About how many leaves share the vectors: with more of them a
+#: query skips more vectors where these form clusters, but is copied to more leaves.
+BRANCHES, LEAVES = 8, 64
 #: Share of the sample queries' true neighbours that the visited leaves must hold.
 RECALL = 0.95
 #: Most vectors in one row of the index, and most queries compared with them at once.
@@ -105,20 +107,42 @@ def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres ** 2).sum(1) - 2 * (rows @ centres.T)).argmin(1)
 
 
-def best_pairs(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of queries and vectors with their inner products: for each query at least
-    its ``k`` largest, and all that tie with the last. Its own id is left out."""
+def _pairs(query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.ndarray,
+           vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of queries and vectors with their inner products: for each query at least its
+    ``k`` largest, and all that tie with the last, unless below ``least``. Its own id is
+    left out."""
     scores = queries @ vectors.T
     scores[query_ids[:, None] == ids[None, :]] = -np.inf
     n = scores.shape[1]
-    least = np.partition(scores, n - k, axis=1)[:, n - k] if n > k else np.full(len(scores), -np.inf)
+    if n > k:
+        least = np.maximum(least, np.partition(scores, n - k, axis=1)[:, n - k])
     # A matrix product may round equal vectors differently, so near ties stay in.
     scale = np.abs(scores, out=np.zeros_like(scores), where=np.isfinite(scores)).max(1, initial=0)
     q, v = np.nonzero((scores >= (least - 1e-9 * scale)[:, None]) & (scores > -np.inf))
     return q, v, (queries[q] * vectors[v]).sum(1)
 
 
+class BestSoFar:
+    """The ``k`` best vectors of each query, over any number of comparisons."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int):
+        self.query_ids, self.queries, self.least, self.k = query_ids, queries, least.copy(), k
+        self.q, self.ids, self.leaves = (np.zeros(0, np.int64) for _ in range(3))
+        self.scores = np.zeros(0)
+
+    def compare(self, ids: np.ndarray, vectors: np.ndarray, leaf: int = 0) -> None:
+        q, v, scores = _pairs(self.query_ids, self.queries, self.least, ids, vectors, self.k)
+        q, scores = np.append(self.q, q), np.append(self.scores, scores)
+        ids, leaves = np.append(self.ids, ids[v]), np.append(self.leaves, np.full(len(v), leaf))
+        order = np.lexsort((ids, -scores, q))
+        place = np.arange(len(q)) - np.searchsorted(q[order], q[order])
+        order = order[place < self.k]
+        self.q, self.ids, self.leaves, self.scores = q[order], ids[order], leaves[order], scores[order]
+        last = place[place < self.k] == self.k - 1
+        self.least[self.q[last]] = np.maximum(self.least[self.q[last]], self.scores[last])
+
+
 def _packed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of one row's list of ``(id, vector)``."""
     ids, vectors = column.field(0).to_numpy(zero_copy_only=False), column.field(1)
@@ -126,11 +150,12 @@ def _packed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_packs(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows ``(leaf, id, vector)`` in lists of about ``size``, so that a leaf with very
+    """Rows ``(leaf, id, vector, ...)`` in lists of about ``size``, so that a leaf with very
     many is dealt over several rows and tasks."""
     counts = rows.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / size).alias("_packs"))
-    return (rows.join(counts, "leaf").withColumn("_pack", F.pmod(F.xxhash64("id"), "_packs"))
-            .groupBy("leaf", "_pack").agg(F.collect_list(F.struct("id", "vector")).alias(name)).drop("_pack"))
+    columns = [c for c in rows.columns if c != "leaf"]
+    return (rows.join(counts, "leaf").withColumn("pack", F.pmod(F.xxhash64("id"), "_packs"))
+            .groupBy("leaf", "pack").agg(F.collect_list(F.struct(*columns)).alias(name)))
 
 
 def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -142,7 +167,7 @@ def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = RECALL,
                        id_col: str = "vec_id", vector_col: str = "embedding",
-                       leaf_rows: int = LEAF_ROWS) -> DataFrame:
+                       leaves: int = LEAVES) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each row of ``queries`` the ``k`` rows of
     ``vectors`` with the largest inner products among those found, its own id left
     out, equal scores by rising id. Both tables have the columns ``id_col`` and ``vector_col``.
@@ -163,10 +188,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
                        .dropDuplicates(["vector", "id"]), "neighbour_vectors")
     asked = materialize(_usable(queries, id_col, vector_col).filter(same_length).distinct(), "neighbour_queries")
 
-    n = rows.count()
     sample = np.array([r.vector for r in about(rows, FIT_ROWS, "id").select("vector").collect()], float)
-    share = len(sample) / max(n, 1)
-    tree = KMeansTree(sample.reshape(len(sample), usual.n if usual else 1), max(leaf_rows * share, LEAF_SAMPLE if share < 1 else 1))
+    tree = KMeansTree(sample.reshape(len(sample), usual.n if usual else 1), len(sample) / leaves)
     shared = spark.sparkContext.broadcast(tree)
 
     def place(batches):
@@ -178,37 +201,66 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
 
     kind = dict(rows.dtypes)["vector"]
     placed = materialize(rows.mapInArrow(place, f"leaf int, id long, vector {kind}"), "neighbour_leaves")
-    index = materialize(_in_packs(placed, PACK, "stored"), "neighbour_index")
+    index = materialize(_in_packs(placed, PACK, "stored").drop("pack"), "neighbour_index")
     visits = _calibrated_visits(index, about(asked, SAMPLE_QUERIES, "id"), tree, k, recall)
 
+    first = max(1, visits // 8)
+    near = materialize(_search(index, asked.withColumn("least", F.lit(float("-inf"))), shared, 0, first, k),
+                       "neighbours_nearby")
+    least = near.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("least"))
+    again = (asked.join(least.withColumnRenamed("query_id", "id"), "id", "left")
+             .select("id", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least")))
+    return _ranked(near.unionByName(_search(index, again, shared, first, visits, k)), k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+            .filter(F.col("rank") <= k))
+
+
+def _search(index: DataFrame, asked: DataFrame, tree, first: int, last: int, k: int) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` best vectors for each query ``(id, vector,
+    least)``, none below ``least``, in the leaves that its walk through the broadcast ``tree``
+    visits from place ``first`` to ``last``."""
     def walk(batches):
         for batch in batches:
-            found = [shared.value.best_leaves(q, visits)
+            found = [tree.value.best_leaves(q, last)[first:]
                      for q in (_packed(batch.to_struct_array())[1] if batch.num_rows else ())]
-            rows = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))).astype(np.int64))
-            # A few leaves' worth of copies at a time.
+            copies = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))).astype(np.int64))
             leaves = pa.array(np.array([x for leaves in found for x in leaves], np.int32))
-            for at in range(0, len(rows), 10_000):
-                part = batch.take(rows.slice(at, 10_000))
-                yield pa.RecordBatch.from_arrays([leaves.slice(at, 10_000), *part.columns], ["leaf", "id", "vector"])
-
-    kind = dict(asked.dtypes)["vector"]
-    visiting = materialize(asked.mapInArrow(walk, f"leaf int, id long, vector {kind}"), "neighbour_visits")
+            for at in range(0, len(copies), 10_000):
+                part = batch.take(copies.slice(at, 10_000))
+                yield pa.RecordBatch.from_arrays([leaves.slice(at, 10_000), *part.columns],
+                                                 ["leaf", "id", "vector", "least"])
 
     def compare(batches):
+        key, best = None, None
+
+        def result():
+            return pa.RecordBatch.from_arrays(
+                [pa.array(best.query_ids[best.q]), pa.array(best.ids), pa.array(best.scores)],
+                ["query_id", "vec_id", "score"])
+
         for batch in batches:
-            for stored, asking in zip(batch.column(0), batch.column(1)):
-                ids, vectors = _packed(stored.values)
-                query_ids, queries = _packed(asking.values)
-                q, v, scores = best_pairs(query_ids, queries, ids, vectors, k)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids[v]), pa.array(scores)],
-                                                 ["query_id", "vec_id", "score"])
+            for *now, asking, stored in zip(*(c if i > 1 else c.to_pylist() for i, c in enumerate(batch.columns))):
+                if now != key:
+                    if best:
+                        yield result()
+                    least = asking.values.field(2).to_numpy(zero_copy_only=False)
+                    key, best = now, BestSoFar(*_packed(asking.values), least, k)
+                best.compare(*_packed(stored.values))
+        if best:
+            yield result()
 
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (index.join(_in_packs(visiting, QUERY_PACK, "asking"), "leaf").select("stored", "asking")
-            .mapInArrow(compare, "query_id long, vec_id long, score double")
-            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    kind = dict(asked.dtypes)["vector"]
+    visiting = materialize(asked.mapInArrow(walk, f"leaf int, id long, vector {kind}, least double"),
+                           "neighbour_visits")
+    # Rows of one pack of queries follow each other, so they share one result.
+    found = (_in_packs(visiting, QUERY_PACK, "asking").join(index, "leaf")
+             .select("leaf", "pack", "asking", "stored")
+             .mapInArrow(compare, "query_id long, vec_id long, score double"))
+    return _ranked(found, k)
 
 
 def _calibrated_visits(index: DataFrame, sample: DataFrame, tree: KMeansTree, k: int, recall: float) -> int:
@@ -221,18 +273,12 @@ def _calibrated_visits(index: DataFrame, sample: DataFrame, tree: KMeansTree, k:
     shared = index.sparkSession.sparkContext.broadcast((query_ids, queries))
 
     def compare(batches):
-        query_ids, queries = shared.value
-        best = np.zeros((4, 0))
+        best = BestSoFar(*shared.value, np.full(len(shared.value[0]), -np.inf), k)
         for batch in batches:
             for leaf, stored in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids, vectors = _packed(stored.values)
-                q, v, scores = best_pairs(query_ids, queries, ids, vectors, k)
-                best = np.hstack([best, np.array([q, -scores, ids[v], np.full(len(q), leaf)])])
-                best = best[:, np.lexsort(best[2::-1])]
-                place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
-                best = best[:, place < k]
-        yield pa.RecordBatch.from_arrays([pa.array(best[0].astype(np.int32)), pa.array(-best[1]),
-                                          pa.array(best[3].astype(np.int32))], ["q", "score", "leaf"])
+                best.compare(*_packed(stored.values), leaf)
+        yield pa.RecordBatch.from_arrays([pa.array(best.q.astype(np.int32)), pa.array(best.scores),
+                                          pa.array(best.leaves.astype(np.int32))], ["q", "score", "leaf"])
 
     order = Window.partitionBy("q").orderBy(F.desc("score"))
     true = (index.select("leaf", "stored").mapInArrow(compare, "q int, score double, leaf int")
