@@ -58,32 +58,34 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
 
 def positional_index(docs: DataFrame, words: DataFrame) -> DataFrame:
     """Store the postings of all ``words`` in ``docs``: ``word_id``,
-    ``document``, ``at``, and hashes of the next word (``next1``) and of the
-    next two (``next2``)."""
+    ``document``, ``at``, and hashes of the two words after it (``next1``,
+    ``next2``). One hash for each word, as few words make up most of a text and
+    repeated values take little space in the files."""
     tokens = (docs.select(_document_key().alias("document"), words_of(F.col("text")).alias("words"))
               .select("document", "words", F.posexplode("words").alias("at", "token"))
               .select("document", "at", "token", F.get("words", F.col("at") + 1).alias("w1"),
                       F.get("words", F.col("at") + 2).alias("w2")))
     return materialize(tokens.join(words, F.col("token") == F.col("word"))
                        .select("word_id", "document", "at", F.hash("w1").alias("next1"),
-                               F.hash("w1", "w2").alias("next2")), "postings")
+                               F.hash("w2").alias("next2")), "postings")
 
 
 def _anchors(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
     """Cut each window of each item into one part more than words may differ in
     a near match, so one part is whole in any match. For each part, the run of
     ``PHRASE`` words (all of them in a shorter part) that holds the rarest word:
-    ``item``, ``item_at``, ``n_words`` of the run, its first ``word_id`` and a
-    hash of the others."""
+    ``item``, ``item_at``, ``n_words`` of the run, its first ``word_id`` and
+    hashes of the others (0 for a word that the run lacks)."""
     line = Window.partitionBy("item").orderBy("at")
     w1, w2 = F.lead("word", 1).over(line), F.lead("word", 2).over(line)
     n1, n2 = F.lead("n", 1).over(line), F.lead("n", 2).over(line)
     runs = (items.join(counts, "word_id", "left").fillna(0, ["n"])
             .select("item", "size", "at", "word_id", F.array(
-                F.struct(F.col("n").alias("rarest"), F.lit(0).alias("others")),
-                F.struct(F.least("n", n1).alias("rarest"), F.hash(w1).alias("others")),
-                F.struct(F.least("n", n1, n2).alias("rarest"), F.hash(w1, w2).alias("others")))
-                    .alias("runs")))
+                F.struct(F.col("n").alias("rarest"), F.lit(0).alias("next1"), F.lit(0).alias("next2")),
+                F.struct(F.least("n", n1).alias("rarest"), F.hash(w1).alias("next1"),
+                         F.lit(0).alias("next2")),
+                F.struct(F.least("n", n1, n2).alias("rarest"), F.hash(w1).alias("next1"),
+                         F.hash(w2).alias("next2"))).alias("runs")))
     last = F.greatest(F.col("size") - window, F.lit(0))
     size = F.least(F.col("size"), F.lit(window))
     parts = size - F.ceil(size * NEAR) + 1
@@ -99,19 +101,19 @@ def _anchors(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
             .filter(offset + F.col("n_words") <= end)
             .groupBy("item", "start", "part").agg(F.min(F.struct(
                 run["rarest"].alias("rarest"), F.col("at").alias("item_at"), "n_words", "word_id",
-                run["others"].alias("others"))).alias("best")))
-    return best.select("item", "best.item_at", "best.n_words", "best.word_id", "best.others").distinct()
+                run["next1"].alias("next1"), run["next2"].alias("next2"))).alias("best")))
+    return best.select("item", "best.item_at", "best.n_words", "best.word_id", "best.next1",
+                       "best.next2").distinct()
 
 
 def _places(postings: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     """``document``, ``item``, ``shift``, ``item_at``: for every posting that
     starts an anchor, the positions of the item that a window holding it covers."""
     found = []
-    for n_words, others in ((1, F.lit(0)), (2, F.col("next1")), (PHRASE, F.col("next2"))):
-        these = anchors.filter(F.col("n_words") == n_words).select(
-            "item", "item_at", "n_words", F.col("word_id").alias("first"), "others")
-        found.append(postings.join(_small(these), (F.col("word_id") == F.col("first"))
-                                   & (F.col("others") == others))
+    for n_words, same in ((1, ["word_id"]), (2, ["word_id", "next1"]),
+                          (PHRASE, ["word_id", "next1", "next2"])):
+        these = anchors.filter(F.col("n_words") == n_words).select("item", "item_at", "n_words", *same)
+        found.append(postings.join(_small(these), same)
                      .select("document", "item", (F.col("at") - F.col("item_at")).alias("shift"),
                              "item_at", "n_words"))
     return (found[0].unionByName(found[1]).unionByName(found[2])
