@@ -39,6 +39,8 @@ GAP_COST = 0.04
 MARGIN = 256
 #: How far an alignment's score may fall beyond its last match before it ends.
 PATIENCE = 6
+#: Words that are compared one by one before whole stretches are.
+HEAD = 24
 #: Longer stretches between two matches are not compared but for their ends.
 LONGEST_GAP = 4096
 #: Rows over which the chains of one source are spread.
@@ -114,9 +116,20 @@ def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
 def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     """How many words from the start of ``a`` and ``b`` still belong together,
     and how many of them are equal. Stops where misses outweigh matches."""
+    # Most stretches end within a few words, where a plain loop is fastest.
+    score = best = length = same = best_same = 0
+    for i, (x, y) in enumerate(zip(a[:HEAD].tolist(), b[:HEAD].tolist()), 1):
+        if x == y:
+            score, same = score + 1, same + 1
+            if score > best:
+                best, length, best_same = score, i, same
+        else:
+            score -= 1
+            if best - score > PATIENCE:
+                return length, best_same
     n = min(len(a), len(b))
-    if not n:
-        return 0, 0
+    if n <= HEAD:
+        return length, best_same
     equal = a[:n] == b[:n]
     score = np.cumsum(np.where(equal, 1, -1))
     fallen = np.flatnonzero(np.maximum.accumulate(np.maximum(score, 0)) - score > PATIENCE)
@@ -163,7 +176,7 @@ def _pieces(words: np.ndarray, source: np.ndarray, links: list[tuple[int, int]])
         equal += same
         x, y = x1, y1
     right, right_equal = _extend(words[x:], source[y:])
-    return np.array(pieces + [(first, x + right, source_first, equal + right_equal)])
+    return pieces + [(first, x + right, source_first, equal + right_equal)]
 
 
 def align(words: np.ndarray, source: np.ndarray, links: list[tuple[int, int]],
@@ -176,7 +189,9 @@ def align(words: np.ndarray, source: np.ndarray, links: list[tuple[int, int]],
     differ between them than two pieces that are too short could make up for.
     """
     pieces = _pieces(words, source, links)
-    first, end, source_first, equal = pieces.T
+    if pieces[-1][1] - pieces[0][0] < min_words:
+        return []
+    first, end, source_first, equal = np.array(pieces).T
     apart = 2 * min_words * (1 - min_equal) / min_equal
     edges = [0, *(np.flatnonzero(first[1:] - end[:-1] > apart) + 1).tolist(), len(pieces)]
     total, found = np.r_[0, np.cumsum(equal)], []
