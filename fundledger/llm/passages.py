@@ -46,7 +46,7 @@ LONGEST_GAP = 4096
 #: Rows over which the chains of one source are spread.
 SOURCE_ROWS = 64
 MIN_WORDS, MIN_EQUAL = 50, 0.8
-#: Matches that two documents need in the second round; 50 equal words have as many.
+#: Matches that a chain needs in the second round; 50 equal words have as many.
 SECOND_ROUND_MATCHES = 2
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -228,22 +228,22 @@ def _all_seeds(docs: DataFrame) -> DataFrame:
 
 
 def _last_holders(shared: DataFrame) -> DataFrame:
-    """For each row of ``shared`` (``seed``, ``doc_id``, ``at`` and the seed's first holder
-    ``source_id``) the last other document before it that has the seed, unless that is the first
-    holder. Rows are dealt in ranges, so a frequent seed spans many tasks; only the
-    first row of a range may miss its holder."""
-    columns = ["seed", "doc_id", "at", "source_id"]
+    """For each row of ``shared`` (``seed``, ``doc_id``, ``at``; without the seed's first
+    holder) the last other document before it that has the seed. Rows are dealt in
+    ranges, so a frequent seed spans many tasks; only the first row of a range may miss
+    its holder."""
+    columns = ["seed", "doc_id", "at"]
 
     def run(batches):
-        context = np.zeros((4, 0), np.int64)
+        context = np.zeros((3, 0), np.int64)
         for batch in batches:
             rows = np.hstack([context, np.array([c.to_numpy() for c in batch.columns], np.int64)])
-            seed, doc, at, source = rows
+            seed, doc, at = rows
             if not len(seed):
                 continue
             starts = np.flatnonzero(np.r_[True, (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1])])
             before = np.repeat(starts - 1, np.diff(np.r_[starts, len(seed)]))
-            known = (before >= 0) & (seed[before] == seed) & (doc[before] != source)
+            known = (before >= 0) & (seed[before] == seed)
             known[:context.shape[1]] = False
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x[known]) for x in (doc, at, doc[before], at[before])],
@@ -251,14 +251,14 @@ def _last_holders(shared: DataFrame) -> DataFrame:
             # The last row and the holder before it are all that later rows can need.
             context = rows[:, [*([starts[-1] - 1] if starts[-1] else []), len(seed) - 1]]
 
-    return (shared.select(*columns).repartitionByRange(shuffle_partitions(shared.sparkSession), *columns[:3])
-            .sortWithinPartitions(*columns[:3])
+    return (shared.select(*columns).repartitionByRange(shuffle_partitions(shared.sparkSession), *columns)
+            .sortWithinPartitions(*columns)
             .mapInArrow(run, "doc_id long, at long, source_id long, source_at long"))
 
 
 def _chains(matches: DataFrame, fewest: int) -> DataFrame:
-    """Chain the matches of each document, source by source, if there are at least
-    ``fewest``; ``links`` are pairs of packed 32-bit positions. A document has one match per seed at most, so
+    """Chain the matches of each document, source by source. Chains have at least
+    ``fewest`` matches; ``links`` are pairs of packed 32-bit positions. A document has one match per seed at most, so
     its list is no longer than its text."""
     def run(batches):
         for batch in batches:
@@ -268,7 +268,8 @@ def _chains(matches: DataFrame, fewest: int) -> DataFrame:
                 for source, *match in zip(*(c.to_pylist() for c in found.values.flatten())):
                     by_source[source].append(tuple(match))
                 out += [(doc_id, source, np.array(links, "<i4").tobytes())
-                        for source, pairs in by_source.items() if len(pairs) >= fewest for links in chain(pairs)]
+                        for source, pairs in by_source.items() if len(pairs) >= fewest
+                        for links in chain(pairs) if len(links) >= fewest]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
                                                  ["doc_id", "source_id", "links"])
@@ -330,15 +331,16 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
              .select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")))
     placed = materialize(_all_seeds(texts), "passage_seeds")
     first = (placed.groupBy("seed")
-             .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+             .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"),
+                  (F.count(F.lit(1)) > 2).alias("more"))
              .filter("last > first.doc_id")
-             .select("seed", F.col("first.doc_id").alias("source_id"),
+             .select("seed", "more", F.col("first.doc_id").alias("source_id"),
                      F.col("first.at").alias("source_at")))
     shared = materialize(placed.join(first, "seed").filter("doc_id > source_id"), "passage_matches")
-    found = materialize(_passages(shared.drop("seed"), texts, min_words, min_equal), "passages")
+    found = materialize(_passages(shared.drop("seed", "more"), texts, min_words, min_equal), "passages")
     spans = (found.groupBy(F.col("doc_id").alias("_id"))
              .agg(F.collect_set(F.struct("first_word", "n_words")).alias("_spans")))
-    left_over = (_last_holders(shared).join(spans, F.col("doc_id") == F.col("_id"), "left")
+    left_over = (_last_holders(shared.filter("more")).join(spans, F.col("doc_id") == F.col("_id"), "left")
                  .filter("_spans IS NULL OR NOT exists(_spans, s -> at BETWEEN s.first_word AND s.first_word + s.n_words - 1)")
                  .select("doc_id", "at", "source_id", "source_at"))
     return found.unionByName(_passages(left_over, texts, min_words, min_equal, SECOND_ROUND_MATCHES))
