@@ -24,6 +24,7 @@ from fundledger.sources import exports
 from fundledger.sources.store import LedgerStore
 from fundledger.sources.tables import open_tables
 from fundledger.streaming import feeds
+from fundledger.streaming.awaiting import AwaitingStream
 
 
 # Reports -----------------------------------------------------------------
@@ -513,6 +514,24 @@ def audit_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         f"{root}/partials", f"{root}/checkpoint")
 
 
+def stream_await_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feeds' movements as streams, each once its donor or supplier is registered;
+    returns every movement and whether it is still held back."""
+    root = new_work_dir(spark, "await_parties")
+
+    def stream(name: str) -> DataFrame:
+        schema = spark.read.parquet(f"{tables_dir}/{name}.parquet").schema
+        return (spark.readStream.schema(schema).option("maxFileAge", feeds.ANY_AGE)
+                .parquet(f"{tables_dir}/{name}.parque[t]"))
+
+    loader = AwaitingStream(spark, LedgerStore(spark, f"{root}/store", snapshot_dir=tables_dir),
+                            stream("donation_feed"), stream("payment_feed"),
+                            stream("donor_registry"), stream("supplier_registry"),
+                            f"{root}/checkpoint")
+    loader.run()
+    return loader.movements()
+
+
 # Models --------------------------------------------------------------------
 
 def donor_lapse_model(spark: SparkSession, tables_dir: str) -> DataFrame:
