@@ -15,8 +15,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.plans import (analytics, approx, audit, changes, chart, dashboard, history, ingest,
-                              integrity, loads, merging, models, reports)
+from fundledger.plans import (analytics, approx, audit, changes, chart, dashboard, feed_updates,
+                              history, ingest, integrity, loads, merging, models, period_counts,
+                              reports)
 from fundledger.operators.materialize import materialize
 from fundledger.schemas import STORED_TABLES
 from fundledger.session import checkpoint_root, new_work_dir
@@ -417,6 +418,11 @@ def running_cash_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.running_cash_balance(open_tables(spark, tables_dir).ledger_entries)
 
 
+def account_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return analytics.account_book(t.ledger_entries, t.account_chart)
+
+
 def movement_fingerprint_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.movement_fingerprint_collisions(
         open_tables(spark, tables_dir).ledger_entries)
@@ -483,6 +489,15 @@ def approx_heavy_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_heavy_donors(open_tables(spark, tables_dir).donation_feed)
 
 
+def party_counts_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary per day with movements and answer every span of months from them."""
+    ledger = open_tables(spark, tables_dir).ledger_entries
+    daily = materialize(period_counts.daily_parties(ledger), "daily_parties")
+    blocks = materialize(period_counts.day_blocks(daily), "party_blocks")
+    counts = period_counts.parties_in_periods(blocks, period_counts.month_periods(daily))
+    return counts.select("first_month", "last_month", "donors", "suppliers")
+
+
 # The incremental load ------------------------------------------------------
 
 def ledger_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,6 +508,23 @@ def ledger_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.IncrementalLoad(spark, store, t.donation_feed, t.payment_feed).run()
 
 
+def recover_skipped_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    store = LedgerStore(spark, new_work_dir(spark, "ledger_store"), snapshot_dir=tables_dir)
+    return feed_updates.recover_skipped_movements(store, t.donation_feed, t.payment_feed)
+
+
+def update_party_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the next party registries; returns every value that changed."""
+    t = open_tables(spark, tables_dir)
+    updates = feed_updates.update_party_details(t.donation_feed, t.payment_feed, t.donor_registry,
+                                                t.supplier_registry)
+    out = new_work_dir(spark, "party_details")
+    for name, table in vars(updates).items():
+        table.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/changes")
+
+
 def _version() -> str:
     return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 

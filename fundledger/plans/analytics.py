@@ -114,6 +114,38 @@ def running_cash_balance(ledger: DataFrame) -> DataFrame:
             .orderBy("movement_date"))
 
 
+def account_book(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account's movements in date order, numbered, with its running balance.
+
+    Balances at the start of each day come from daily totals per account, so that only the
+    movements of one account and day are ordered together, however busy the account.
+    """
+    money = "decimal(38,2)"
+    def side(kind: str) -> F.Column:
+        return F.when(F.col("movement_type") == kind, F.col("amount")).otherwise(0).cast("decimal(15,2)")
+
+    lines = ledger.select("account_no", "movement_id", "movement_date", "concept",
+                          side(INCOME).alias("income"), side(EXPENSE).alias("expense"))
+    net = (F.col("income") - F.col("expense")).cast(money)
+    day = ["account_no", "movement_date"]
+    earlier = Window.partitionBy("account_no").orderBy("movement_date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = (lines.groupBy(*day).agg(F.count(F.lit(1)).alias("n"), F.sum(net).cast(money).alias("net"))
+              .select(F.col("account_no").alias("_account"), F.col("movement_date").alias("_day"),
+                      F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_n"),
+                      F.coalesce(F.sum("net").over(earlier), F.lit(0)).cast(money).alias("_balance")))
+    within = Window.partitionBy(*day).orderBy("movement_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = lines.withColumn("_k", F.row_number().over(within)).withColumn("_sum", F.sum(net).over(within))
+    names = accounts.select("account_no", "account_name")
+    return (ranked.join(before, ranked["account_no"].eqNullSafe(before["_account"])
+                        & ranked["movement_date"].eqNullSafe(before["_day"]))
+            .join(names, "account_no", "left")
+            .select("account_no", (F.col("_n") + F.col("_k")).cast("long").alias("entry_no"),
+                    "account_name", "movement_id", "movement_date", "concept", "income", "expense",
+                    (F.col("_balance") + F.col("_sum")).cast(money).alias("balance")))
+
+
 def movement_fingerprint_collisions(ledger: DataFrame) -> DataFrame:
     """Stored movements sharing the load fingerprint (date, amount, account,
     type); ``n_parties`` counts the distinct counterparties among them."""
@@ -584,3 +616,15 @@ SELECT request_id, donor_id, last_income,
             ELSE 'Activo Dormido' END AS classification
 FROM r
 """
+
+
+ACCOUNT_BOOK_SQL = """
+WITH lines AS (
+    SELECT *, CASE WHEN movement_type = 'INGRESO' THEN amount ELSE 0 END AS income,
+           CASE WHEN movement_type = 'EGRESO' THEN amount ELSE 0 END AS expense
+    FROM ledger_entries)
+SELECT l.account_no, row_number() OVER book AS entry_no, account_name, movement_id, movement_date,
+       concept, income, expense, sum(income - expense) OVER book AS balance
+FROM lines l LEFT JOIN account_chart c ON c.account_no = l.account_no
+WINDOW book AS (PARTITION BY l.account_no ORDER BY movement_date, movement_id ROWS UNBOUNDED PRECEDING)
+"""

@@ -313,7 +313,7 @@ def _sql_yes_no(x: str) -> str:
     return f"(CASE upper({_sql_trim(x)}) WHEN 'SI' THEN true WHEN 'NO' THEN false END)"
 
 
-_SQL_MOVES = f"""
+MOVES_SQL = f"""
   SELECT 'donation' AS feed, 0 AS feed_rank, src_file, line_no, 'INGRESO' AS movement_type,
          donor_no AS donor_id, CAST(NULL AS VARCHAR) AS supplier_id,
          {_sql_account('account_no')} AS account_no,
@@ -328,7 +328,7 @@ _SQL_MOVES = f"""
 """
 
 _SQL_NEW_MOVES = f"""
-  SELECT m.* FROM ({_SQL_MOVES}) m
+  SELECT m.* FROM ({MOVES_SQL}) m
   WHERE m.movement_date IS NOT NULL AND m.amount IS NOT NULL AND m.account_no IS NOT NULL
     AND m.amount > 0
     AND NOT EXISTS (SELECT 1 FROM ledger_entries l
@@ -356,7 +356,7 @@ SELECT DISTINCT feed, src_file, line_no,
             WHEN account_no IS NULL THEN 'no_account'
             WHEN amount <= 0 THEN 'non_positive_amount'
             ELSE 'already_stored' END AS reason
-FROM ({_SQL_MOVES}) m
+FROM ({MOVES_SQL}) m
 WHERE movement_date IS NULL OR amount IS NULL OR account_no IS NULL OR amount <= 0
    OR EXISTS (SELECT 1 FROM ledger_entries l
               WHERE l.movement_date = m.movement_date AND l.amount = m.amount

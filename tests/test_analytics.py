@@ -30,6 +30,7 @@ CASES = [
     ("review_deactivation_requests", analytics.REVIEW_DEACTIVATION_REQUESTS_SQL),
     ("ledger_restatement", audit.LEDGER_RESTATEMENT_SQL),
     ("donor_lybunt_sybunt", analytics.DONOR_LYBUNT_SYBUNT_SQL),
+    ("account_book", analytics.ACCOUNT_BOOK_SQL),
     ("donor_upgrade_downgrade", analytics.DONOR_UPGRADE_DOWNGRADE_SQL),
 ]
 
