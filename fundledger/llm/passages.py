@@ -39,8 +39,6 @@ GAP_COST = 0.04
 MARGIN = 256
 #: How far an alignment's score may fall beyond its last match before it ends.
 PATIENCE = 6
-#: Words that are compared one by one before whole stretches are.
-HEAD = 24
 #: Longer stretches between two matches are not compared but for their ends.
 LONGEST_GAP = 4096
 #: Rows over which the chains of one source are spread.
@@ -116,28 +114,19 @@ def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
 def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     """How many words from the start of ``a`` and ``b`` still belong together,
     and how many of them are equal. Stops where misses outweigh matches."""
-    # Most stretches end within a few words, where a plain loop is fastest.
-    score = best = length = same = best_same = 0
-    for i, (x, y) in enumerate(zip(a[:HEAD].tolist(), b[:HEAD].tolist()), 1):
-        if x == y:
-            score, same = score + 1, same + 1
-            if score > best:
-                best, length, best_same = score, i, same
-        else:
-            score -= 1
-            if best - score > PATIENCE:
-                return length, best_same
     n = min(len(a), len(b))
-    if n <= HEAD:
-        return length, best_same
-    equal = a[:n] == b[:n]
-    score = np.cumsum(np.where(equal, 1, -1))
-    fallen = np.flatnonzero(np.maximum.accumulate(np.maximum(score, 0)) - score > PATIENCE)
-    upto = fallen[0] if len(fallen) else n
-    if not upto or score[:upto].max() <= 0:
-        return 0, 0
-    length = int(score[:upto].argmax()) + 1
-    return length, int(equal[:length].sum())
+    misses = (a[:n] != b[:n]).nonzero()[0].tolist()
+    best = length = 0
+    for missed, at in enumerate(misses):
+        score = at - 2 * missed
+        if score > best:
+            best, length = score, at
+        if best - score >= PATIENCE:
+            break
+    else:
+        if n - 2 * len(misses) > best:
+            best, length = n - 2 * len(misses), n
+    return length, (length + best) // 2
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -191,6 +180,10 @@ def align(words: np.ndarray, source: np.ndarray, links: list[tuple[int, int]],
     pieces = _pieces(words, source, links)
     if pieces[-1][1] - pieces[0][0] < min_words:
         return []
+    if len(pieces) == 1:
+        first, end, source_first, equal = pieces[0]
+        share = equal / (end - first)
+        return [(first, end, source_first, share)] if equal >= min_equal * (end - first) else []
     first, end, source_first, equal = np.array(pieces).T
     apart = 2 * min_words * (1 - min_equal) / min_equal
     edges = [0, *(np.flatnonzero(first[1:] - end[:-1] > apart) + 1).tolist(), len(pieces)]
