@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from fundledger.functions.parsing import month_start
 from fundledger.operators.materialize import materialize
 from fundledger.schemas import INCOME
+from fundledger.session import new_work_dir
 
 UNIDENTIFIED_INCOME = "419900"
 
@@ -77,7 +78,7 @@ def lapse_features(ledger: DataFrame, donors: DataFrame, status: DataFrame,
         "donor_id", "n_year", "n_all", "months_year",
         F.datediff(c, "_last").cast("double").alias("recency_days"),
         F.datediff(c, "_first").cast("double").alias("tenure_days"),
-        F.log1p(F.col("_total_year").cast("double")).alias("log_total_year"),
+        F.log1p(F.greatest(F.col("_total_year").cast("double"), F.lit(0.0))).alias("log_total_year"),
         F.log1p(F.greatest(F.col("_mean"), F.lit(0.0))).alias("log_mean_amount"))
         .join(donors.select("donor_id", "donor_type"), "donor_id", "left")
         .join(_status_on(status, cut), "donor_id", "left"))
@@ -110,6 +111,15 @@ def _classifier_pipeline(numeric: list[str], categorical: list[str], label: str,
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
 
 
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit a classifier pipeline. The classifier is stored and read back without its training
+    summary, which holds the session and can't always be sent to the tasks."""
+    *before, classifier = pipeline.fit(train).stages
+    path = new_work_dir(train.sparkSession, "classifier")
+    classifier.save(path)
+    return PipelineModel([*before, LogisticRegressionModel.load(path)])
+
+
 def donor_lapse_model(ledger: DataFrame, donors: DataFrame, status: DataFrame,
                       train_cut: dt.date = dt.date(2023, 7, 1),
                       score_cut: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
@@ -120,7 +130,7 @@ def donor_lapse_model(ledger: DataFrame, donors: DataFrame, status: DataFrame,
              .join(lapse_labels(ledger, train_cut), "donor_id", "left")
              .withColumn("label", F.when(F.col("_gave").isNull(), 1.0).otherwise(0.0)))
     train = materialize(train, "lapse_training")  # read again by every fitting step
-    model = _classifier_pipeline(LAPSE_NUMERIC, LAPSE_CATEGORICAL, "label").fit(train)
+    model = _fit(_classifier_pipeline(LAPSE_NUMERIC, LAPSE_CATEGORICAL, "label"), train)
     scored = model.transform(lapse_features(ledger, donors, status, score_cut))
     return scored.select("donor_id",
                          vector_to_array("probability")[1].alias("lapse_probability"))
@@ -174,8 +184,8 @@ def train_account_model(labelled: DataFrame, donors: DataFrame, status: DataFram
     numeric = ["log_amount", "month_of_year"]
     train = materialize(feats.withColumn("label", label[F.col("account_no")])
                         .select("label", *numeric, *ACCOUNT_CATEGORICAL), "account_training")
-    return _classifier_pipeline(numeric, ACCOUNT_CATEGORICAL, "label",
-                                family="multinomial").fit(train)
+    return _fit(_classifier_pipeline(numeric, ACCOUNT_CATEGORICAL, "label", family="multinomial"),
+                train)
 
 
 def predict_accounts(model, rows: DataFrame, donors: DataFrame, status: DataFrame,

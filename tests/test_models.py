@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledger_checks import data_dir
@@ -69,6 +70,24 @@ def test_models_run_after_a_dashboard_refresh(spark):
     assert jobs.donor_lapse_model(spark, d).count() >= 0
 
 
+def test_models_run_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    d = data_dir("sf0.001")
+    assert jobs.donor_lapse_model(spark, d).agg(F.sum("lapse_probability")).first()[0] > 0
+    assert jobs.income_account_suggestion(spark, d).agg(F.sum("confidence")).first()[0] > 0
+
+
+def test_lapse_model_takes_donors_with_more_refunds_than_gifts(spark):
+    t = open_tables(spark, data_dir("sf0.001"))
+    refunded = F.pmod(F.xxhash64("donor_id"), F.lit(4)) == 0
+    ledger = t.ledger_entries.withColumn("amount", F.when(refunded, -F.col("amount")).otherwise(F.col("amount")))
+    scores = models.donor_lapse_model(ledger, t.donor_registry, t.donor_status_log)
+    assert scores.filter(refunded).count() > 0
+    assert scores.filter("lapse_probability BETWEEN 0 AND 1").count() == scores.count()
+
+
 def test_forecast_backtest_beats_last_year_mean(spark):
     from fundledger.plans.models import monthly_income, monthly_income_forecast
     t = open_tables(spark, data_dir("sf0.1"))
