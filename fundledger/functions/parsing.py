@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from fundledger.schemas import MONEY
 
-# Unicode white space at either end (tabs and no-break spaces included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# All Unicode white space (tabs and no-break spaces included).
+_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
+          "\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 _ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _US_DATE = r"^\d{2}/\d{2}/\d{4}$"
@@ -29,7 +30,7 @@ def _col(c) -> Column:
 
 def trim_unicode(c) -> Column:
     """Remove Unicode white space at both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(_SPACE))
 
 
 def parse_feed_date(c) -> Column:

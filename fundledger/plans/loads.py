@@ -42,42 +42,45 @@ def repair_feed_text(feed: DataFrame, keep: tuple[str, ...] = ("src_file",)) ->
 
 # Movements -----------------------------------------------------------------
 
-def _raw_map(feed: DataFrame) -> list:
-    cols = [c for c in feed.columns if c not in FILE_ORDER]
-    return [F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c))]).alias("raw")]
+def _text_columns(feed: DataFrame) -> list[str]:
+    return [c for c in feed.columns if c not in FILE_ORDER]
+
+
+def _text_map(feed: DataFrame) -> F.Column:
+    """The struct ``raw`` of a line's text columns as a map by column name."""
+    return F.create_map(*[x for c in _text_columns(feed) for x in (F.lit(c), F.col("raw")[c])]).alias("raw")
+
+
+def _parsed(feed: DataFrame, raw: bool, date: str, **values) -> DataFrame:
+    """A feed's lines as movements. The typed values are generated as one row per line:
+    filters then use the parsed values, where else they would parse the text again."""
+    typed = F.struct(clean_account("account_no").alias("account_no"),
+                     parse_feed_date(date).alias("movement_date"), parse_amount("amount").alias("amount"))
+    lines = feed.select(
+        *FILE_ORDER, *([F.struct(*_text_columns(feed)).alias("raw")] if raw else []),
+        *[v.alias(name) for name, v in values.items()], F.inline(F.array(typed)))
+    return lines.select(*FILE_ORDER, *(["raw"] if raw else []), *MOVEMENT_OUT[2:])
 
 
 def parsed_income(donations: DataFrame, raw: bool = False) -> DataFrame:
     """Donation lines as typed income movements (parse failures are NULL);
-    with ``raw``, the line's text columns come along as a map."""
-    return donations.select(
-        "src_file", "line_no", *(_raw_map(donations) if raw else []),
-        F.lit(INCOME).alias("movement_type"),
-        F.col("donor_no").alias("donor_id"),
-        F.lit(None).cast("string").alias("supplier_id"),
-        clean_account("account_no").alias("account_no"),
-        parse_feed_date("donation_date").alias("movement_date"),
-        parse_amount("amount").alias("amount"),
-        F.lit(INCOME_CONCEPT).alias("concept"))
+    with ``raw``, the line's text columns come along as a struct."""
+    return _parsed(donations, raw, "donation_date", movement_type=F.lit(INCOME),
+                   donor_id=F.col("donor_no"), supplier_id=F.lit(None).cast("string"),
+                   concept=F.lit(INCOME_CONCEPT))
 
 
 def parsed_expense(payments: DataFrame, raw: bool = False) -> DataFrame:
     """Payment lines as typed expense movements (parse failures are NULL)."""
-    return payments.select(
-        "src_file", "line_no", *(_raw_map(payments) if raw else []),
-        F.lit(EXPENSE).alias("movement_type"),
-        F.lit(None).cast("string").alias("donor_id"),
-        F.col("supplier_no").alias("supplier_id"),
-        clean_account("account_no").alias("account_no"),
-        parse_feed_date("payment_date").alias("movement_date"),
-        parse_amount("amount").alias("amount"),
-        F.lit(EXPENSE_CONCEPT).alias("concept"))
-
-
-def feed_movements(donations: DataFrame, payments: DataFrame, raw: bool = False) -> DataFrame:
+    return _parsed(payments, raw, "payment_date", movement_type=F.lit(EXPENSE),
+                   donor_id=F.lit(None).cast("string"), supplier_id=F.col("supplier_no"),
+                   concept=F.lit(EXPENSE_CONCEPT))
+
+
+def feed_movements(donations: DataFrame, payments: DataFrame) -> DataFrame:
     """Both feeds as one typed movement stream, income first."""
-    return union_ledger(parsed_income(donations, raw).withColumn("feed", F.lit("donation")),
-                        parsed_expense(payments, raw).withColumn("feed", F.lit("payment")))
+    return union_ledger(parsed_income(donations).withColumn("feed", F.lit("donation")),
+                        parsed_expense(payments).withColumn("feed", F.lit("payment")))
 
 
 def valid_movements(moves: DataFrame) -> DataFrame:
@@ -103,7 +106,11 @@ def load_movements(donations: DataFrame, payments: DataFrame,
                    ledger: DataFrame) -> DataFrame:
     """New movements: parsed, filtered, and not matching a stored movement's
     (date, amount, account, type). Repeated lines inside the feeds are kept."""
-    moves = valid_movements(feed_movements(donations, payments))
+    return new_movements(valid_movements(feed_movements(donations, payments)), ledger)
+
+
+def new_movements(moves: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The valid movements ``moves`` that match no stored one."""
     new = moves.join(stored_fingerprints(ledger, moves), FINGERPRINT, "left_anti")
     return new.select(*MOVEMENT_OUT, "feed")
 
@@ -128,18 +135,24 @@ def feed_rejects(donations: DataFrame, payments: DataFrame, ledger: DataFrame,
     """Every feed line that would not become a movement, with the first
     failing reason. With ``raw``, the line's text columns come along as a
     map (for a quarantine). Copies of a line are one line."""
-    moves = feed_movements(donations, payments, raw)
-    stored = stored_fingerprints(ledger).withColumn("_stored", F.lit(True))
-    flagged = moves.join(stored, FINGERPRINT, "left")
-    reason = (F.when(F.col("movement_date").isNull(), F.lit("bad_date"))
-               .when(F.col("amount").isNull(), F.lit("bad_amount"))
-               .when(F.col("account_no").isNull(), F.lit("no_account"))
-               .when(F.col("amount") <= 0, F.lit("non_positive_amount"))
-               .when(F.col("_stored"), F.lit("already_stored")))
-    keys = ["feed", "src_file", "line_no"]
-    out = (flagged.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-           .select(*keys, "reason", *(["raw"] if raw else [])))
-    return out.dropDuplicates(keys) if raw else out.distinct()
+    stored = stored_fingerprints(ledger)
+    fault = (F.when(F.col("movement_date").isNull(), F.lit("bad_date"))
+              .when(F.col("amount").isNull(), F.lit("bad_amount"))
+              .when(F.col("account_no").isNull(), F.lit("no_account"))
+              .when(F.col("amount") <= 0, F.lit("non_positive_amount")))
+    out = []
+    for name, feed, parsed in (("donation", donations, parsed_income), ("payment", payments, parsed_expense)):
+        lines = parsed(feed, raw).withColumn("reason", fault)
+        # Only lines without a fault of their own are compared with the ledger.
+        repeated = (lines.filter("reason IS NULL").join(stored, FINGERPRINT, "left_semi")
+                    .withColumn("reason", F.lit("already_stored")))
+        text = [F.col("raw")] if raw else []
+        found = (lines.filter("reason IS NOT NULL").select(*FILE_ORDER, "reason", *text)
+                 .unionByName(repeated.select(*FILE_ORDER, "reason", *text)))
+        found = found.dropDuplicates(FILE_ORDER) if raw else found.distinct()
+        out.append(found.select(F.lit(name).alias("feed"), *FILE_ORDER, "reason",
+                                *([_text_map(feed)] if raw else [])))
+    return out[0].unionByName(out[1])
 
 
 # Parties -------------------------------------------------------------------
