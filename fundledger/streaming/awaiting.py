@@ -1,77 +1,37 @@
 """Movements that wait for their donor or supplier, with Structured Streaming.
 
-Both feeds and both party registries are read as streams, in any order of arrival. A
-movement whose party is registered goes to the ledger at once. Any other is kept in the
-stream's state until its party arrives, however late that is, and then goes to the
-ledger too. Appended movements leave the state, so it holds only what still waits and one
-mark per registered party.
-
-The state is part of the stream's checkpoint and survives a restart. A micro-batch that
-runs again after a stop is known by its number and not appended a second time.
+Both feeds and both party registries are read as one stream, in any order of arrival. A
+movement whose party is registered goes to the ledger at once. Any other waits until its
+party arrives, however late that is, and then goes to the ledger too.
+
+What has arrived is kept in the store as committed batches: the parties, each once, and
+the movements, marked if they had to wait. A micro-batch joins its movements with all
+parties, and the waiting ones only with parties that are new in it, so the work is done
+by joins of whole tables and not party by party. A movement is held while its party is
+missing. All steps of a micro-batch are known by its number, so one that runs again after a
+stop takes up at the first step that is missing and appends nothing twice.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import types as T
 
-from fundledger.operators.materialize import materialize
 from fundledger.plans import loads
-from fundledger.schemas import EXPENSE, INCOME
-from fundledger.sources.store import LedgerStore
-from fundledger.streaming.feeds import FeedStream
-
-#: A party's movements are spread over this many state entries, so that no task
-#: holds all those of one busy (or missing) party.
-SPREAD = 4
-#: Waiting movements leave the state in pieces of this many rows.
-PIECE = 10_000
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-KEYS = ["movement_type", "party_id", "share"]
-MOVEMENT = ("src_file string, line_no long, movement_type string, donor_id string, "
-            "supplier_id string, account_no string, movement_date date, amount decimal(15,2), "
-            "concept string")
-
-
-class HoldUntilRegistered(StatefulProcessor):
-    """Passes on a party's movements once the party is known. Input rows hold a
-    movement as JSON, or NULL for the party itself."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.registered = handle.getValueState("registered", "seen boolean")
-        self.waiting = handle.getListState("waiting", "movement string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        known = self.registered.exists()
-        for batch in rows:
-            moves = batch["movement"].dropna()
-            if not known and len(moves) < len(batch):
-                known = True
-                self.registered.update((True,))
-                yield from self._release()
-            if known:
-                yield pd.DataFrame({"movement": moves})
-            elif len(moves):
-                self.waiting.appendList([(m,) for m in moves])
-
-    def _release(self) -> Iterator[pd.DataFrame]:
-        piece = []
-        for (movement,) in self.waiting.get():
-            piece.append(movement)
-            if len(piece) == PIECE:
-                yield pd.DataFrame({"movement": piece})
-                piece = []
-        yield pd.DataFrame({"movement": pd.Series(piece, dtype=object)})
-        self.waiting.clear()
-
-    def close(self) -> None:
-        pass
+from fundledger.schemas import EXPENSE, INCOME, LEDGER_ENTRIES
+from fundledger.sources.store import LedgerStore, read_committed
+from fundledger.streaming.feeds import FeedStream, raw_lines
+
+PARTY = ["movement_type", "party_id"]
+PARTY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PARTY])
+MOVEMENT_SCHEMA = T.StructType(
+    [T.StructField("src_file", T.StringType()), T.StructField("line_no", T.LongType()),
+     *[f for f in LEDGER_ENTRIES.fields if f.name != "movement_id"],
+     T.StructField("party_id", T.StringType()), T.StructField("waits", T.BooleanType())])
 
 
 class AwaitingStream(FeedStream):
@@ -90,57 +50,71 @@ class AwaitingStream(FeedStream):
         self.donations, self.payments = donations, payments
         self.donors, self.suppliers = donors, suppliers
         self.checkpoint = checkpoint
-
-    def _released(self) -> DataFrame:
-        """The stream of movements whose party is known."""
-        moves = loads.valid_movements(loads.feed_movements(self.donations, self.payments))
-        known = loads.stored_fingerprints(self.store.read_without("ledger_entries", "stream-"))
-        new = moves.join(known, loads.FINGERPRINT, "left_anti")
-        share = F.pmod(F.xxhash64("src_file", "line_no"), F.lit(SPREAD)).cast("int")
-        fields = [f.split()[0] for f in MOVEMENT.split(", ")]
-        movements = new.select(
-            "movement_type", F.coalesce("donor_id", "supplier_id").alias("party_id"),
-            share.alias("share"), F.to_json(F.struct(*fields)).alias("movement"))
-        shares = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share")
-        parties = [df.filter(F.col(key).isNotNull()).select(
-                       F.lit(kind).alias("movement_type"), F.col(key).alias("party_id"), shares,
-                       F.lit(None).cast("string").alias("movement"))
-                   for df, key, kind in ((self.donors, "donor_id", INCOME),
-                                         (self.suppliers, "supplier_id", EXPENSE))]
-        return (movements.unionByName(parties[0]).unionByName(parties[1]).groupBy(*KEYS)
-                .transformWithStateInPandas(HoldUntilRegistered(), "movement string",
-                                            outputMode="Append", timeMode="None"))
+        self._parties = f"{store.root}/arrived_parties"
+        self._movements = f"{store.root}/arrived_movements"
+
+    def _arrivals(self) -> DataFrame:
+        """All four streams as one, in the layout of feed files; a party is a row that has
+        only its number."""
+        parties = [df.select(F.lit(kind).alias("feed"), F.col(key).alias(column))
+                   for df, key, kind, column in ((self.donors, "donor_id", "donor", "donor_no"),
+                                                 (self.suppliers, "supplier_id", "supplier", "supplier_no"))]
+        lines = raw_lines(self.donations, self.payments)
+        return (lines.unionByName(parties[0], allowMissingColumns=True)
+                .unionByName(parties[1], allowMissingColumns=True))
+
+    def _keep(self, folder: str, rows: DataFrame, key: str) -> None:
+        """Write one micro-batch's rows, unless that was done before a stop."""
+        if not self._committed(folder, f"{key}-"):
+            rows.write.parquet(f"{folder}/batch={key}-{uuid.uuid4().hex[:8]}")
+
+    def _arrived(self, folder: str, schema: T.StructType) -> DataFrame:
+        return read_committed(self.spark, folder, schema)
 
     def process(self, batch_df: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch's movements, unless that was done before a stop."""
-        self._complete_pending()
+        """Append the movements that one micro-batch releases, unless that was done before a stop."""
+        done = self._complete_pending()
         key = hashlib.sha256(f"{self.checkpoint}\n{batch_id}".encode()).hexdigest()[:16]
-        done = self._committed(self._lines_path(), "stream-")
         if any(batch.split("-")[2] == key for batch in done):
             return
-        # Written first, so that the state is worked on once for all that follows.
-        lines = materialize(batch_df.select(F.from_json("movement", MOVEMENT).alias("m"))
-                            .select("m.*"), "released_movements")
-        self._append_lines(lines, key, done)
+        this = F.col("batch").startswith(f"{key}-")
+        kinds = {k: batch_df.filter(F.col("feed") == k) for k in ("donation", "payment", "donor", "supplier")}
+        parties = (kinds["donor"].select(F.lit(INCOME).alias("movement_type"), F.col("donor_no").alias("party_id"))
+                   .unionByName(kinds["supplier"].select(F.lit(EXPENSE).alias("movement_type"),
+                                                         F.col("supplier_no").alias("party_id")))
+                   .filter("party_id IS NOT NULL").distinct())
+        known = self._arrived(self._parties, PARTY_SCHEMA)
+        self._keep(self._parties, parties.join(known, PARTY, "left_anti"), key)
+
+        known = self._arrived(self._parties, PARTY_SCHEMA)
+        moves = loads.valid_movements(loads.feed_movements(kinds["donation"], kinds["payment"]))
+        stored = loads.stored_fingerprints(self.store.read_without("ledger_entries", "stream-"))
+        moves = (moves.join(stored, loads.FINGERPRINT, "left_anti")
+                 .withColumn("party_id", F.coalesce("donor_id", "supplier_id"))
+                 .join(known.select(*PARTY, F.lit(False).alias("waits")), PARTY, "left")
+                 .withColumn("waits", F.coalesce("waits", F.lit(True))))
+        self._keep(self._movements, moves.select(*MOVEMENT_SCHEMA.fieldNames()), key)
+
+        arrived = self._arrived(self._movements, MOVEMENT_SCHEMA)
+        waited = (arrived.filter(~this & F.col("waits"))
+                  .join(known.filter(this).select(*PARTY), PARTY, "left_semi"))
+        released = arrived.filter(this & ~F.col("waits")).unionByName(waited.select(*arrived.columns))
+        self._append_lines(released.drop("party_id", "waits", "batch"), key, done)
 
     def run(self) -> None:
         """Process all that has arrived by now, then stop."""
-        provider = self.spark.conf.get(STATE_STORE)
-        self.spark.conf.set(STATE_STORE, ROCKSDB)
-        try:
-            query = (self._released().writeStream.foreachBatch(self.process)
-                     .option("checkpointLocation", self.checkpoint)
-                     .trigger(availableNow=True).start())
-        finally:
-            self.spark.conf.set(STATE_STORE, provider)
+        query = (self._arrivals().writeStream.foreachBatch(self.process)
+                 .option("checkpointLocation", self.checkpoint)
+                 .trigger(availableNow=True).start())
         query.awaitTermination()
 
+    def _held(self) -> DataFrame:
+        waiting = self._arrived(self._movements, MOVEMENT_SCHEMA).filter("waits")
+        return waiting.join(self._arrived(self._parties, PARTY_SCHEMA), PARTY, "left_anti")
+
     def read_held(self) -> DataFrame:
-        """The movements that still wait for their party, from the stream's state."""
-        state = (self.spark.read.format("statestore").option("stateVarName", "waiting")
-                 .load(self.checkpoint))
-        return (state.select(F.from_json("list_element.movement", MOVEMENT).alias("m"))
-                .select("m.*"))
+        """The movements that still wait for their party."""
+        return self._held().select(*[f.name for f in MOVEMENT_SCHEMA.fields[:-2]])
 
     def movements(self) -> DataFrame:
         """All movements that arrived, with ``party_id`` and whether they are ``held``."""
