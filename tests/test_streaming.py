@@ -1,8 +1,11 @@
-"""Audit activity windows read as a stream equal the batch answer."""
-
+"""Audit activity windows read as a stream equal the batch answer; feed files are
+loaded one by one."""
 
 from ledger_checks import assert_same_rows, data_dir
 from fundledger import jobs
+from fundledger.session import new_work_dir
+from fundledger.sources.store import LedgerStore
+from fundledger.streaming.feeds import RAW_SCHEMA, FeedStream
 
 HOURLY_SQL = """
 SELECT date_trunc('hour', changed_at) AS window_start, action, count(*) AS n,
@@ -14,3 +17,43 @@ FROM ledger_audit GROUP BY 1, 2
 def test_audit_activity_windows(spark):
     d = data_dir("sf0.01")
     assert_same_rows(jobs.audit_activity_windows(spark, d), HOURLY_SQL, d)
+
+
+def test_a_feed_file_takes_few_jobs_and_is_loaded_once(spark):
+    root = new_work_dir(spark, "feed_files")
+    store = LedgerStore(spark, f"{root}/store")
+
+    def arrive(name, feed, *lines):
+        date = {"donation": "donation_date", "payment": "payment_date"}.get(feed, "donation_date")
+        rows = [{"src_file": name, "line_no": n, "feed": feed, date: day, "amount": amount, "account_no": "410101"}
+                for n, day, amount in lines]
+        spark.createDataFrame([tuple(r.get(c) for c in RAW_SCHEMA.names) for r in rows],
+                              RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/incoming")
+
+    def run(checkpoint):
+        stream = FeedStream(spark, store, f"{root}/incoming", totals=f"{root}/totals")
+        stream.run(f"{root}/{checkpoint}")
+        return stream
+
+    def last_job():
+        spark.range(1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    # Lines made up for the test: repeats in a file, one of an earlier file, and faults.
+    arrive("a", "donation", (1, "2025-07-01", "10"), (1, "2025-07-01", "10"), (2, "no date", "10"))
+    run("first")
+    arrive("b", "donation", (1, "2025-07-01", "10.00"), (2, "2025-07-02", "5"), (3, "0000-01-01", "0"))
+    arrive("c", "payment", (1, "2025-07-01", "10"), (2, "1999-12-31", "7"))
+    arrive("d", "other", (1, "2025-07-01", "99"))
+    before = last_job()
+    run("first")
+    assert last_job() - before < 3 * 14
+    stream = run("another checkpoint")
+    lines = sorted((r.src_file, r.line_no) for r in stream.read_lines().collect())
+    assert lines == [("a", 1), ("a", 1), ("b", 2), ("c", 1), ("c", 2)]
+    assert {(str(r.month), r.movement_type, r.n, int(r.total)) for r in stream.streamed_totals().collect()} == {
+        ("2025-07-01", "INGRESO", 3, 25), ("2025-07-01", "EGRESO", 1, 10), ("1999-12-01", "EGRESO", 1, 7)}
+    log = store.read("ledger_audit").collect()
+    ids = {r.movement_id for r in store.read("ledger_entries").collect()}
+    assert len(log) == len(ids) == len({r.audit_id for r in log}) == 5
+    assert {r.movement_id for r in log} == ids
