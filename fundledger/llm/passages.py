@@ -14,6 +14,10 @@
 5. The first document with a seed may hold only a part of a passage that others share
    whole. So seeds outside the passages found are matched once more, with the
    last document before this one that has them, and go through steps 3 and 4 again.
+6. A passage may still be whole only in documents between these two. Where a text
+   has nothing but such seeds over the length of a passage, each of its stretches of
+   that length is looked up as a whole, in all documents that have these seeds. The
+   first document with it is then an exact answer, whatever the number of others.
 """
 
 from __future__ import annotations
@@ -249,6 +253,80 @@ def _last_holders(shared: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, at long, source_id long, source_at long"))
 
 
+def _outside(rows: DataFrame, found: DataFrame, n_words: int = 1) -> DataFrame:
+    """The ``rows`` whose ``n_words`` words from ``at`` on are not all in one found passage."""
+    spans = (found.groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.collect_set(F.struct("first_word", "n_words")).alias("_spans")))
+    inside = F.exists("_spans", lambda s: (F.col("at") >= s.first_word)
+                      & (F.col("at") + n_words <= s.first_word + s.n_words))
+    return (rows.join(spans, F.col("doc_id") == F.col("_id"), "left")
+            .filter(F.col("_spans").isNull() | ~inside).drop("_id", "_spans"))
+
+
+def _stretches(held: DataFrame, min_words: int) -> DataFrame:
+    """Where the seeds ``held`` (``seed``, ``doc_id``, ``at``) follow each other closely enough for
+    ``min_words`` equal words: first word, end, and seeds. Equal words have their seeds in
+    common but for those within a window's reach of either end."""
+    reach = SEED_WINDOW - 1
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), batch["found"]):
+                at, seed = (c.to_numpy() for c in found.values.flatten())
+                order = at.argsort()
+                at, seed = at[order], seed[order]
+                for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > SEED_WINDOW) + 1):
+                    first, end = max(0, int(at[part[0]]) - reach), int(at[part[-1]]) + reach + SEED_WORDS
+                    if end - first >= min_words:
+                        out.append((doc_id, first, end, seed[part]))
+            if out:
+                yield _batch(out, ["doc_id", "first", "end", "seeds"])
+
+    return (held.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("at").cast("long"), "seed")).alias("found"))
+            .mapInArrow(run, "doc_id long, first long, end long, seeds array<long>"))
+
+
+def _whole_matches(left_over: DataFrame, shared: DataFrame, texts: DataFrame,
+                   min_words: int) -> tuple[DataFrame, DataFrame]:
+    """Match every ``min_words`` words that may be equal with the first document that has
+    them all. ``left_over`` are the seeds still without a passage, ``shared`` all that several
+    documents have, with their first holder. Returns the matches and the texts they are in."""
+    wanted = materialize(_stretches(left_over, min_words).select(F.explode("seeds").alias("seed")).distinct(),
+                         "passage_left_over")
+    held = shared.join(wanted, "seed", "left_semi")
+    holders = held.select("seed", "doc_id", "at").unionByName(
+        held.select("seed", F.col("source_id").alias("doc_id"), F.col("source_at").alias("at")).distinct())
+    places = materialize(_stretches(holders, min_words).groupBy("doc_id")
+                         .agg(F.collect_list(F.struct("first", "end")).alias("places")), "passage_stretches")
+
+    def run(batches):
+        for batch in batches:
+            for doc_id, found, text in zip(*batch.columns):
+                codes = word_codes(text.as_py()).astype(np.uint64)
+                for first, end in zip(*(c.to_pylist() for c in found.values.flatten())):
+                    part = codes[first:end]
+                    n = len(part) - min_words + 1
+                    if n < 1:
+                        continue
+                    h = np.zeros(n, np.uint64)
+                    for i in range(min_words):
+                        h = (h ^ part[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
+                        h ^= h >> np.uint64(29)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(h.view(np.int64)), pa.array(np.full(n, doc_id.as_py())),
+                         pa.array(np.arange(first, first + n))], ["words", "doc_id", "at"])
+
+    # Written, so that later joins move these texts only.
+    near = materialize(places.join(texts, "doc_id").select("doc_id", "places", "text"), "passage_texts")
+    whole = materialize(near.mapInArrow(run, "words long, doc_id long, at long"), "passage_words")
+    first = (whole.groupBy("words").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+             .filter("last > first.doc_id")
+             .select("words", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")))
+    matches = whole.join(first, "words").filter("doc_id > source_id").drop("words")
+    return matches, near.select("doc_id", "text")
+
+
 def _chains(matches: DataFrame, fewest: int) -> DataFrame:
     """Chain the matches of each document, source by source. Chains have at least
     ``fewest`` matches; ``links`` are pairs of packed 32-bit positions. A document has one match per seed at most, so
@@ -331,12 +409,12 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS,
                      F.col("first.at").alias("source_at")))
     shared = materialize(placed.join(first, "seed").filter("doc_id > source_id"), "passage_matches")
     found = materialize(_passages(shared.drop("seed", "more"), texts, min_words, min_equal), "passages")
-    spans = (found.groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_set(F.struct("first_word", "n_words")).alias("_spans")))
-    left_over = (_last_holders(shared.filter("more")).join(spans, F.col("doc_id") == F.col("_id"), "left")
-                 .filter("_spans IS NULL OR NOT exists(_spans, s -> at BETWEEN s.first_word AND s.first_word + s.n_words - 1)")
-                 .select("doc_id", "at", "source_id", "source_at"))
-    return found.unionByName(_passages(left_over, texts, min_words, min_equal, SECOND_ROUND_MATCHES))
+    several = shared.filter("more")
+    left_over = _outside(_last_holders(several), found)
+    found = found.unionByName(materialize(
+        _passages(left_over, texts, min_words, min_equal, SECOND_ROUND_MATCHES), "more_passages"))
+    whole, near = _whole_matches(_outside(several, found).select("seed", "doc_id", "at"), several, texts, min_words)
+    return found.unionByName(_passages(_outside(whole, found, min_words), near, min_words, min_equal))
 
 
 def _passages(matches: DataFrame, texts: DataFrame, min_words: int, min_equal: float, fewest: int = 1) -> DataFrame:

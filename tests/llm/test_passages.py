@@ -73,6 +73,19 @@ def test_passages_whose_parts_occur_earlier_elsewhere(make_docs):
     assert all(80 <= r.source_id < r.doc_id and r.source_id % 40 == r.doc_id % 40 for r in rows)
 
 
+def test_passages_that_only_a_document_in_between_has_whole(make_docs):
+    """The first and the last documents before a copy have only parts of the passage."""
+    rng = random.Random(16)
+    texts = [[] for _ in range(6 * 20)]
+    for i in range(20):
+        passage = prose(rng, 70)
+        for k, part in enumerate([passage[:42], passage[28:], passage, passage[:42], passage[28:], passage]):
+            texts[20 * k + i] = prose(rng, 30) + part + prose(rng, 30)
+    rows = shared_passages(make_docs([" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.source_id) for r in rows} == {
+        (i, 30, 70, i - 60) for i in range(100, 120)}
+
+
 def test_short_pieces_count_together():
     rng = random.Random(13)
     a, b = prose(rng, 40), prose(rng, 40)
